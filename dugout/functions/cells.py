@@ -28,8 +28,7 @@ def col_of(c) -> Column:
 def is_missing(c) -> Column:
     """True for null, blank and marker cells."""
     c = col_of(c)
-    t = F.lower(F.trim(c))
-    return c.isNull() | (t == F.lit("")) | t.isin(*MISSING_MARKERS)
+    return c.isNull() | F.lower(F.trim(c)).isin("", *MISSING_MARKERS)
 
 
 def clean_text(c, also_undefined: bool = False) -> Column:
@@ -42,28 +41,34 @@ def clean_text(c, also_undefined: bool = False) -> Column:
 
 
 def to_double(c) -> Column:
-    """Double value of a cell; null when missing or not a number."""
-    c = col_of(c)
-    return F.when(is_missing(c), F.lit(None).cast("double")).otherwise(F.trim(c).try_cast("double"))
+    """Double value of a cell; null when missing or not a number.
+
+    Numeric casts ignore surrounding blanks; the only markers that parse as a
+    number are NaN spellings, which become null.
+    """
+    return F.nanvl(col_of(c).try_cast("double"), F.lit(None).cast("double"))
 
 
 def to_int(c) -> Column:
     """Integer value of a cell; files sometimes write integers as ``3.0``."""
-    c = col_of(c)
-    d = F.trim(c).try_cast("double")
-    whole = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX))
-    return F.when(is_missing(c) | ~whole, F.lit(None).cast("int")).otherwise(d.cast("int"))
+    d = to_double(c)
+    whole = (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX))
+    return F.when(whole, d.cast("int"))
 
 
 def to_date(c) -> Column:
     """``yyyy-MM-dd`` date of a cell; null when missing or not a date."""
-    c = col_of(c)
-    return F.when(is_missing(c), F.lit(None).cast("date")).otherwise(
-        F.try_to_date(F.trim(c), "yyyy-MM-dd"))
+    return F.try_to_date(F.trim(col_of(c)), "yyyy-MM-dd")
+
+
+CONVERTERS = {"double": to_double, "int": to_int, "date": to_date}
+
+
+def is_bad(raw, converted: Column) -> Column:
+    """A present cell whose converted value is null did not convert."""
+    return converted.isNull() & ~is_missing(raw)
 
 
 def converts(c, spark_type: str) -> Column:
     """False only for a present cell that does not convert to ``spark_type``."""
-    c = col_of(c)
-    converted = {"double": to_double, "int": to_int, "date": to_date}[spark_type](c)
-    return is_missing(c) | converted.isNotNull()
+    return ~is_bad(c, CONVERTERS[spark_type](c))

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,8 +33,21 @@ def build_session(master: str | None = None, app_name: str = "dugout",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return configure(builder.getOrCreate())
+
+
+# Runtime settings the jobs set on whatever session they are given. Wide
+# projections (150 tracking columns) make constraint inference explode, and
+# all timestamps are UTC wall-clock values.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -11,7 +11,6 @@ version, and rerunning a step simply writes another version.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,73 +31,92 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder.
+    """Stored tables under one root folder, versioned by run number.
+
+    * ``write(df, name, run)`` writes the table's state after run ``run`` to
+      its own folder; a retried run overwrites its own folder and nothing
+      else, and ``read(name, before=run)`` gives the state the run started from.
+    * ``write_run_partition`` appends a run's slice of a log-like table
+      (rejects, file summaries) as partition ``run=<n>``; a retry replaces it.
+    * ``overwrite_partitions`` rewrites only the given partitions of a large
+      partitioned table (the pitch table), leaving the others untouched.
 
     The root should be a shared folder (for example below
-    ``spark.checkpoint.dir``) so that every executor can reach it.
+    ``spark.checkpoint.dir``) that every executor can reach.
     """
 
-    POINTER = "_CURRENT"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _table_dir(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _hadoop_fs(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
         jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(conf), jpath
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
-    def _read_text(self, path: str) -> str | None:
-        fs, jpath = self._hadoop_fs(path)
+    def _children(self, path: str) -> list[str]:
+        fs, jpath = self._fs(path)
         if not fs.exists(jpath):
-            return None
-        stream = fs.open(jpath)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
-            return line.strip() if line else None
-        finally:
-            stream.close()
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs, jpath = self._hadoop_fs(path)
-        tmp = self.spark._jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if fs.exists(jpath):
-            fs.delete(jpath, False)
-        fs.rename(tmp, jpath)
-
-    def current_version(self, name: str) -> str | None:
-        return self._read_text(os.path.join(self._table_dir(name), self.POINTER))
-
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
-
-    def read(self, name: str) -> DataFrame:
-        version = self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"table {name!r} has not been written under {self.root}")
-        return self.spark.read.parquet(os.path.join(self._table_dir(name), version))
-
-    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        return self.read(name) if self.exists(name) else empty
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it re-read."""
-        version = f"v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(self._table_dir(name), version))
-        self._write_text(os.path.join(self._table_dir(name), self.POINTER), version)
-        return self.read(name)
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+    def _complete(self, path: str) -> bool:
+        fs, jpath = self._fs(os.path.join(path, "_SUCCESS"))
+        return bool(fs.exists(jpath))
+
+    def versions(self, name: str) -> list[int]:
+        out = []
+        for child in self._children(self.path(name)):
+            if child.startswith("r") and child[1:].isdigit() and self._complete(os.path.join(self.path(name), child)):
+                out.append(int(child[1:]))
+        return sorted(out)
+
+    def latest_run(self, name: str, before: int | None = None) -> int | None:
+        runs = [r for r in self.versions(name) if before is None or r < before]
+        return runs[-1] if runs else None
+
+    def exists(self, name: str, before: int | None = None) -> bool:
+        return self.latest_run(name, before) is not None
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        run = self.latest_run(name, before)
+        if run is None:
+            raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
+        return self.spark.read.parquet(os.path.join(self.path(name), f"r{run:08d}"))
+
+    def read_or(self, name: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+        return self.read(name, before) if self.exists(name, before) else empty
+
+    def write(self, df: DataFrame, name: str, run: int | None = None) -> DataFrame:
+        """Write ``df`` as the state of ``name`` after ``run`` and return it re-read."""
+        if run is None:
+            last = self.latest_run(name)
+            run = 0 if last is None else last + 1
+        df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"r{run:08d}"))
+        return self.read(name, before=run + 1)
+
+    def write_run_partition(self, df: DataFrame, name: str, run: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"run={run}"))
+
+    def read_run_partitions(self, name: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+        runs = [int(c.split("=", 1)[1]) for c in self._children(self.path(name))
+                if c.startswith("run=") and self._complete(os.path.join(self.path(name), c))]
+        runs = [r for r in runs if before is None or r < before]
+        if not runs:
+            return empty
+        return (self.spark.read.option("basePath", self.path(name))
+                .parquet(*[os.path.join(self.path(name), f"run={r}") for r in sorted(runs)]))
+
+    def has_data(self, name: str) -> bool:
+        return self._complete(self.path(name))
+
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
+        """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(self.path(name)))
+
+    def read_partitioned(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
