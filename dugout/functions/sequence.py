@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from dugout.session import checkpoint_root
 
 
-def dense_sequence(df: DataFrame, order_cols: list[str], name: str, start: int = 1) -> DataFrame:
+def dense_sequence(df: DataFrame, order_cols: list, name: str, start: int = 1) -> DataFrame:
+    """``df`` with ``name`` numbering rows from ``start`` in the given order.
+
+    ``order_cols`` are column names (ascending) or sort expressions such as
+    ``F.col("x").desc_nulls_first()``; the order must be total.
+    """
     checkpoint_root(df.sparkSession)
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())

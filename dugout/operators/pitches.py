@@ -68,10 +68,16 @@ def project_positioning_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFr
 
 
 def inserted_rows(projected_insert_lines: DataFrame, raw_columns) -> DataFrame:
-    """Rows of insert loads, positioning columns null."""
+    """Rows of insert loads, positioning columns null.
+
+    ``source_key`` and ``source_line`` record the inserting file line; they
+    identify a row even when a file repeats a pitch number.
+    """
     pos = [F.lit(None).cast("double" if c in P.POSITION_COLUMNS else "string").alias(c)
            for c in positioning_only_columns()]
-    return projected_insert_lines.select("game_id", "game_date", *pitch_columns(raw_columns), *pos)
+    return projected_insert_lines.select("game_id", "game_date", *pitch_columns(raw_columns), *pos,
+                                         F.col("file_key").alias("source_key"),
+                                         F.col("line_no").alias("source_line"))
 
 
 def latest_per_pitch(projected: DataFrame, value_cols: list[str], prefix: str) -> DataFrame:
@@ -109,4 +115,4 @@ def apply_updates(rows: DataFrame, pitch_latest: DataFrame | None, pos_latest: D
             exprs.append(F.when(has_pu, F.col(f"pu.{c}")).otherwise(F.col(c)).alias(c))
         elif c in ocols:
             exprs.append(F.when(has_po, F.col(f"po.{c}")).otherwise(F.col(c)).alias(c))
-    return out.select(*exprs, "game_date")
+    return out.select(*exprs, "source_key", "source_line", "game_date")
