@@ -60,31 +60,35 @@ def flatten_scores(games: DataFrame) -> DataFrame:
     return out.where(F.col("game_id").isNotNull())
 
 
+STORED_SCORE_COLUMNS = SCORE_COLUMNS + ["fetch_id", "position"]
+
+
 def upsert_scores(scores: DataFrame, rows: DataFrame) -> DataFrame:
     """Insert or wholly replace games by id; the last row in fetch order wins.
 
-    ``rows`` are flattened scores with ``fetched_at``, ``fetch_id`` and
-    ``position``; existing ``scores`` rows count as earlier than any of them.
+    ``rows`` are flattened scores (with ``fetch_id`` and ``position``);
+    ``scores`` is a stored scores table that keeps each game's ``fetch_id``
+    and ``position``, so a fetch that arrives late never overrides a newer one.
     """
-    order = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("position"))
-    old = scores.select(*SCORE_COLUMNS, F.col("last_updated").alias("fetched_at"),
-                        F.lit(None).cast("bigint").alias("fetch_id"), F.lit(None).cast("int").alias("position"),
-                        F.lit(0).alias("src"))
-    new = rows.select(*SCORE_COLUMNS, "fetched_at", "fetch_id", "position", F.lit(1).alias("src"))
-    both = old.unionByName(new)
-    key_order = F.struct(F.col("src"), order)
-    latest = both.groupBy("game_id").agg(
-        F.max_by(F.struct(*[c for c in SCORE_COLUMNS if c != "game_id"]), key_order).alias("s"))
-    return latest.select("game_id", *[F.col(f"s.{c}").alias(c) for c in SCORE_COLUMNS if c != "game_id"])
+    old = scores.select(*STORED_SCORE_COLUMNS)
+    new = rows.select(*STORED_SCORE_COLUMNS)
+    order = F.struct(F.col("last_updated"), F.col("fetch_id"), F.col("position"))
+    value_cols = [c for c in STORED_SCORE_COLUMNS if c != "game_id"]
+    latest = old.unionByName(new).groupBy("game_id").agg(F.max_by(F.struct(*value_cols), order).alias("s"))
+    return latest.select("game_id", *[F.col(f"s.{c}").alias(c) for c in value_cols])
 
 
 def refresh_scoreboard(feeds: DataFrame) -> DataFrame:
     """Scores after applying every fetch in (fetched_at, fetch_id, position) order."""
-    rows = flatten_scores(read_scoreboard(feeds))
-    order = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("position"))
-    latest = rows.groupBy("game_id").agg(
-        F.max_by(F.struct(*[c for c in SCORE_COLUMNS if c != "game_id"]), order).alias("s"))
-    return latest.select("game_id", *[F.col(f"s.{c}").alias(c) for c in SCORE_COLUMNS if c != "game_id"])
+    empty = feeds.sparkSession.createDataFrame([], STORED_SCORES_SCHEMA)
+    return upsert_scores(empty, flatten_scores(read_scoreboard(feeds))).select(*SCORE_COLUMNS)
+
+
+STORED_SCORES_SCHEMA = (
+    "game_id string, date date, home_team_name string, visiting_team_name string, home_team_score int, "
+    "visiting_team_score int, game_status string, innings_played int, regulation_innings int, "
+    "gametime string, field string, timezone string, last_updated timestamp_ntz, fetch_id bigint, "
+    "position int")
 
 
 def publish_season_documents(snapshots: DataFrame, kind: str, prefix: str, suffix: str) -> DataFrame:

@@ -11,10 +11,6 @@ from dugout.operators import feeds as FD
 from dugout.session import configure, new_work_dir
 from dugout.sources.tables import TableStore, read_raw
 
-SCORES_SCHEMA = ("game_id string, date date, home_team_name string, visiting_team_name string, "
-                 "home_team_score int, visiting_team_score int, game_status string, innings_played int, "
-                 "regulation_innings int, gametime string, field string, timezone string, "
-                 "last_updated timestamp_ntz")
 
 
 def read_scoreboard_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +26,7 @@ def apply_fetches(store: TableStore, feeds: DataFrame, run: int | None = None) -
     """Upsert the games of ``feeds`` into the stored scores table."""
     spark = feeds.sparkSession
     before = None if run is None else run
-    current = store.read_or("scores", spark.createDataFrame([], SCORES_SCHEMA), before=before)
+    current = store.read_or("scores", spark.createDataFrame([], FD.STORED_SCORES_SCHEMA), before=before)
     rows = FD.flatten_scores(FD.read_scoreboard(feeds))
     return store.write(FD.upsert_scores(current, rows), "scores", run)
 
@@ -38,7 +34,7 @@ def apply_fetches(store: TableStore, feeds: DataFrame, run: int | None = None) -
 def refresh_scoreboard_job(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     store = TableStore(spark, new_work_dir(spark, "scores"))
-    return apply_fetches(store, read_raw(spark, folder, "scoreboard_feeds"))
+    return apply_fetches(store, read_raw(spark, folder, "scoreboard_feeds")).select(*FD.SCORE_COLUMNS)
 
 
 def publish(documents: DataFrame, root: str) -> None:

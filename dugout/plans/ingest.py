@@ -250,3 +250,22 @@ def decide_batch(spark: SparkSession, folder: str) -> tuple[TableStore, Tracking
     inputs = TrackingInputs.from_folder(spark, folder)
     teams, ballparks = seed_tables(inputs.seed_docs)
     return store, inputs, record_decisions(store, inputs, 0, teams, ballparks)
+
+
+def run_daily(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
+    """Replay the load one landing day (UTC date of ``sent_at``) at a time.
+
+    Each day is one run that starts from the tables and held positioning
+    files left by the day before. The days are the distinct notification
+    dates: one small row per day reaches the driver to schedule the runs.
+    """
+    configure(spark)
+    store = store or TableStore(spark, new_work_dir(spark, "tracking-daily"))
+    base = TrackingInputs.from_folder(spark, folder)
+    day = F.to_date(F.col("sent_at"))
+    days = [r["d"] for r in base.events.select(day.alias("d")).distinct().orderBy("d").collect()]
+    for run, d in enumerate(days):
+        inputs = TrackingInputs(base.events.where(day == F.lit(d)), base.pitch_rows, base.positioning_rows,
+                                base.seed_docs)
+        ingest_run(store, inputs, run)
+    return store

@@ -163,3 +163,8 @@ def held_positioning_files(decisions: DataFrame) -> DataFrame:
     out = held.join(delivered, "matched_key", "left")
     waiting = F.when(F.col("matched_key").isNull() | F.col("seen").isNull(), F.lit("sibling")).otherwise(F.lit("pitches"))
     return out.select("arrival_seq", "key", "matched_key", waiting.alias("waiting_for"))
+
+
+def ingest_daily_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    store = I.run_daily(spark, folder)
+    return I.decision_output(store.read("decisions")).select("arrival_seq", "key", "decision", "reason", "effect_seq")
