@@ -4,6 +4,11 @@ Tracking files are read with every cell as text. A cell is *missing* when it
 is null, blank, or one of the usual spreadsheet/pandas missing-value markers
 (compared without case). A present cell converts to its column type or is
 *bad*; bad cells are reported, never silently stored.
+
+The rules are written once as SQL expression text: the wide projections over
+150 columns are then built with a single ``selectExpr`` call instead of
+thousands of small expression objects, and the same text serves the
+single-column ``Column`` helpers.
 """
 
 from __future__ import annotations
@@ -20,6 +25,56 @@ MISSING_MARKERS = (
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+_MARKER_LIST = ", ".join("''" if m == "" else "'" + m.replace("'", "''") + "'" for m in ("",) + MISSING_MARKERS)
+
+
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_missing(name: str) -> str:
+    c = q(name)
+    return f"({c} IS NULL OR lower(trim({c})) IN ({_MARKER_LIST}))"
+
+
+def sql_double(name: str) -> str:
+    # Numeric casts ignore surrounding blanks; the only markers that parse as
+    # a number are NaN spellings, which become null.
+    return f"nanvl(try_cast({q(name)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
+def sql_int(name: str) -> str:
+    # Files sometimes write integers as ``3.0``; ``3.5`` does not convert.
+    d = sql_double(name)
+    return (f"(CASE WHEN {d} = floor({d}) AND {d} BETWEEN {INT_MIN} AND {INT_MAX} "
+            f"THEN CAST({d} AS INT) END)")
+
+
+def sql_date(name: str) -> str:
+    return f"try_to_date(trim({q(name)}), 'yyyy-MM-dd')"
+
+
+def sql_text(name: str, also_undefined: bool = False) -> str:
+    cond = sql_missing(name)
+    if also_undefined:
+        cond = f"({cond} OR {q(name)} = 'Undefined')"
+    return f"(CASE WHEN {cond} THEN CAST(NULL AS STRING) ELSE {q(name)} END)"
+
+
+SQL_CONVERTERS = {"double": sql_double, "int": sql_int, "date": sql_date}
+
+
+def sql_convert(name: str, kind: str, also_undefined: bool = False) -> str:
+    if kind == "string":
+        return sql_text(name, also_undefined)
+    return SQL_CONVERTERS[kind](name)
+
+
+def sql_bad(name: str, kind: str) -> str:
+    """A present cell whose converted value is null did not convert."""
+    return f"({SQL_CONVERTERS[kind](name)} IS NULL AND NOT {sql_missing(name)})"
+
 
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,13 +82,15 @@ def col_of(c) -> Column:
 
 def is_missing(c) -> Column:
     """True for null, blank and marker cells."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(sql_missing(c))
     return c.isNull() | F.lower(F.trim(c)).isin("", *MISSING_MARKERS)
 
 
 def clean_text(c, also_undefined: bool = False) -> Column:
     """The cell as written, or null when missing (and for ``Undefined`` if asked)."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(sql_text(c, also_undefined))
     cond = is_missing(c)
     if also_undefined:
         cond = cond | (c == F.lit("Undefined"))
@@ -41,34 +98,31 @@ def clean_text(c, also_undefined: bool = False) -> Column:
 
 
 def to_double(c) -> Column:
-    """Double value of a cell; null when missing or not a number.
-
-    Numeric casts ignore surrounding blanks; the only markers that parse as a
-    number are NaN spellings, which become null.
-    """
-    return F.nanvl(col_of(c).try_cast("double"), F.lit(None).cast("double"))
+    if isinstance(c, str):
+        return F.expr(sql_double(c))
+    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
 
 
 def to_int(c) -> Column:
-    """Integer value of a cell; files sometimes write integers as ``3.0``."""
+    if isinstance(c, str):
+        return F.expr(sql_int(c))
     d = to_double(c)
-    whole = (d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX))
-    return F.when(whole, d.cast("int"))
+    return F.when((d == F.floor(d)) & (d >= F.lit(INT_MIN)) & (d <= F.lit(INT_MAX)), d.cast("int"))
 
 
 def to_date(c) -> Column:
-    """``yyyy-MM-dd`` date of a cell; null when missing or not a date."""
-    return F.try_to_date(F.trim(col_of(c)), "yyyy-MM-dd")
+    if isinstance(c, str):
+        return F.expr(sql_date(c))
+    return F.try_to_date(F.trim(c), "yyyy-MM-dd")
 
 
 CONVERTERS = {"double": to_double, "int": to_int, "date": to_date}
 
 
 def is_bad(raw, converted: Column) -> Column:
-    """A present cell whose converted value is null did not convert."""
     return converted.isNull() & ~is_missing(raw)
 
 
-def converts(c, spark_type: str) -> Column:
+def converts(c: str, spark_type: str) -> Column:
     """False only for a present cell that does not convert to ``spark_type``."""
-    return ~is_bad(c, CONVERTERS[spark_type](c))
+    return F.expr(f"NOT {sql_bad(c, spark_type)}")

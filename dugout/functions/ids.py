@@ -10,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEP = "\u001f"
-_NULL = "\u0000"
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stable_id_sql(table: str, *key_cols: str) -> str:
+    """SQL text of the id of ``table`` for the key columns (by name)."""
+    parts = [f"'{table}'"] + [f"coalesce(CAST({_q(c)} AS STRING), char(0))" for c in key_cols]
+    h = f"md5(concat_ws(char(31), {', '.join(parts)}))"
+    return (f"concat_ws('-', substring({h}, 1, 8), substring({h}, 9, 4), concat('4', substring({h}, 14, 3)), "
+            f"concat('8', substring({h}, 18, 3)), substring({h}, 21, 12))")
 
 
 def stable_id(table: str, *key_cols) -> Column:
-    parts = [F.lit(table)] + [
-        F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(_NULL))
-        for c in key_cols
-    ]
-    h = F.md5(F.concat_ws(_SEP, *parts))
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.concat(F.lit("4"), F.substring(h, 14, 3)),
-        F.concat(F.lit("8"), F.substring(h, 18, 3)),
-        F.substring(h, 21, 12),
-    )
+    """The id column for key columns given by name."""
+    names = [c if isinstance(c, str) else None for c in key_cols]
+    if None in names:
+        raise TypeError("stable_id takes key column names")
+    return F.expr(stable_id_sql(table, *names))

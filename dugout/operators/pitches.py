@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.functions.cells import is_missing
-from dugout.functions.ids import stable_id
+from dugout.functions import cells
+from dugout.functions.cells import q
+from dugout.functions.ids import stable_id_sql
 from dugout.operators import projection as P
 
 PITCH_PLAYER_ROLES = (("pitcher_id", "pitcher", "pitcher_team"), ("batter_id", "batter", "batter_team"),
@@ -31,7 +32,7 @@ APPLY_ORDER = ["effect_seq", "released", "arrival_seq", "line_no"]
 
 def player_id_of(name: str, team: str) -> F.Column:
     """Id of the named player on that team (the player table derives the same id)."""
-    return F.when(~is_missing(name), stable_id("player", F.col(name), F.col(team)))
+    return F.expr(player_id_sql(name, team))
 
 
 def pitch_columns(raw_columns) -> list[str]:
@@ -47,24 +48,26 @@ def table_columns(raw_columns) -> list[str]:
     return ["game_id", *pitch_columns(raw_columns), *positioning_only_columns()]
 
 
+def player_id_sql(name: str, team: str) -> str:
+    """SQL text of the player id of a named (name, team) pair; null without a name."""
+    return f"(CASE WHEN NOT {cells.sql_missing(name)} THEN {stable_id_sql('player', name, team)} END)"
+
+
 def project_pitch_lines(lines: DataFrame, keep: tuple[str, ...], raw_columns) -> DataFrame:
     """Pitch lines as stored pitch values, keeping the delivery columns in ``keep``.
 
     ``raw_columns`` are the columns of the raw pitch-line table.
     """
-    ids = [player_id_of(name, team).alias(col) for col, name, team in PITCH_PLAYER_ROLES]
-    mapping = P.pitch_column_map(raw_columns)
-    values = [P._convert(raw, kind, undefined_null=(name == "pitcher_set")).alias(name)
-              for raw, name, kind in mapping]
-    return lines.select(*P.LINE_KEY, *keep, *values, *ids)
+    ids = [f"{player_id_sql(name, team)} AS {q(col)}" for col, name, team in PITCH_PLAYER_ROLES]
+    values = [P.convert_sql(raw, name, kind) for raw, name, kind in P.pitch_column_map(raw_columns)]
+    return lines.selectExpr(*[q(c) for c in (*P.LINE_KEY, *keep)], *values, *ids)
 
 
 def project_positioning_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    ids = [player_id_of(f"{p}_name", "pitcher_team").alias(f"{p}_player_id") for p in P.FIELDERS]
-    values = [P._convert(raw, kind, undefined_null=(name == "play_result")).alias(name)
-              for raw, name, kind in P.positioning_column_map()
+    ids = [f"{player_id_sql(p + '_name', 'pitcher_team')} AS {q(p + '_player_id')}" for p in P.FIELDERS]
+    values = [P.convert_sql(raw, name, kind) for raw, name, kind in P.positioning_column_map()
               if name not in ("fielding_team_code",) and not name.endswith("_name")]
-    return lines.select(*P.LINE_KEY, *keep, *values, *ids)
+    return lines.selectExpr(*[q(c) for c in (*P.LINE_KEY, *keep)], *values, *ids)
 
 
 def inserted_rows(projected_insert_lines: DataFrame, raw_columns) -> DataFrame:
@@ -102,17 +105,16 @@ def apply_updates(rows: DataFrame, pitch_latest: DataFrame | None, pos_latest: D
         out = out.join(pos_latest, ROW_KEY, "left")
     else:
         out = out.withColumn("po", F.lit(None)).withColumn("po_order", F.lit(None))
-    has_pu = F.col("pu").isNotNull()
-    has_po = F.col("po").isNotNull()
-    po_last = has_po & (~has_pu | (F.col("po_order") > F.col("pu_order")))
+    po_last = "(po IS NOT NULL AND (pu IS NULL OR po_order > pu_order))"
     exprs = []
     for c in table_columns(raw_columns):
         if c in ("game_id", "pitch_number"):
-            exprs.append(F.col(c))
+            exprs.append(q(c))
         elif c in P.SHARED_COLUMNS:
-            exprs.append(F.when(po_last, F.col(f"po.{c}")).when(has_pu, F.col(f"pu.{c}")).otherwise(F.col(c)).alias(c))
+            exprs.append(f"CASE WHEN {po_last} THEN po.{q(c)} WHEN pu IS NOT NULL THEN pu.{q(c)} "
+                         f"ELSE {q(c)} END AS {q(c)}")
         elif c in pcols:
-            exprs.append(F.when(has_pu, F.col(f"pu.{c}")).otherwise(F.col(c)).alias(c))
+            exprs.append(f"CASE WHEN pu IS NOT NULL THEN pu.{q(c)} ELSE {q(c)} END AS {q(c)}")
         elif c in ocols:
-            exprs.append(F.when(has_po, F.col(f"po.{c}")).otherwise(F.col(c)).alias(c))
-    return out.select(*exprs, "source_key", "source_line", "game_date")
+            exprs.append(f"CASE WHEN po IS NOT NULL THEN po.{q(c)} ELSE {q(c)} END AS {q(c)}")
+    return out.selectExpr(*exprs, "source_key", "source_line", "game_date")

@@ -28,12 +28,6 @@ SIGHTING_COLUMNS = ["effect_seq", "line_no", "role", "player_name", "team_code",
 PLAYER_KEY = ["player_name", "team_code"]
 
 
-def player_id(name_col, team_col) -> F.Column:
-    """The player id of a (name, team code) pair, or null without a name."""
-    return F.when(F.col(name_col).isNotNull() if isinstance(name_col, str) else name_col.isNotNull(),
-                  stable_id("player", name_col, team_col))
-
-
 def _hand(c: str) -> F.Column:
     return clean_text(c, also_undefined=True)
 

@@ -77,34 +77,43 @@ def positioning_column_map() -> list[tuple[str, str, str]]:
     return out
 
 
-def _convert(raw: str, kind: str, undefined_null: bool = False):
-    if kind == "int":
-        return cells.to_int(raw)
-    if kind == "double":
-        return cells.to_double(raw)
-    if kind == "date":
-        return cells.to_date(raw)
-    return cells.clean_text(raw, also_undefined=undefined_null)
+def convert_sql(raw: str, name: str, kind: str) -> str:
+    """SQL text of one stored column (``pitcher_set`` and ``play_result`` also drop ``Undefined``)."""
+    return f"{cells.sql_convert(raw, kind, also_undefined=name in UNDEFINED_AS_NULL)} AS {cells.q(name)}"
+
+
+# Stored text columns where the exact text ``Undefined`` also means missing.
+UNDEFINED_AS_NULL = ("pitcher_set", "play_result")
 
 
 def project_pitches(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed pitch columns per line (``pitcher_set`` also drops ``Undefined``)."""
     mapping = pitch_column_map(rows.columns)
-    return rows.select(*LINE_KEY, *keep, *[
-        _convert(raw, kind, undefined_null=(name == "pitcher_set")).alias(name) for raw, name, kind in mapping])
+    return rows.selectExpr(*[cells.q(c) for c in (*LINE_KEY, *keep)],
+                           *[convert_sql(raw, name, kind) for raw, name, kind in mapping])
 
 
 def project_positioning(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed positioning columns per line (``play_result`` also drops ``Undefined``)."""
-    return rows.select(*LINE_KEY, *keep, *[
-        _convert(raw, kind, undefined_null=(name == "play_result")).alias(name)
-        for raw, name, kind in positioning_column_map()])
+    return rows.selectExpr(*[cells.q(c) for c in (*LINE_KEY, *keep)],
+                           *[convert_sql(raw, name, kind) for raw, name, kind in positioning_column_map()])
+
+
+def bad_columns_sql(mapping) -> str:
+    """SQL text: sorted names of typed columns whose present cell does not convert."""
+    flags = [f"CASE WHEN {cells.sql_bad(raw, kind)} THEN '{name}' END"
+             for raw, name, kind in mapping if kind != "string"]
+    return f"array_sort(array_compact(array({', '.join(flags)})))"
 
 
 def bad_columns(mapping) -> F.Column:
-    """Sorted names of typed columns whose present cell does not convert."""
-    flags = [F.when(~cells.converts(raw, kind), F.lit(name)) for raw, name, kind in mapping if kind != "string"]
-    return F.array_sort(F.array_compact(F.array(*flags)))
+    return F.expr(bad_columns_sql(mapping))
+
+
+def has_bad_cell(mapping) -> F.Column:
+    """True when any typed cell of the line does not convert."""
+    flags = [cells.sql_bad(raw, kind) for raw, _, kind in mapping if kind != "string"]
+    return F.expr("(" + " OR ".join(flags) + ")")
 
 
 def split_rejects(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def split_rejects(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataFra
     def side(rows, mapping):
         typed = [raw for raw, _, kind in mapping if kind != "string"]
         return (rows.select(*LINE_KEY, *typed)
-                .select(*LINE_KEY, bad_columns(mapping).alias("bad_columns"))
+                .selectExpr(*LINE_KEY, f"{bad_columns_sql(mapping)} AS bad_columns")
                 .where(F.size("bad_columns") > 0))
     return side(pitch_rows, pitch_column_map(pitch_rows.columns)).unionByName(
         side(positioning_rows, positioning_column_map()))

@@ -22,8 +22,11 @@ partition rewrite replaces (rather than appends) a created game's rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +113,8 @@ def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams:
     store.write_run_partition(new_summaries, "file_summaries", run)
     summaries = store.read_run_partitions("file_summaries", empty_summary, before=run + 1).drop("run")
 
-    matches = FL.match_pitch_file(classified).checkpoint(eager=True)
-    resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
+    matches = FL.match_pitch_file(classified)
+    resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks)
     computed = A.decide_ingest(classified, resolved, matches)
     frozen = prior.where(F.col("decision") != "held")
     decided = (computed.join(frozen.select("arrival_seq"), "arrival_seq", "left_anti")
@@ -154,20 +157,25 @@ def _lines(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions: DataFrame,
                   teams: DataFrame) -> None:
-    """Apply this run's admitted deliveries to the stored tables."""
+    """Apply this run's admitted deliveries to the stored tables.
+
+    The game, player, team, pitch and reject writes are independent Spark
+    jobs and are submitted concurrently.
+    """
     spark = inputs.events.sparkSession
     eff = decisions.where((F.col("run_id") == run) & F.col("decision").isin(*A.ADMITTED))
     eff_pitch = eff.where(F.col("file_type") == FL.PITCH_DATA)
     eff_pos = eff.where(F.col("file_type") == FL.POSITIONING)
+    writes = []
 
     prior_games = store.read_or("game", spark.createDataFrame([], GAME_SCHEMA), before=run)
-    store.write(merge_games(prior_games, eff), "game", run)
+    writes.append(lambda: store.write(merge_games(prior_games, eff), "game", run))
 
     lines_p = _lines(inputs.pitch_rows, eff_pitch)
     lines_o = _lines(inputs.positioning_rows, eff_pos)
 
     # Players: stored hands act as the earliest sightings of each player.
-    sightings = PL.player_sightings(lines_p, lines_o)
+    sightings = PL.player_sightings(lines_p, lines_o).persist(StorageLevel.MEMORY_AND_DISK)
     prior_players = store.read_or("player", spark.createDataFrame([], PLAYER_SCHEMA), before=run)
     earlier = prior_players.select(
         F.lit(-1).cast("bigint").alias("effect_seq"), F.lit(-1).alias("line_no"),
@@ -175,39 +183,44 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
             F.struct(F.lit("pitcher").alias("role"), F.col("player_pitching_handedness").alias("hand")),
             F.struct(F.lit("batter").alias("role"), F.col("player_batting_handedness").alias("hand")))),
         "player_name", "team_code", F.lit(None).cast("string").alias("file_key"))
-    store.write(PL.build_player_table(sightings.unionByName(earlier.select(*PL.SIGHTING_COLUMNS))), "player", run)
-
+    players = PL.build_player_table(sightings.unionByName(earlier.select(*PL.SIGHTING_COLUMNS)))
+    writes.append(lambda: store.write(players, "player", run))
     prior_teams = store.read_or("team", teams, before=run)
-    store.write(LG.ensure_teams(prior_teams, sightings), "team", run)
+    writes.append(lambda: store.write(LG.ensure_teams(prior_teams, sightings), "team", run))
 
     # Stage this run's lines once: typed values, player ids and a bad-cell flag.
     raw_cols = inputs.pitch_rows.columns
     keep = ("effect_seq", "released", "arrival_seq", "decision", "game_id", "game_date")
-    p_bad = F.size(P.bad_columns(P.pitch_column_map(raw_cols))) > 0
-    o_bad = F.size(P.bad_columns(P.positioning_column_map())) > 0
-    staged_p = PT.project_pitch_lines(lines_p.withColumn("bad", p_bad), keep + ("bad",), raw_cols).checkpoint(
-        eager=True)
-    staged_o = PT.project_positioning_lines(lines_o.withColumn("bad", o_bad), keep + ("bad",)).checkpoint(eager=True)
+    p_bad = P.has_bad_cell(P.pitch_column_map(raw_cols))
+    o_bad = P.has_bad_cell(P.positioning_column_map())
+    staged_p = PT.project_pitch_lines(lines_p.withColumn("bad", p_bad), keep + ("bad",), raw_cols).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    staged_o = PT.project_positioning_lines(lines_o.withColumn("bad", o_bad), keep + ("bad",)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     ok_p = staged_p.where(~F.col("bad"))
     ok_o = staged_o.where(~F.col("bad"))
 
     inserted = PT.inserted_rows(ok_p.where(F.col("decision") == "create"), raw_cols)
     created = eff.where(F.col("decision") == "create").select(game_id_col().alias("game_id"))
     dates = eff.select("game_date").distinct()
-    if store.has_data("pitch"):
+    rewrite_in_place = store.has_data("pitch")
+    if rewrite_in_place:
         existing = (store.read_partitioned("pitch").join(dates, "game_date", "left_semi")
                     .join(created, "game_id", "left_anti"))
         base = existing.select(*inserted.columns).unionByName(inserted)
     else:
         base = inserted
-    base = base.checkpoint(eager=True)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
     upd_p = ok_p.where(F.col("decision") != "create")
     pcols = [c for c in PT.pitch_columns(raw_cols) if c != "pitch_number"]
     ocols = PT.positioning_only_columns() + list(P.SHARED_COLUMNS)
     pu = PT.latest_per_pitch(upd_p, pcols, "pu")
     po = PT.latest_per_pitch(ok_o, ocols, "po")
-    updated = PT.apply_updates(base, pu, po, raw_cols).checkpoint(eager=True)
-    store.overwrite_partitions(updated, "pitch", "game_date")
+    updated = PT.apply_updates(base, pu, po, raw_cols)
+    if rewrite_in_place:
+        # The affected partitions are read and replaced: materialise first.
+        updated = updated.checkpoint(eager=True)
+    writes.append(lambda: store.overwrite_partitions(updated, "pitch", "game_date"))
 
     # Rejects of this run.
     refused = decisions.where((F.col("run_id") == run) & (F.col("decision") == "reject")).select(
@@ -218,7 +231,19 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
         ok_o.select("arrival_seq", "file_key", "line_no", *PT.ROW_KEY))
     unmatched = upd_lines.join(base.select(*PT.ROW_KEY).distinct(), PT.ROW_KEY, "left_anti").select(
         "arrival_seq", "file_key", "line_no", F.lit("no_matching_pitch").alias("reason"))
-    store.write_run_partition(refused.unionByName(bad_lines).unionByName(unmatched), "rejects", run)
+    rejects = refused.unionByName(bad_lines).unionByName(unmatched)
+    writes.append(lambda: store.write_run_partition(rejects, "rejects", run))
+
+    run_concurrently(writes)
+    for df in (sightings, staged_p, staged_o, base):
+        df.unpersist()
+
+
+def run_concurrently(actions) -> None:
+    """Submit independent Spark actions from threads so their jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
 
 
 def ingest_run(store: TableStore, inputs: TrackingInputs, run: int) -> DataFrame:
