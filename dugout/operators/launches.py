@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLLING_PERIODS = (("weekly", 7), ("monthly", 30), ("yearly", 365))
@@ -69,6 +69,8 @@ def launch_rollup(launches: DataFrame, as_of_values=(DEFAULT_AS_OF,), periods=RO
     """
     if isinstance(as_of_values, (str, dt.datetime)):
         as_of_values = (as_of_values,)
+    if len(as_of_values) * len(periods) > 8:
+        return _bucketed_rollup(launches, list(as_of_values), periods, all_time, keep_empty)
     specs = _period_specs(list(as_of_values), periods, all_time)
     per_user = launches.select("widget_id", "user_id", "timestamp").groupBy("widget_id", "user_id").agg(
         *[(F.count(F.lit(1)) if pred is None else F.count_if(pred)).alias(f"n_{sfx}")
@@ -94,6 +96,62 @@ def launch_rollup(launches: DataFrame, as_of_values=(DEFAULT_AS_OF,), periods=RO
     return out.select(*METRIC_COLUMNS, "run")
 
 
+def _bucketed_rollup(launches: DataFrame, as_of_values, periods, all_time: bool, keep_empty: bool) -> DataFrame:
+    """Many periods at once without one wide aggregate.
+
+    With the distinct cutoffs sorted, a launch's *bucket* is the number of
+    cutoffs at or before its time (-1 without a time). A launch counts for
+    the period of the j-th cutoff exactly when its bucket is at least j, and
+    a user counts exactly when their latest bucket is at least j. So launches
+    per (widget, bucket) and users per (widget, latest bucket), summed from
+    the top bucket down, give every period's exact counts.
+    """
+    spark = launches.sparkSession
+    periods_rows = []
+    for i, as_of in enumerate(as_of_values):
+        for name, days in periods:
+            periods_rows.append((i, name, days, str(as_of)))
+    cut_df = spark.createDataFrame(periods_rows, "run int, timeframe_type string, days int, as_of string").select(
+        "run", "timeframe_type",
+        (F.col("as_of").cast("timestamp_ntz") - F.make_dt_interval(F.col("days"))).alias("timeframe_start"))
+    cutoffs = sorted({(dt.datetime.fromisoformat(str(a)[:19]) - dt.timedelta(days=d)) for a in as_of_values
+                      for _, d in periods})
+    cut_array = F.array(*[ts_literal(c) for c in cutoffs])
+    ts = F.col("timestamp")
+    bucket = F.when(ts.isNull(), F.lit(-1)).otherwise(F.size(F.filter(cut_array, lambda c: c <= ts)))
+    per_wub = (launches.select("widget_id", "user_id", bucket.alias("b"))
+               .groupBy("widget_id", "user_id", "b").agg(F.count(F.lit(1)).alias("n")))
+    totals = per_wub.groupBy("widget_id", "b").agg(F.sum("n").alias("t"), F.lit(0).cast("bigint").alias("u"))
+    users = (per_wub.where(F.col("user_id").isNotNull()).groupBy("widget_id", "user_id").agg(F.max("b").alias("b"))
+             .groupBy("widget_id", "b").agg(F.lit(0).cast("bigint").alias("t"), F.count(F.lit(1)).alias("u")))
+    per_bucket = totals.unionByName(users).groupBy("widget_id", "b").agg(F.sum("t").alias("t"), F.sum("u").alias("u"))
+    # Every widget gets every bucket (a fixed number per widget), so each
+    # period reads its sums with an equi-join on the bucket index.
+    grid = per_bucket.select("widget_id").distinct().select(
+        "widget_id", F.explode(F.sequence(F.lit(-1), F.lit(len(cutoffs)))).alias("b"))
+    dense = grid.join(per_bucket, ["widget_id", "b"], "left")
+    from_top = Window.partitionBy("widget_id").orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = dense.select("widget_id", "b", F.sum(F.coalesce("t", F.lit(0))).over(from_top).alias("total_launches"),
+                              F.sum(F.coalesce("u", F.lit(0))).over(from_top).alias("unique_launches"))
+    # The period table has one row per (run, period): its size is fixed by the arguments.
+    index = spark.createDataFrame([(str(c), j + 1) for j, c in enumerate(cutoffs)], "cut string, b int").select(
+        F.col("cut").cast("timestamp_ntz").alias("timeframe_start"), "b")
+    wanted = F.broadcast(cut_df.join(index, "timeframe_start"))
+    out = cumulative.join(wanted, "b").select(
+        "widget_id", "timeframe_type", "timeframe_start", "total_launches", "unique_launches", "run")
+    if all_time:
+        whole = cumulative.where(F.col("b") == -1)
+        out = out.unionByName(whole.select(
+            "widget_id", F.lit(ALL_TIME).alias("timeframe_type"), ts_literal(ALL_TIME_START).alias("timeframe_start"),
+            "total_launches", "unique_launches", F.lit(len(as_of_values) - 1).alias("run")))
+    out = out.select("widget_id", "timeframe_type", "timeframe_start",
+                     F.col("total_launches").cast("bigint").alias("total_launches"),
+                     F.col("unique_launches").cast("bigint").alias("unique_launches"), "run")
+    if not keep_empty:
+        out = out.where(F.col("total_launches") > 0)
+    return out
+
+
 def rolling_launch_metrics(launches: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly, monthly and yearly rows for ``as_of``."""
     return launch_rollup(launches, (as_of,), all_time=False).select(*METRIC_COLUMNS)

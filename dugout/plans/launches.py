@@ -62,10 +62,14 @@ def run_metrics(store: TableStore, launches: DataFrame, as_of) -> DataFrame:
 def widget_metrics_rollup_job(spark: SparkSession, folder: str, as_of: str = L.DEFAULT_AS_OF,
                               store: TableStore | None = None) -> DataFrame:
     store = store or TableStore(spark, new_work_dir(spark, "widget-metrics"))
-    fresh = run_metrics(store, _launches(spark, folder), as_of)
-    # Return the run's rows as written (re-read from the table version).
-    key = fresh.select(*L.METRIC_KEY)
-    return store.read("widget_metrics").join(key, L.METRIC_KEY, "left_semi")
+    run_metrics(store, _launches(spark, folder), as_of)
+    # The run's rows as written: its three rolling starts and the all-time row.
+    keys = [(name, L._cutoff(as_of, days)) for name, days in L.ROLLING_PERIODS]
+    keys.append((L.ALL_TIME, L.ts_literal(L.ALL_TIME_START)))
+    cond = F.lit(False)
+    for name, start in keys:
+        cond = cond | ((F.col("timeframe_type") == name) & (F.col("timeframe_start") == start))
+    return store.read("widget_metrics").where(cond)
 
 
 def widget_metrics_history_job(spark: SparkSession, folder: str, first: str = HISTORY_FIRST,
