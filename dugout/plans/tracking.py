@@ -22,6 +22,29 @@ from dugout.sources.seed import read_seed
 from dugout.sources.tables import read_raw
 
 
+# DuckDB statement stating what summarize_files returns (tables as views).
+SUMMARIZE_FILES_SQL = """
+WITH lines AS (
+    SELECT file_key, line_no, "date", home_team, away_team, 'pitch data' AS file_type FROM pitch_rows
+    UNION ALL
+    SELECT file_key, line_no, "date", NULL, NULL, 'player positioning' FROM positioning_rows),
+files AS (
+    SELECT file_key, any_value(file_type) AS file_type, count(*) AS n, min(line_no) AS first_line
+    FROM lines GROUP BY file_key),
+dated AS (
+    SELECT file_key, min(line_no) AS date_line FROM lines
+    WHERE "date" IS NOT NULL AND "date" <> '' AND lower("date") <> 'nan' GROUP BY file_key)
+SELECT f.file_key, f.file_type,
+       substr(h.home_team, 1, 3) AS home_team_code, substr(h.away_team, 1, 3) AS away_team_code,
+       CAST(try_strptime(trim(d."date"), '%Y-%m-%d') AS DATE) AS game_date,
+       dt.file_key IS NOT NULL AS date_ok, CAST(f.n AS BIGINT) AS line_count
+FROM files f
+JOIN lines h ON h.file_key = f.file_key AND h.line_no = f.first_line
+LEFT JOIN dated dt ON dt.file_key = f.file_key
+LEFT JOIN lines d ON d.file_key = dt.file_key AND d.line_no = dt.date_line
+"""
+
+
 # --- notifications, names, summaries, siblings, games --------------------------------
 
 def read_object_events_job(spark: SparkSession, folder: str) -> DataFrame:
