@@ -80,8 +80,13 @@ def game_id_col() -> F.Column:
 
 
 def seed_tables(seed_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seeded team and ballpark tables, materialised (one row per team or ballpark).
+
+    Both are joined several times by the load; materialising them keeps the
+    seed's JSON parsing out of every later plan.
+    """
     entries = read_seed(seed_docs)
-    return LG.seed_teams(entries), LG.seed_ballparks(entries)
+    return LG.seed_teams(entries).checkpoint(eager=True), LG.seed_ballparks(entries).checkpoint(eager=True)
 
 
 def _scalar(df: DataFrame, expr: F.Column, default):
@@ -95,9 +100,12 @@ def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams:
     spark = inputs.events.sparkSession
     if store.latest_run("decisions") == run:
         return store.read("decisions", before=run + 1)
+    first_run = not store.exists("decisions", before=run)
     prior = store.read_or("decisions", spark.createDataFrame([], LOG_SCHEMA), before=run)
-    records = read_object_events(inputs.events).join(prior.select("message_id").distinct(), "message_id", "left_anti")
-    start = _scalar(prior, F.max("arrival_seq"), 0) + 1
+    records = read_object_events(inputs.events)
+    if not first_run:
+        records = records.join(prior.select("message_id").distinct(), "message_id", "left_anti")
+    start = 1 if first_run else _scalar(prior, F.max("arrival_seq"), 0) + 1
     fresh = FL.number_deliveries(records, start).select(*DELIVERY_COLUMNS)
     # Manifest-level frames hold one row per delivered file; checkpointing them
     # keeps the later plans small instead of re-deriving them in every join.
@@ -106,15 +114,16 @@ def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams:
 
     empty_summary = spark.createDataFrame([], SUMMARY_SCHEMA)
     known = store.read_run_partitions("file_summaries", empty_summary, before=run).drop("run")
-    needed = deliveries.select(F.col("key").alias("file_key")).distinct().join(
-        known.select("file_key"), "file_key", "left_anti")
+    needed = deliveries.select(F.col("key").alias("file_key")).distinct()
+    if not first_run:
+        needed = needed.join(known.select("file_key"), "file_key", "left_anti")
     new_summaries = FL.summarize_files(inputs.pitch_rows.join(needed, "file_key", "left_semi"),
                                        inputs.positioning_rows.join(needed, "file_key", "left_semi"))
     store.write_run_partition(new_summaries, "file_summaries", run)
     summaries = store.read_run_partitions("file_summaries", empty_summary, before=run + 1).drop("run")
 
-    matches = FL.match_pitch_file(classified)
-    resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks)
+    matches = FL.match_pitch_file(classified).checkpoint(eager=True)
+    resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
     computed = A.decide_ingest(classified, resolved, matches)
     frozen = prior.where(F.col("decision") != "held")
     decided = (computed.join(frozen.select("arrival_seq"), "arrival_seq", "left_anti")

@@ -55,7 +55,7 @@ def read_object_events_job(spark: SparkSession, folder: str) -> DataFrame:
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     records = read_object_events(read_raw(spark, folder, "object_events"))
-    return FL.classify_files(FL.number_deliveries(records))
+    return FL.classify_files(FL.number_deliveries(records)).checkpoint(eager=True)
 
 
 def classify_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +73,11 @@ def match_pitch_file_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     classified = _classified(spark, folder)
-    summaries = summarize_files_job(spark, folder)
-    matches = FL.match_pitch_file(classified)
+    summaries = summarize_files_job(spark, folder).checkpoint(eager=True)
+    matches = FL.match_pitch_file(classified).checkpoint(eager=True)
     teams, ballparks = I.seed_tables(read_raw(spark, folder, "seed_docs"))
-    return classified, summaries, FL.resolve_games(classified, summaries, matches, teams, ballparks)
+    resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
+    return classified, summaries, resolved
 
 
 def resolve_games_job(spark: SparkSession, folder: str) -> DataFrame:
