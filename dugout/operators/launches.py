@@ -152,9 +152,16 @@ def _bucketed_rollup(launches: DataFrame, as_of_values, periods, all_time: bool,
     return out
 
 
-def rolling_launch_metrics(launches: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Weekly, monthly and yearly rows for ``as_of``."""
-    return launch_rollup(launches, (as_of,), all_time=False).select(*METRIC_COLUMNS)
+def rolling_launch_metrics(launches: DataFrame, as_of=DEFAULT_AS_OF, periods=ROLLING_PERIODS) -> DataFrame:
+    """Weekly, monthly and yearly rows for ``as_of``.
+
+    Launches before the earliest cutoff count for no period, so that bound is
+    applied first; it reaches the Parquet scan as a pushed filter and lets
+    row groups of older launches be skipped.
+    """
+    earliest = _cutoff(as_of, max(days for _, days in periods))
+    recent = launches.where(F.col("timestamp") >= earliest)
+    return launch_rollup(recent, (as_of,), periods, all_time=False).select(*METRIC_COLUMNS)
 
 
 def all_time_launch_metrics(launches: DataFrame) -> DataFrame:
