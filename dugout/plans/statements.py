@@ -100,3 +100,64 @@ SELECT {_id('ballpark', 'name')} AS ballpark_id, name AS ballpark_name,
        arg_max(team_code, doc_id * 1000000 + position) AS home_team_code
 FROM e WHERE name IS NOT NULL GROUP BY name
 """
+
+SCOREBOARD_GAMES_SQL = """
+WITH feeds AS (
+    SELECT fetch_id, fetched_at, body FROM scoreboard_feeds
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+chosen AS (
+    SELECT fetch_id, fetched_at,
+           CASE WHEN json_type(json_extract(body, '$.games')) IS NOT NULL
+                     AND json_type(json_extract(body, '$.games')) <> 'NULL'
+                THEN CASE WHEN json_type(json_extract(body, '$.games')) = 'ARRAY'
+                          THEN CAST(json_extract(body, '$.games') AS JSON[]) END
+                WHEN json_type(json_extract(body, '$.schedule.game')) = 'OBJECT'
+                THEN [json_extract(body, '$.schedule.game')]
+                WHEN json_type(json_extract(body, '$.schedule.game')) = 'ARRAY'
+                THEN CAST(json_extract(body, '$.schedule.game') AS JSON[]) END AS games
+    FROM feeds)
+SELECT fetch_id, fetched_at, CAST(i - 1 AS INTEGER) AS position, games[i] AS g
+FROM chosen, range(1, coalesce(len(games), 0) + 1) AS t(i)
+"""
+
+
+def _int(path: str) -> str:
+    v = f"json_extract(g, '{path}')"
+    s = f"json_extract_string(g, '{path}')"
+    return (f"CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT') THEN try_cast({s} AS INTEGER) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({s}, '[0-9]+') THEN try_cast({s} AS INTEGER) END")
+
+
+FLATTEN_SCORES_SQL = f"""
+WITH games AS ({SCOREBOARD_GAMES_SQL}),
+flat AS (
+    SELECT fetch_id, position, fetched_at,
+           CASE WHEN json_type(json_extract(g, '$.gameid')) IN ('BIGINT', 'UBIGINT')
+                THEN CAST(CAST(json_extract(g, '$.gameid') AS BIGINT) AS VARCHAR)
+                WHEN json_type(json_extract(g, '$.gameid')) = 'VARCHAR' THEN json_extract_string(g, '$.gameid')
+           END AS game_id,
+           CAST(try_strptime(json_extract_string(g, '$.gamedate'), '%Y-%m-%d') AS DATE) AS date,
+           json_extract_string(g, '$.hometeam.teamname') AS home_team_name,
+           json_extract_string(g, '$.awayteam.teamname') AS visiting_team_name,
+           {_int('$.homescore')} AS home_team_score,
+           {_int('$.awayscore')} AS visiting_team_score,
+           json_extract_string(g, '$.gamestatus.status') AS game_status,
+           {_int('$.gamestatus.inningsplayed')} AS innings_played,
+           {_int('$.gamestatus.regulationinnings')} AS regulation_innings,
+           json_extract_string(g, '$.gametime') AS gametime,
+           json_extract_string(g, '$.field') AS field,
+           json_extract_string(g, '$.timezone') AS timezone,
+           fetched_at AS last_updated
+    FROM games)
+SELECT * EXCLUDE (fetched_at) FROM flat WHERE game_id IS NOT NULL
+"""
+
+REFRESH_SCOREBOARD_SQL = f"""
+WITH flat AS ({FLATTEN_SCORES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY last_updated DESC, fetch_id DESC, position DESC) AS r
+    FROM flat)
+SELECT game_id, date, home_team_name, visiting_team_name, home_team_score, visiting_team_score, game_status,
+       innings_played, regulation_innings, gametime, field, timezone, last_updated
+FROM ranked WHERE r = 1
+"""
