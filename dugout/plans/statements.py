@@ -161,3 +161,22 @@ SELECT game_id, date, home_team_name, visiting_team_name, home_team_score, visit
        innings_played, regulation_innings, gametime, field, timezone, last_updated
 FROM ranked WHERE r = 1
 """
+
+MATCH_PITCH_FILE_SQL = f"""
+WITH c AS ({CLASSIFY_FILES_SQL}),
+pos AS (
+    SELECT arrival_seq, key, file_name, CAST(strptime(substr(file_name, 1, 8), '%Y%m%d') AS DATE) AS d
+    FROM c WHERE parsed AND file_type = 'player positioning'),
+cand AS (
+    SELECT arrival_seq, p,
+           strftime(CASE WHEN p <= 2 THEN d ELSE d + INTERVAL 1 DAY END, '%Y/%m/%d/CSV/')
+           || CASE WHEN p IN (1, 3) THEN split_part(file_name, '_', 1)
+                   ELSE split_part(file_name, '_', 1) || '_' || split_part(file_name, '_', 2) END
+           || '.csv' AS candidate
+    FROM pos, range(1, 5) AS t(p)),
+hits AS (
+    SELECT arrival_seq, arg_min(candidate, p) AS matched_key, CAST(min(p) AS INTEGER) AS priority
+    FROM cand WHERE candidate IN (SELECT key FROM c) GROUP BY arrival_seq)
+SELECT pos.arrival_seq, pos.key, hits.matched_key, hits.priority
+FROM pos LEFT JOIN hits USING (arrival_seq)
+"""
