@@ -189,12 +189,15 @@ def merge_widget_metrics(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     Rolling rows of earlier runs stay as history (their start differs); the
     all-time row has a fixed start and is therefore always the latest run's.
     """
-    kept = existing.join(fresh.select(*METRIC_KEY), METRIC_KEY, "left_anti")
-    return kept.select(*METRIC_COLUMNS).unionByName(fresh.select(*METRIC_COLUMNS))
+    return merge_metric_runs(existing, fresh.select(*METRIC_COLUMNS, F.lit(0).alias("run")))
 
 
 def merge_metric_runs(existing: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply several runs in ``run`` order at once: the last row per key wins."""
+    """Apply several runs in ``run`` order at once: the last row per key wins.
+
+    One union and one keyed aggregation: the new rows are read once, and the
+    existing table is shuffled by key together with them.
+    """
     base = existing.select(*METRIC_COLUMNS, F.lit(-1).alias("run"))
     both = base.unionByName(runs.select(*METRIC_COLUMNS, "run"))
     latest = both.groupBy(*METRIC_KEY).agg(
