@@ -279,11 +279,17 @@ def run_batch(spark: SparkSession, folder: str, store: TableStore | None = None)
 
 def decide_batch(spark: SparkSession, folder: str) -> tuple[TableStore, TrackingInputs, DataFrame]:
     """Only the decision log of a one-run load (no table is rebuilt)."""
+    store, inputs, decisions, _, _ = decide_batch_with_seed(spark, folder)
+    return store, inputs, decisions
+
+
+def decide_batch_with_seed(spark: SparkSession, folder: str):
+    """The decision log of a one-run load, with the seeded team and ballpark tables."""
     configure(spark)
     store = TableStore(spark, new_work_dir(spark, "tracking"))
     inputs = TrackingInputs.from_folder(spark, folder)
     teams, ballparks = seed_tables(inputs.seed_docs)
-    return store, inputs, record_decisions(store, inputs, 0, teams, ballparks)
+    return store, inputs, record_decisions(store, inputs, 0, teams, ballparks), teams, ballparks
 
 
 def run_daily(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
@@ -291,7 +297,7 @@ def run_daily(spark: SparkSession, folder: str, store: TableStore | None = None)
 
     Each day is one run that starts from the tables and held positioning
     files left by the day before. The days are the distinct notification
-    dates: one small row per day reaches the driver to schedule the runs.
+    dates: one small row per day reaches the Spark driver to schedule the runs.
     """
     configure(spark)
     store = store or TableStore(spark, new_work_dir(spark, "tracking-daily"))

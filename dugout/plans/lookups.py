@@ -17,9 +17,8 @@ from dugout.session import configure, new_work_dir
 
 def league_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Game, team (with stubs), ballpark and player tables of a one-run load."""
-    _, inputs, decisions = I.decide_batch(spark, folder)
+    _, inputs, decisions, teams, ballparks = I.decide_batch_with_seed(spark, folder)
     admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
-    teams, ballparks = I.seed_tables(inputs.seed_docs)
     sightings = I.admitted_sightings(inputs, admitted).checkpoint(eager=True)
     return {
         "game": I.merge_games(spark.createDataFrame([], I.GAME_SCHEMA), admitted),

@@ -152,8 +152,8 @@ def player_sightings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensure_teams_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, _, admitted = _admitted(spark, folder)
-    teams, _ = I.seed_tables(inputs.seed_docs)
+    _, inputs, decisions, teams, _ = I.decide_batch_with_seed(spark, folder)
+    admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
     return LG.ensure_teams(teams, I.admitted_sightings(inputs, admitted))
 
 

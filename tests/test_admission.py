@@ -105,7 +105,7 @@ def _random_deliveries(rng, n):
     return out
 
 
-def test_reference_cases(spark):
+def test_game_identity_cases(spark):
     # U, V, P of one game and a doubleheader (two game numbers are two keys)
     seqs = [
         {"seq": 1, "key": "U", "type": PITCH, "verified": False, "game": "G1", "reason": None},
