@@ -125,7 +125,9 @@ def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams:
     matches = FL.match_pitch_file(classified).checkpoint(eager=True)
     resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
     computed = A.decide_ingest(classified, resolved, matches)
-    frozen = prior.where(F.col("decision") != "held")
+    # Held files, and positioning files whose sibling has not been delivered
+    # yet, are decided again with every later delivery; all else is final.
+    frozen = prior.where(~is_pending(F.col("decision"), F.col("reason")))
     decided = (computed.join(frozen.select("arrival_seq"), "arrival_seq", "left_anti")
                .join(deliveries.drop("key"), "arrival_seq")
                .withColumn("run_id", F.lit(run).cast("bigint")))
@@ -158,6 +160,11 @@ def admitted_sightings(inputs: TrackingInputs, admitted: DataFrame) -> DataFrame
     return PL.player_sightings(lines_p, lines_o)
 
 
+def is_pending(decision: F.Column, reason: F.Column) -> F.Column:
+    """Decisions that a later delivery can still change."""
+    return (decision == F.lit("held")) | ((decision == F.lit("reject")) & (reason == F.lit("no_sibling")))
+
+
 def _lines(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     d = deliveries.select(F.col("key").alias("file_key"), "arrival_seq", "effect_seq", "released", "decision",
                           *A.GAME_KEY, game_id_col().alias("game_id"))
@@ -231,16 +238,14 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
         updated = updated.checkpoint(eager=True)
     writes.append(lambda: store.overwrite_partitions(updated, "pitch", "game_date"))
 
-    # Rejects of this run.
-    refused = decisions.where((F.col("run_id") == run) & (F.col("decision") == "reject")).select(
-        "arrival_seq", F.col("key").alias("file_key"), F.lit(None).cast("int").alias("line_no"), "reason")
+    # Rejected lines of this run (rejected deliveries are read from the log).
     bad_lines = staged_p.where("bad").select("arrival_seq", "file_key", "line_no").unionByName(
         staged_o.where("bad").select("arrival_seq", "file_key", "line_no")).withColumn("reason", F.lit("bad_value"))
     upd_lines = upd_p.select("arrival_seq", "file_key", "line_no", *PT.ROW_KEY).unionByName(
         ok_o.select("arrival_seq", "file_key", "line_no", *PT.ROW_KEY))
     unmatched = upd_lines.join(base.select(*PT.ROW_KEY).distinct(), PT.ROW_KEY, "left_anti").select(
         "arrival_seq", "file_key", "line_no", F.lit("no_matching_pitch").alias("reason"))
-    rejects = refused.unionByName(bad_lines).unionByName(unmatched)
+    rejects = bad_lines.unionByName(unmatched)
     writes.append(lambda: store.write_run_partition(rejects, "rejects", run))
 
     run_concurrently(writes)
@@ -265,6 +270,16 @@ def ingest_run(store: TableStore, inputs: TrackingInputs, run: int) -> DataFrame
     return decisions
 
 
+def rejects_of(store: TableStore) -> DataFrame:
+    """Rejected deliveries (from the current decision log) and rejected lines."""
+    spark = store.spark
+    refused = store.read("decisions").where(F.col("decision") == "reject").select(
+        "arrival_seq", F.col("key").alias("file_key"), F.lit(None).cast("int").alias("line_no"), "reason")
+    lines = store.read_run_partitions("rejects", spark.createDataFrame([], REJECT_SCHEMA)).select(
+        "arrival_seq", "file_key", "line_no", "reason")
+    return refused.unionByName(lines)
+
+
 def decision_output(decisions: DataFrame) -> DataFrame:
     return decisions.select(*DECISION_OUTPUT)
 

@@ -170,9 +170,7 @@ def build_player_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = I.run_batch(spark, folder)
-    empty = spark.createDataFrame([], I.REJECT_SCHEMA)
-    return store.read_run_partitions("rejects", empty).select("arrival_seq", "file_key", "line_no", "reason")
+    return I.rejects_of(I.run_batch(spark, folder))
 
 
 def held_positioning_files_job(spark: SparkSession, folder: str) -> DataFrame:

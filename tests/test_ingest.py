@@ -93,3 +93,28 @@ def test_scoreboard_stream_equals_batch(spark, sf001, tmp_path):
     got = sorted(tuple(r) for r in S.scoreboard_stream(spark, folder, str(tmp_path / "w"), max_files=1).collect())
     want = sorted(tuple(r) for r in refresh_scoreboard_job(spark, sf001).collect())
     assert got == want
+
+
+def test_positioning_a_day_before_its_sibling(spark, sf001, tmp_path):
+    """Daily runs hold a positioning file whose pitch file lands on a later day."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    folder = str(tmp_path / "in")
+    os.makedirs(folder)
+    for t in RAW_TABLES:
+        if t != "object_events":
+            os.symlink(os.path.join(sf001, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    events = pq.read_table(os.path.join(sf001, "object_events.parquet"))
+    is_pos = pc.match_substring(events["body"], "TistalStoPark-1_unverified_playerpositioning")
+    earlier = pa.scalar(dt.datetime(2025, 6, 3, 23, 0), type=events.schema.field("sent_at").type)
+    events = events.set_column(events.schema.get_field_index("sent_at"), "sent_at",
+                               pc.if_else(is_pos, earlier, events["sent_at"]))
+    pq.write_table(events, os.path.join(folder, "object_events.parquet"))
+    batch = _log(T.ingest_tracking_files_job(spark, folder))
+    daily = _log(T.ingest_daily_batches_job(spark, folder))
+    assert batch == daily
+    positioning = [r for r in batch if "playerpositioning" in r[1] and "Tistal" in r[1]]
+    assert positioning[0][2] == "attach" and positioning[0][4] > positioning[0][0]
