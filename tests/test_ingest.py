@@ -118,3 +118,18 @@ def test_positioning_a_day_before_its_sibling(spark, sf001, tmp_path):
     assert batch == daily
     positioning = [r for r in batch if "playerpositioning" in r[1] and "Tistal" in r[1]]
     assert positioning[0][2] == "attach" and positioning[0][4] > positioning[0][0]
+
+
+def test_token_stream_with_restart(spark, sf001, tmp_path):
+    from dugout.plans.tokens import audit_tokens_job
+    folder = str(tmp_path / "in")
+    parts = _split_folder(sf001, folder, "token_requests", 3)
+    work = str(tmp_path / "work")
+    pq.write_table(parts[0], os.path.join(folder, "token_requests.parquet", "part-0.parquet"))
+    S.token_audit_stream(spark, folder, work, max_files=1)
+    for i, part in enumerate(parts[1:], 1):
+        pq.write_table(part, os.path.join(folder, "token_requests.parquet", f"part-{i}.parquet"))
+    got = sorted(tuple(r) for r in S.token_audit_stream(spark, folder, work, max_files=1).collect())
+    want = sorted(tuple(r) for r in audit_tokens_job(spark, sf001).collect())
+    assert got == want
+    assert len({r[0] for r in got}) == len(got)
