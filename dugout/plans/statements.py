@@ -180,3 +180,47 @@ hits AS (
 SELECT pos.arrival_seq, pos.key, hits.matched_key, hits.priority
 FROM pos LEFT JOIN hits USING (arrival_seq)
 """
+
+# Missing-value markers (pandas' defaults, compared lower-cased after trimming).
+_MARKERS = "'', '#n/a', '#n/a n/a', '#na', '-1.#ind', '-1.#qnan', '-nan', '1.#ind', '1.#qnan', '<na>', 'n/a', " \
+           "'na', 'nan', 'null', 'none'"
+# Raw pitch-line columns read as integers; ``date`` is a date; the named text
+# columns stay text; every other raw pitch column is a double measurement.
+_PITCH_INTS = "'balls', 'inning', 'outs', 'outs_on_play', 'pa_of_inning', 'pitch_no', 'pitch_of_pa', " \
+              "'runs_scored', 'strikes'"
+_PITCH_TEXT = ("'auto_hit_type', 'auto_pitch_type', 'batter_side', 'batter_team', 'catcher_throw_catch_confidence', "
+               "'catcher_throw_location_confidence', 'catcher_throw_release_confidence', 'catcher_throws', "
+               "'hit_landing_confidence', 'hit_launch_confidence', 'k_or_bb', 'local_date_time', 'notes', "
+               "'pitch_call', 'pitch_location_confidence', 'pitch_movement_confidence', 'pitch_release_confidence', "
+               "'pitcher_set', 'pitcher_team', 'pitcher_throws', 'play_result', 'tagged_hit_type', "
+               "'tagged_pitch_type', 'tilt', 'time', 'top_bottom', 'pitcher_id', 'batter_id', 'catcher_id', "
+               "'home_team', 'away_team', 'pitcher', 'batter', 'catcher', 'catcher_team'")
+
+
+def _quality(table: str, kind_case: str) -> str:
+    # UNPIVOT drops null values, so null cells travel through it as chr(1).
+    d = "nullif(try_cast(v AS DOUBLE), 'NaN'::DOUBLE)"
+    converted = (f"CASE {kind_case} WHEN 'double' THEN {d} IS NOT NULL "
+                 f"WHEN 'int' THEN ({d} = floor({d}) AND {d} BETWEEN -2147483648 AND 2147483647) "
+                 f"WHEN 'date' THEN try_strptime(trim(v), '%Y-%m-%d') IS NOT NULL ELSE true END")
+    missing = f"(v IS NULL OR lower(trim(v)) IN ({_MARKERS}))"
+    return f"""
+(WITH src AS (SELECT file_key, coalesce(COLUMNS(* EXCLUDE (file_key, line_no)), chr(1)) FROM {table}),
+cells AS (SELECT file_key, column_name, nullif(v, chr(1)) AS v
+          FROM (UNPIVOT src ON COLUMNS(* EXCLUDE (file_key)) INTO NAME column_name VALUE v))
+SELECT file_key, column_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_cells,
+       CAST(count(*) FILTER (WHERE v IS NOT NULL AND {missing}) AS BIGINT) AS marker_cells,
+       CAST(count(*) FILTER (WHERE v = 'Undefined') AS BIGINT) AS undefined_cells,
+       CAST(count(*) FILTER (WHERE NOT {missing} AND NOT coalesce({converted}, false)) AS BIGINT) AS bad_cells
+FROM cells
+GROUP BY file_key, column_name)"""
+
+
+TRACKING_DATA_QUALITY_SQL = (
+    _quality("pitch_rows", f"CASE WHEN column_name IN ({_PITCH_INTS}) THEN 'int' WHEN column_name = 'date' THEN 'date' "
+                           f"WHEN column_name IN ({_PITCH_TEXT}) THEN 'text' ELSE 'double' END")
+    + "\nUNION ALL\n"
+    + _quality("positioning_rows", "CASE WHEN column_name = 'pitch_no' THEN 'int' WHEN column_name = 'date' "
+                                   "THEN 'date' WHEN column_name LIKE '%_position_at_release_%' THEN 'double' "
+                                   "ELSE 'text' END"))
