@@ -224,3 +224,31 @@ TRACKING_DATA_QUALITY_SQL = (
     + _quality("positioning_rows", "CASE WHEN column_name = 'pitch_no' THEN 'int' WHEN column_name = 'date' "
                                    "THEN 'date' WHEN column_name LIKE '%_position_at_release_%' THEN 'double' "
                                    "ELSE 'text' END"))
+
+
+def _bad_lines(table: str, kind_case: str) -> str:
+    # UNPIVOT drops null values, so null cells travel through it as chr(1).
+    d = "nullif(try_cast(v AS DOUBLE), 'NaN'::DOUBLE)"
+    converted = (f"CASE kind WHEN 'double' THEN {d} IS NOT NULL "
+                 f"WHEN 'int' THEN ({d} = floor({d}) AND {d} BETWEEN -2147483648 AND 2147483647) "
+                 f"WHEN 'date' THEN try_strptime(trim(v), '%Y-%m-%d') IS NOT NULL ELSE true END")
+    missing = f"(v IS NULL OR lower(trim(v)) IN ({_MARKERS}))"
+    return f"""
+(WITH src AS (SELECT file_key, line_no, coalesce(COLUMNS(* EXCLUDE (file_key, line_no)), chr(1)) FROM {table}),
+cells AS (SELECT file_key, line_no, column_name, nullif(v, chr(1)) AS v
+          FROM (UNPIVOT src ON COLUMNS(* EXCLUDE (file_key, line_no)) INTO NAME column_name VALUE v)),
+typed AS (SELECT *, {kind_case} AS kind FROM cells)
+SELECT file_key, line_no,
+       list_sort(list(CASE WHEN column_name = 'pitch_no' THEN 'pitch_number' ELSE column_name END)) AS bad_columns
+FROM typed
+WHERE kind <> 'text' AND NOT {missing} AND NOT coalesce({converted}, false)
+GROUP BY file_key, line_no)"""
+
+
+SPLIT_REJECTS_SQL = (
+    _bad_lines("pitch_rows", f"CASE WHEN column_name IN ({_PITCH_INTS}) THEN 'int' WHEN column_name = 'date' "
+                             f"THEN 'date' WHEN column_name IN ({_PITCH_TEXT}) THEN 'text' ELSE 'double' END")
+    + "\nUNION ALL\n"
+    + _bad_lines("positioning_rows", "CASE WHEN column_name = 'pitch_no' THEN 'int' WHEN column_name = 'date' "
+                                     "THEN 'date' WHEN column_name LIKE '%_position_at_release_%' THEN 'double' "
+                                     "ELSE 'text' END"))
