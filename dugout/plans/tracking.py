@@ -16,10 +16,10 @@ from dugout.operators import league as LG
 from dugout.operators import players as PL
 from dugout.operators import projection as P
 from dugout.plans import ingest as I
-from dugout.session import configure
+from dugout.session import configure, new_work_dir
 from dugout.sources.notifications import OBJECT_EVENT_COLUMNS, read_object_events
 from dugout.sources.seed import read_seed
-from dugout.sources.tables import read_raw
+from dugout.sources.tables import TableStore, read_raw
 
 
 # DuckDB statement stating what summarize_files returns (tables as views).
@@ -121,12 +121,22 @@ def read_seed_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_seed(read_raw(spark, folder, "seed_docs"))
 
 
+def seed_league(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
+    """Write the team and ballpark tables built from the league seed."""
+    configure(spark)
+    store = store or TableStore(spark, new_work_dir(spark, "league"))
+    teams, ballparks = I.seed_tables(read_raw(spark, folder, "seed_docs"))
+    I.run_concurrently([lambda: store.write(teams.select(*LG.TEAM_COLUMNS), "team", 0),
+                        lambda: store.write(ballparks.select(*LG.BALLPARK_COLUMNS), "ballpark", 0)])
+    return store
+
+
 def seed_league_job(spark: SparkSession, folder: str) -> DataFrame:
-    return I.seed_tables(read_raw(configure(spark), folder, "seed_docs"))[0].select(*LG.TEAM_COLUMNS)
+    return seed_league(spark, folder).read("team")
 
 
 def seed_ballparks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return I.seed_tables(read_raw(configure(spark), folder, "seed_docs"))[1].select(*LG.BALLPARK_COLUMNS)
+    return seed_league(spark, folder).read("ballpark")
 
 
 # --- the load -----------------------------------------------------------------------
