@@ -67,5 +67,5 @@ def held_out_accuracy(scored: DataFrame) -> float:
     row = scored.agg(F.avg((F.col("predicted_pitch_type") == F.col("tagged_pitch_type")).cast("double"))
                      .alias("a")).first()
     accuracy = float(row["a"]) if row["a"] is not None else float("nan")
-    log.info("pitch type held-out accuracy: %.4f", accuracy)
+    log.warning("pitch type held-out accuracy: %.4f", accuracy)
     return accuracy
