@@ -1,12 +1,14 @@
 """Raw tracking CSV files read into line tables (``file_key``, ``line_no``, cells).
 
-Columns are addressed by header name: Spark applies a CSV schema by position,
-so files are grouped by their header line and each group is read with its
-own header, then the groups are unioned by name. Every cell stays text.
-Quoted fields may hold commas, doubled quotes and newlines. ``line_no``
-numbers a file's data lines from 1 in file order: with ``multiLine`` a file is
-read by one task in order, so ranking the scan's increasing id within the
-file keeps that order.
+Columns are addressed by header name, whatever their order in a file. Files
+are read positionally in one pass; each file's first line is its header, and
+every data line becomes a map from the header's column names to its cells,
+from which the named columns are selected. Only the distinct column names
+reach the Spark driver (to name the output columns), never per-file data.
+Quoted fields may hold commas, doubled quotes and newlines; every cell stays
+text. ``line_no`` numbers a file's data lines from 1 in file order: with
+``multiLine`` a file is read by one task in order, so ranking the scan's
+increasing id within the file keeps that order.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ HEADER_NAMES = {"1B": "first_b", "2B": "second_b", "3B": "third_b", "Top/Bottom"
 
 def snake_case(header: str) -> str:
     """``PitchNo`` -> ``pitch_no``, ``1B_Name`` -> ``first_b_name``, ``HitTrajectoryXc0`` -> ``hit_trajectory_xc0``."""
-    parts = header.split("_")
     out = []
-    for part in parts:
+    for part in header.split("_"):
         if part in HEADER_NAMES:
             out.append(HEADER_NAMES[part])
             continue
@@ -35,28 +36,37 @@ def snake_case(header: str) -> str:
     return "_".join(p for p in out if p)
 
 
+def snake_case_sql(col: str) -> str:
+    """SQL text of :func:`snake_case` for a header cell."""
+    special = " ".join(f"WHEN p = '{k}' THEN '{v}'" for k, v in HEADER_NAMES.items())
+    rule = ("lower(regexp_replace(regexp_replace(p, '([a-z0-9])([A-Z])', '$1_$2'), "
+            "'([A-Z]+)([A-Z][a-z])', '$1_$2'))")
+    return (f"array_join(filter(transform(split(trim({col}), '_'), p -> CASE {special} ELSE {rule} END), "
+            f"x -> x <> ''), '_')")
+
+
 def read_tracking_csv(spark: SparkSession, paths: list[str], key_of=None) -> DataFrame:
-    """Read CSV files into one line table; ``key_of`` maps a file path to its ``file_key``."""
-    headers = (spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("path"),
-                                             F.monotonically_increasing_id().alias("_id"))
-               .groupBy("path").agg(F.min_by("value", "_id").alias("header")))
-    groups: dict[str, list[str]] = {}
-    for row in headers.collect():  # one row per file: the header lines only
-        groups.setdefault(row["header"], []).append(row["path"])
-    frames = []
-    for group_paths in groups.values():
-        df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("inferSchema", False).csv(group_paths))
-        df = df.toDF(*[snake_case(c) for c in df.columns])
-        df = df.withColumn("file_path", F.col("_metadata.file_path")).withColumn("_id", F.monotonically_increasing_id())
-        frames.append(df)
-    if not frames:
-        return spark.createDataFrame([], "file_key string, line_no int")
-    lines = frames[0]
-    for df in frames[1:]:
-        lines = lines.unionByName(df, allowMissingColumns=True)
+    """Read CSV files into one line table; ``key_of`` maps a file-path column to its ``file_key``."""
+    # Without a schema the reader would size every file by the first file's
+    # first line; the widest line (comma count, an upper bound) sizes them all.
+    width = spark.read.text(paths).agg(F.max(F.size(F.split("value", ",", -1))).alias("w")).first()["w"] or 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
+           .csv(paths))
+    cells = F.array(*[F.col(c) for c in raw.columns])
+    rows = raw.select(F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_id"),
+                      cells.alias("cells"))
+    numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("file_path").orderBy("_id")))
+    headers = numbered.where(F.col("n") == 1).select(
+        "file_path", F.expr(f"transform(cells, h -> {snake_case_sql('h')})").alias("names"))
+    data = numbered.where(F.col("n") > 1).join(headers, "file_path")
+    # A header has as many names as it has cells; shorter lines leave the rest null.
+    lined = data.select(
+        "file_path", (F.col("n") - 1).cast("int").alias("line_no"),
+        F.map_from_arrays(F.expr("filter(names, x -> x IS NOT NULL)"),
+                          F.expr("slice(cells, 1, size(filter(names, x -> x IS NOT NULL)))")).alias("m"))
+    names = sorted({n for row in headers.select(F.explode("names").alias("n")).where(F.col("n").isNotNull())
+                    .distinct().collect() for n in [row["n"]]})
     path = F.url_decode(F.regexp_replace("file_path", r"^file:", ""))
     key = path if key_of is None else key_of(path)
-    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("file_path").orderBy("_id")))
-    return numbered.select(key.alias("file_key"), F.col("line_no").cast("int"),
-                           *[c for c in numbered.columns if c not in ("file_path", "_id", "line_no")])
+    return lined.select(key.alias("file_key"), "line_no", *[F.col("m").getItem(n).alias(n) for n in names])

@@ -11,9 +11,9 @@ def test_snake_case():
 def test_reads_by_header_name_in_order(spark, tmp_path):
     # made-up files: the second has its columns in another order and a quoted newline
     (tmp_path / "a.csv").write_text('PitchNo,RelSpeed,Notes\n1,90.1,ok\n2,91.0,"two\nlines, ""quoted"""\n')
-    (tmp_path / "b.csv").write_text('Notes,PitchNo,RelSpeed\nhi,1,80.5\n,2,81\n')
+    (tmp_path / "b.csv").write_text('Notes,PitchNo,RelSpeed,SpinRate\nhi,1,80.5,2200\n,2,81,\n')
     df = read_tracking_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")],
                            key_of=lambda p: __import__("pyspark.sql.functions", fromlist=["x"]).substring_index(p, "/", -1))
-    got = sorted((r.file_key, r.line_no, r.pitch_no, r.rel_speed, r.notes) for r in df.collect())
-    assert got == [("a.csv", 1, "1", "90.1", "ok"), ("a.csv", 2, "2", "91.0", 'two\nlines, "quoted"'),
-                   ("b.csv", 1, "1", "80.5", "hi"), ("b.csv", 2, "2", "81", None)]
+    got = sorted((r.file_key, r.line_no, r.pitch_no, r.rel_speed, r.notes, r.spin_rate) for r in df.collect())
+    assert got == [("a.csv", 1, "1", "90.1", "ok", None), ("a.csv", 2, "2", "91.0", 'two\nlines, "quoted"', None),
+                   ("b.csv", 1, "1", "80.5", "hi", "2200"), ("b.csv", 2, "2", "81", None, None)]
