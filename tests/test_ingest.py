@@ -133,3 +133,22 @@ def test_token_stream_with_restart(spark, sf001, tmp_path):
     want = sorted(tuple(r) for r in audit_tokens_job(spark, sf001).collect())
     assert got == want
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_retry_after_failure_reuses_recorded_decisions(spark, sf001, tmp_path):
+    inputs = I.TrackingInputs.from_folder(spark, sf001)
+    clean = TableStore(spark, str(tmp_path / "clean"))
+    I.ingest_run(clean, inputs, 0)
+
+    retried = TableStore(spark, str(tmp_path / "retried"))
+    teams, ballparks = I.seed_tables(inputs.seed_docs)
+    recorded = _log(I.record_decisions(retried, inputs, 0, teams, ballparks))  # the run stops here
+    I.ingest_run(retried, inputs, 0)  # and is retried
+    assert _log(retried.read("decisions")) == recorded == _log(clean.read("decisions"))
+
+    def rows(store):
+        return sorted(tuple(r) for r in store.read_partitioned("pitch").select(
+            "game_id", "pitch_number", "source_line", "time", "first_b_player_id").collect())
+    assert rows(retried) == rows(clean)
+    for name in ("game", "player", "team"):
+        assert sorted(map(tuple, retried.read(name).collect())) == sorted(map(tuple, clean.read(name).collect()))
