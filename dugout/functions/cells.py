@@ -126,3 +126,34 @@ def is_bad(raw, converted: Column) -> Column:
 def converts(c: str, spark_type: str) -> Column:
     """False only for a present cell that does not convert to ``spark_type``."""
     return F.expr(f"NOT {sql_bad(c, spark_type)}")
+
+
+def _clean_value(c: Column, data_type, sentinel: bool) -> Column:
+    """Blank text, NaN and (for sentinel columns) ``Undefined``/``nan`` to null, recursively."""
+    from pyspark.sql import types as T
+    if isinstance(data_type, T.StringType):
+        cond = F.trim(c) == F.lit("")
+        if sentinel:
+            cond = cond | (c == F.lit("Undefined")) | (F.lower(c) == F.lit("nan"))
+        return F.when(cond, F.lit(None).cast("string")).otherwise(c)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit(None).cast(data_type)).otherwise(c)
+    if isinstance(data_type, T.StructType):
+        cleaned = F.struct(*[_clean_value(c.getField(f.name), f.dataType, sentinel).alias(f.name)
+                             for f in data_type.fields])
+        return F.when(c.isNull(), F.lit(None).cast(data_type)).otherwise(cleaned)
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(c, lambda x: _clean_value(x, data_type.elementType, sentinel))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(c, lambda k, v: _clean_value(v, data_type.valueType, sentinel))
+    return c
+
+
+def clean_missing(df, sentinel_cols=()):
+    """``df`` with empty text and NaN made null at any nesting depth.
+
+    In ``sentinel_cols`` the text ``Undefined`` (exact case) and ``nan`` (any
+    case) also become null.
+    """
+    return df.select(*[_clean_value(F.col(f.name), f.dataType, f.name in sentinel_cols).alias(f.name)
+                       for f in df.schema.fields])

@@ -6,6 +6,8 @@ Vendor paths are ``/v3/YYYY/MM/DD/CSV/<name>``; the landing key drops the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,14 @@ def discover_new_files(listing: DataFrame, landed: DataFrame, folder_dates: Data
     return files.join(landed.select("key"), "key", "left_anti")
 
 
-def daily_folder(as_of: str, days_ago: int = 1):
+def daily_folder(as_of: str, days_ago: int = 1) -> str:
     """The folder date a daily mirror run reads."""
-    import datetime as dt
     return (dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=days_ago)).isoformat()
+
+
+def discover_daily(listing: DataFrame, landed: DataFrame, as_of: str, days_ago: int = 1) -> DataFrame:
+    """One daily mirror run: new files of the folder for ``as_of - days_ago``."""
+    spark = listing.sparkSession
+    day = spark.createDataFrame([(daily_folder(as_of, days_ago),)], "d string").select(
+        F.col("d").cast("date").alias("folder_date"))
+    return discover_new_files(listing, landed, day)

@@ -45,3 +45,26 @@ def test_split_rejects_lists_bad_columns(spark):
                             + tuple(f"{p}_name" for p in P.FIELDERS)])
     got = {(r.file_key, r.line_no): r.bad_columns for r in P.split_rejects(pitch, pos).collect()}
     assert got == {("f", 1): ["rel_speed", "spin_rate"], ("f", 2): ["pitch_number"], ("g", 1): ["date"]}
+
+
+def test_clean_missing_nested(spark):
+    df = spark.createDataFrame(
+        [(" ", float("nan"), ("", float("nan"), ["x", ""]), "Undefined", "NaN")],
+        "a string, b double, s struct<t:string, d:double, l:array<string>>, u string, v string")
+    row = cells.clean_missing(df, sentinel_cols=("u", "v")).first()
+    assert row.a is None and row.b is None
+    assert row.s.t is None and row.s.d is None and row.s.l == ["x", None]
+    assert row.u is None and row.v is None
+
+
+def test_daily_discovery(spark):
+    import datetime as dt
+
+    from dugout.sources.listing import discover_daily
+    listing = spark.createDataFrame(
+        [("/v3/2024/06/29/CSV/a.csv", 1, dt.datetime(2024, 6, 29)), ("/v3/2024/06/29/CSV/b.csv", 2, dt.datetime(2024, 6, 29)),
+         ("/v3/2024/06/30/CSV/c.csv", 3, dt.datetime(2024, 6, 30)), ("/v3/2024/06/29/CSV/", 4, dt.datetime(2024, 6, 29))],
+        "path string, size bigint, modified_at timestamp_ntz")
+    landed = spark.createDataFrame([("2024/06/29/CSV/a.csv",)], "key string")
+    got = [r.key for r in discover_daily(listing, landed, "2024-06-30 08:00:00").collect()]
+    assert got == ["2024/06/29/CSV/b.csv"]
