@@ -82,11 +82,11 @@ def game_id_col() -> F.Column:
 def seed_tables(seed_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Seeded team and ballpark tables (one row per team or ballpark).
 
-    Both are joined several times by the load; materialising the parsed seed
-    entries keeps the JSON parsing out of every later plan.
+    Both are joined several times by the load; materialising them keeps the
+    seed's JSON parsing and aggregation out of every later plan.
     """
-    entries = read_seed(seed_docs).checkpoint(eager=True)
-    return LG.seed_teams(entries), LG.seed_ballparks(entries)
+    entries = read_seed(seed_docs)
+    return LG.seed_teams(entries).checkpoint(eager=True), LG.seed_ballparks(entries).checkpoint(eager=True)
 
 
 def _scalar(df: DataFrame, expr: F.Column, default):
@@ -110,7 +110,7 @@ def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams:
     # Manifest-level frames hold one row per delivered file; checkpointing them
     # keeps the later plans small instead of re-deriving them in every join.
     deliveries = prior.select(*DELIVERY_COLUMNS).unionByName(fresh)
-    classified = FL.classify_files(deliveries)
+    classified = FL.classify_files(deliveries).checkpoint(eager=True)
 
     empty_summary = spark.createDataFrame([], SUMMARY_SCHEMA)
     known = store.read_run_partitions("file_summaries", empty_summary, before=run).drop("run")
