@@ -63,3 +63,16 @@ def test_export_json_keeps_nulls_and_drops_nan(spark):
                                "position bigint, x double, y string, d date")
     obj = json.loads(LK.export_json(df).first().json)
     assert obj == {"x": None, "y": None, "d": "2024-06-01"}
+
+
+def test_export_writes_json_lines(spark, sf001, tmp_path):
+    import json
+
+    from dugout.plans.lookups import export_pitches_json_job
+    out = str(tmp_path / "pitches")
+    objects = export_pitches_json_job(spark, sf001, out=out, limit=5)
+    returned = [json.loads(r.json) for r in objects.orderBy("position").collect()]
+    written = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert len(returned) == 5
+    assert sorted(map(json.dumps, written)) == sorted(map(json.dumps, returned))
+    assert all(isinstance(o["game_id"], str) and "pitch_number" in o for o in returned)
