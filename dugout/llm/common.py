@@ -47,6 +47,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sealed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is worked out once for each row.
+
+    Spark moves later filters down by writing a column's expression out in
+    full, also inside functions that run for every element of an array. It
+    moves none below a generator, here one of a single row.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
 def words(text: Column) -> Column:
     """Words of a text, split at ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_RUN), "")

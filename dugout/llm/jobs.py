@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, credentials, embeddings, licenses, lines, mixing, pages, quality
+from dugout.llm import bpe, credentials, embeddings, jaccard, licenses, lines, mixing, pages, quality
 from dugout.sources.tables import read_raw
 
 
@@ -93,3 +93,9 @@ def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or granted in every document, with how alike each passage is to its template."""
     return licenses.with_licenses(read_raw(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", F.size("licenses").cast("bigint").alias("n_licenses"), "licenses")
+
+
+def shingle_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of three-word shingles and component of every document, linked at 90 % Jaccard similarity."""
+    found = jaccard.near_copies(read_raw(spark, folder, "documents"), size=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dugout.llm.common import BLANKS, lower_ascii, stored
+from dugout.llm.common import BLANKS, lower_ascii, sealed, stored
 
 MIN_CHARS = 10
 #: A line found in very many documents is spread over this many groups.
@@ -77,9 +77,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     joined = joined.withColumn("_all", _lines(F.col(text)))
     stays = F.filter("_all", lambda line, i: F.coalesce(
         F.getbit(F.get("_words", F.floor(i / BITS).cast("int")), i % BITS), F.lit(1)) == 1)
-    return joined.withColumns({"_lines": F.size("_all").cast("bigint"),
-                               "_kept": F.when(F.col("_keep").isNull(), F.col("_all")).otherwise(stays)}).drop(
-        "_doc", "_version", "_keep", "_words", "_all")
+    done = sealed(joined, "_done", F.struct(F.size("_all").cast("bigint").alias("_lines"),
+                                            F.when(F.col("_keep").isNull(), F.col("_all")).otherwise(stays).alias("_kept")))
+    return done.select(*[done[c] for c in docs.columns], "_done.*")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import BLANK_RUN, window_hashes, words
+from dugout.llm.common import BLANK_RUN, sealed, window_hashes, words
 
 WINDOW = 5
 
@@ -69,8 +69,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
         F.size("_lines").cast("bigint").alias("n_lines")))
-    return df.withColumn("_quality", F.struct("_m.*", fail_bits("_m").alias("fail_bits"))).drop(
-        "_words", "_lines", "_grams", "_sorted", "_places", "_m")
+    df = sealed(df.drop("_grams", "_sorted"), "_sealed", F.col("_m")).drop("_words", "_lines", "_places", "_m")
+    return df.withColumn("_quality", F.struct("_sealed.*", fail_bits("_sealed").alias("fail_bits"))).drop("_sealed")
 
 
 def fail_bits(measures: str) -> Column:
