@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, credentials, embeddings, jaccard, licenses, lines, mixing, pages, quality
+from dugout.llm import bpe, credentials, embeddings, jaccard, licenses, lines, mixing, pages, passages, quality
 from dugout.sources.tables import read_raw
 
 
@@ -99,3 +99,12 @@ def shingle_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Number of three-word shingles and component of every document, linked at 90 % Jaccard similarity."""
     found = jaccard.near_copies(read_raw(spark, folder, "documents"), size=3, percent=90)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def passage_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and spans that every document loses to earlier ones, and a digest of what is left."""
+    done = passages.without_repeats(read_raw(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("_spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return done.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                       F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"),
+                       F.coalesce(F.size("_spans"), F.lit(0)).cast("bigint").alias("n_spans"), F.sha2("_left", 256).alias("kept_sha256"))
