@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from dugout.llm.common import components, lower_ascii, prepare, sealed, stored, window_hashes, words
 
 #: Coordinates of a document's point.
-COORDINATES = 32
+COORDINATES = 256
 FANOUT = 32
 #: Documents compared in one tree; larger meetings are split into pairs of parts.
 MEETING = 4000
