@@ -171,12 +171,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", siz
         members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
     linked = stored(verified(pairs, texts, size, percent), "links-to-heads")
 
-    # Whoever meets someone of another component is looked for in the tree.
+    # Whoever meets someone of another component is looked for in the tree. Where only two meet, they were compared above.
     grouped = components(linked)
     placed = members.join(grouped, F.col("id") == F.col("node"), "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"),
-                                          F.count(F.lit(1)).alias("m")).where("c <> d").select("key", "m")
+                                          F.count(F.lit(1)).alias("m"), F.bit_xor(F.xxhash64("id")).alias("x"),
+                                          F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y")).where("c <> d and m > 2")
+    # The same documents often meet at many keys; one of these is enough.
+    open_keys = open_keys.groupBy("x", "y", "m").agg(F.min("key").alias("key")).select("key", "m")
     still_open = stored(placed.join(open_keys, "key").join(at, "id"), "open-meetings")
     found = stored(_tree_pairs(still_open, percent), "tree-pairs")
     more = verified(found.select("a", "b").distinct().join(linked, ["a", "b"], "left_anti"), texts, size, percent)
