@@ -52,7 +52,8 @@ def train_pitch_type_model(train: DataFrame, num_trees: int = 80, max_depth: int
                                     maxDepth=max_depth, seed=seed)
     label_model = indexer.fit(train)
     back = IndexToString(inputCol="prediction", outputCol="predicted_pitch_type", labels=label_model.labels)
-    return Pipeline(stages=[label_model, assembler, forest, back]).fit(train)
+    # The indexer drops lines whose tag it does not know, so it takes no part in scoring.
+    return Pipeline(stages=[assembler, forest, back]).fit(label_model.transform(train))
 
 
 def learn_pitch_type(train: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -59,13 +59,14 @@ def project_pitch_lines(lines: DataFrame, keep: tuple[str, ...], raw_columns) ->
     ``raw_columns`` are the columns of the raw pitch-line table.
     """
     ids = [f"{player_id_sql(name, team)} AS {q(col)}" for col, name, team in PITCH_PLAYER_ROLES]
-    values = [P.convert_sql(raw, name, kind) for raw, name, kind in P.pitch_column_map(raw_columns)]
+    values = [P.convert_sql(raw, name, kind, P.PITCH_UNDEFINED_AS_NULL)
+              for raw, name, kind in P.pitch_column_map(raw_columns)]
     return lines.selectExpr(*[q(c) for c in (*P.LINE_KEY, *keep)], *values, *ids)
 
 
 def project_positioning_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     ids = [f"{player_id_sql(p + '_name', 'pitcher_team')} AS {q(p + '_player_id')}" for p in P.FIELDERS]
-    values = [P.convert_sql(raw, name, kind) for raw, name, kind in P.positioning_column_map()
+    values = [P.convert_sql(raw, name, kind, P.POSITIONING_UNDEFINED_AS_NULL) for raw, name, kind in P.positioning_column_map()
               if name not in ("fielding_team_code",) and not name.endswith("_name")]
     return lines.selectExpr(*[q(c) for c in (*P.LINE_KEY, *keep)], *values, *ids)
 

@@ -77,26 +77,28 @@ def positioning_column_map() -> list[tuple[str, str, str]]:
     return out
 
 
-def convert_sql(raw: str, name: str, kind: str) -> str:
-    """SQL text of one stored column (``pitcher_set`` and ``play_result`` also drop ``Undefined``)."""
-    return f"{cells.sql_convert(raw, kind, also_undefined=name in UNDEFINED_AS_NULL)} AS {cells.q(name)}"
+def convert_sql(raw: str, name: str, kind: str, undefined_as_null: str) -> str:
+    """SQL text of one stored column; in the named one the exact text ``Undefined`` also means missing."""
+    return f"{cells.sql_convert(raw, kind, also_undefined=name == undefined_as_null)} AS {cells.q(name)}"
 
 
-# Stored text columns where the exact text ``Undefined`` also means missing.
-UNDEFINED_AS_NULL = ("pitcher_set", "play_result")
+# In pitch files a play result of ``Undefined`` is a value: the pitch ended no play.
+PITCH_UNDEFINED_AS_NULL = "pitcher_set"
+POSITIONING_UNDEFINED_AS_NULL = "play_result"
 
 
 def project_pitches(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed pitch columns per line (``pitcher_set`` also drops ``Undefined``)."""
     mapping = pitch_column_map(rows.columns)
     return rows.selectExpr(*[cells.q(c) for c in (*LINE_KEY, *keep)],
-                           *[convert_sql(raw, name, kind) for raw, name, kind in mapping])
+                           *[convert_sql(raw, name, kind, PITCH_UNDEFINED_AS_NULL) for raw, name, kind in mapping])
 
 
 def project_positioning(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed positioning columns per line (``play_result`` also drops ``Undefined``)."""
     return rows.selectExpr(*[cells.q(c) for c in (*LINE_KEY, *keep)],
-                           *[convert_sql(raw, name, kind) for raw, name, kind in positioning_column_map()])
+                           *[convert_sql(raw, name, kind, POSITIONING_UNDEFINED_AS_NULL)
+                             for raw, name, kind in positioning_column_map()])
 
 
 def bad_columns_sql(mapping) -> str:

@@ -16,8 +16,8 @@ run (none for the first). The steps, all Spark jobs:
    partitions only, and rejected deliveries and lines written with reasons.
 
 Every table version is keyed by run number, so a retry rebuilds exactly its
-own versions from the state the run started from, and the pitch table's
-partition rewrite replaces (rather than appends) a created game's rows.
+own versions from the state the run started from. A run writes the game dates
+of the pitch table that it touches, whole, and leaves the others as they are.
 """
 
 from __future__ import annotations
@@ -219,13 +219,11 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     inserted = PT.inserted_rows(ok_p.where(F.col("decision") == "create"), raw_cols)
     created = eff.where(F.col("decision") == "create").select(game_id_col().alias("game_id"))
     dates = eff.select("game_date").distinct()
-    rewrite_in_place = store.has_data("pitch")
-    if rewrite_in_place:
-        existing = (store.read_partitioned("pitch").join(dates, "game_date", "left_semi")
+    base = inserted
+    if store.exists("pitch_columns", before=run):
+        existing = (store.read_dates("pitch", before=run).join(dates, "game_date", "left_semi")
                     .join(created, "game_id", "left_anti"))
         base = existing.select(*inserted.columns).unionByName(inserted)
-    else:
-        base = inserted
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     upd_p = ok_p.where(F.col("decision") != "create")
     pcols = [c for c in PT.pitch_columns(raw_cols) if c != "pitch_number"]
@@ -233,10 +231,7 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     pu = PT.latest_per_pitch(upd_p, pcols, "pu")
     po = PT.latest_per_pitch(ok_o, ocols, "po")
     updated = PT.apply_updates(base, pu, po, raw_cols)
-    if rewrite_in_place:
-        # The affected partitions are read and replaced: materialise first.
-        updated = updated.checkpoint(eager=True)
-    writes.append(lambda: store.overwrite_partitions(updated, "pitch", "game_date"))
+    writes.append(lambda: store.write_dates(updated, "pitch", run, "game_date"))
 
     # Rejected lines of this run (rejected deliveries are read from the log).
     bad_lines = staged_p.where("bad").select("arrival_seq", "file_key", "line_no").unionByName(

@@ -50,7 +50,7 @@ def find_ballparks_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
 
 
 def pitch_table(spark: SparkSession, folder: str) -> DataFrame:
-    return I.run_batch(spark, folder).read_partitioned("pitch")
+    return I.run_batch(spark, folder).read_dates("pitch")
 
 
 def find_pitches_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:

@@ -38,8 +38,8 @@ class TableStore:
       else, and ``read(name, before=run)`` gives the state the run started from.
     * ``write_run_partition`` appends a run's slice of a log-like table
       (rejects, file summaries) as partition ``run=<n>``; a retry replaces it.
-    * ``overwrite_partitions`` rewrites only the given partitions of a large
-      partitioned table (the pitch table), leaving the others untouched.
+    * ``write_dates`` writes only the partitions of a large table (the pitch
+      table) that a run touched; ``read_dates`` takes each from its last run.
 
     The root should be a shared folder (for example below
     ``spark.checkpoint.dir``) that every executor can reach.
@@ -110,13 +110,27 @@ class TableStore:
         return (self.spark.read.option("basePath", self.path(name))
                 .parquet(*[os.path.join(self.path(name), f"run={r}") for r in sorted(runs)]))
 
-    def has_data(self, name: str) -> bool:
-        return self._complete(self.path(name))
-
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(name)))
-
-    def read_partitioned(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def write_dates(self, df: DataFrame, name: str, run: int, partition_col: str) -> None:
+        """Write whole partitions of a large table as ``run`` leaves them.
+
+        Partitions that the run did not touch stay where an earlier run wrote
+        them. Nothing written before is changed, so a run that stops half-way
+        loses nothing and a retry replaces only its own folder.
+        """
+        self.write(df.limit(0), f"{name}_columns", run)
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(os.path.join(self.path(name), f"run={run}"))
+
+    def read_dates(self, name: str, before: int | None = None) -> DataFrame:
+        """A table written by :meth:`write_dates`: each partition from the last completed run that wrote it."""
+        newest: dict[str, int] = {}
+        runs = [int(c.split("=", 1)[1]) for c in self._children(self.path(name)) if c.startswith("run=")]
+        for run in sorted(r for r in runs if before is None or r < before):
+            folder = os.path.join(self.path(name), f"run={run}")
+            if self._complete(folder):
+                newest |= {child: run for child in self._children(folder) if "=" in child}
+        columns = self.read(f"{name}_columns", before)
+        if not newest:
+            return columns
+        found = self.spark.read.option("basePath", self.path(name)).parquet(
+            *[os.path.join(self.path(name), f"run={run}", child) for child, run in sorted(newest.items())])
+        return found.select(*columns.columns)

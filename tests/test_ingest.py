@@ -20,7 +20,7 @@ def test_load_on_odd_rows(spark, odd, tmp_path):
     events = spark.read.parquet(f"{odd}/object_events.parquet").dropDuplicates(["message_id"]).count()
     assert decisions.count() >= events
     assert decisions.select("arrival_seq").distinct().count() == decisions.count()
-    pitch = store.read_partitioned("pitch")
+    pitch = store.read_dates("pitch")
     games = store.read("game")
     assert pitch.join(games, "game_id", "left_anti").count() == 0
     assert set(r.decision for r in decisions.collect()) <= {"create", "promote", "attach", "skip", "reject", "held"}
@@ -31,9 +31,9 @@ def test_rerun_changes_nothing(spark, sf001, tmp_path):
     store = TableStore(spark, str(tmp_path))
     inputs = I.TrackingInputs.from_folder(spark, sf001)
     I.ingest_run(store, inputs, 0)
-    first = sorted(tuple(r) for r in store.read_partitioned("pitch").select("game_id", "pitch_number", "time").collect())
+    first = sorted(tuple(r) for r in store.read_dates("pitch").select("game_id", "pitch_number", "time").collect())
     I.ingest_run(store, inputs, 0)
-    again = sorted(tuple(r) for r in store.read_partitioned("pitch").select("game_id", "pitch_number", "time").collect())
+    again = sorted(tuple(r) for r in store.read_dates("pitch").select("game_id", "pitch_number", "time").collect())
     assert first == again
 
 
@@ -57,14 +57,37 @@ def _split_folder(src, dst, name, parts):
     return [table.slice(i * size, size) for i in range(parts)]
 
 
+def _land(part, folder, name, number):
+    """Write one arriving file, a minute younger than the one before: streams take files by age."""
+    path = os.path.join(folder, f"{name}.parquet", f"part-{number}.parquet")
+    pq.write_table(part, path)
+    os.utime(path, (1_700_000_000 + 60 * number,) * 2)
+
+
+def _tables(store):
+    """The rows that a load leaves in its tables."""
+    def rows(df):
+        return sorted(map(str, df.select(*sorted(df.columns)).collect()))
+    return {"pitch": rows(store.read_dates("pitch")), "rejects": rows(I.rejects_of(store)),
+            **{t: rows(store.read(t)) for t in ("game", "player", "team")}}
+
+
+def test_daily_tables_equal_batch(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    batch = _tables(I.run_batch(spark, folder, TableStore(spark, str(tmp_path / "batch"))))
+    daily = _tables(I.run_daily(spark, folder, TableStore(spark, str(tmp_path / "daily"))))
+    for table, rows in batch.items():
+        assert daily[table] == rows, table
+
+
 def test_stream_with_restart_equals_batch(spark, sf001, tmp_path):
     folder = str(tmp_path / "in")
     parts = _split_folder(sf001, folder, "object_events", 3)
     work = str(tmp_path / "work")
     for i, part in enumerate(parts[:2]):
-        pq.write_table(part, os.path.join(folder, "object_events.parquet", f"part-{i}.parquet"))
+        _land(part, folder, "object_events", i)
     S.ingest_tracking_stream(spark, folder, work, max_files=1)
-    pq.write_table(parts[2], os.path.join(folder, "object_events.parquet", "part-2.parquet"))
+    _land(parts[2], folder, "object_events", 2)
     streamed = _log(S.ingest_tracking_stream(spark, folder, work, max_files=1))
     assert streamed == _log(T.ingest_tracking_files_job(spark, sf001))
 
@@ -147,8 +170,16 @@ def test_retry_after_failure_reuses_recorded_decisions(spark, sf001, tmp_path):
     assert _log(retried.read("decisions")) == recorded == _log(clean.read("decisions"))
 
     def rows(store):
-        return sorted(tuple(r) for r in store.read_partitioned("pitch").select(
+        return sorted(tuple(r) for r in store.read_dates("pitch").select(
             "game_id", "pitch_number", "source_line", "time", "first_b_player_id").collect())
     assert rows(retried) == rows(clean)
     for name in ("game", "player", "team"):
         assert sorted(map(tuple, retried.read(name).collect())) == sorted(map(tuple, clean.read(name).collect()))
+
+
+def test_undefined_play_results(spark, sf001):
+    """``Undefined`` is a play result in pitch files and missing in positioning files."""
+    from dugout.operators import projection as P
+    for table, project, kept in (("pitch_rows", P.project_pitches, "Undefined"), ("positioning_rows", P.project_positioning, None)):
+        lines = spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).where("play_result = 'Undefined'").limit(5)
+        assert {r.play_result for r in project(lines).collect()} <= {kept}
