@@ -55,12 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (to a folder every executor can reach).
-    When it is unset, as in local tests, a fresh local folder is made and
+    When it is unset and the session is local, as in tests, a fresh local folder is made and
     registered as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not root:
         root = tempfile.mkdtemp(prefix="dugout-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
