@@ -28,7 +28,8 @@ def read_scoreboard(feeds: DataFrame) -> DataFrame:
     chosen = F.when(~J.is_object(body), F.lit(None)) \
         .when(~J.is_json_null(games), listed) \
         .otherwise(sched_list)
-    return feeds.select("fetch_id", "fetched_at", F.posexplode(chosen).alias("position", "g")).select(
+    return feeds.select("fetch_id", "fetched_at", F.posexplode(chosen).alias("position", "g")).where(
+        J.is_object(F.col("g"))).select(
         "fetch_id", "fetched_at", F.col("position").cast("int").alias("position"),
         F.to_json("g").alias("game"))
 

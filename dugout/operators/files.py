@@ -85,8 +85,10 @@ def summarize_files(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataF
             F.col("line_count").cast("bigint").alias("line_count"),
         )
 
-    return summarize(pitch_rows, PITCH_DATA, True).unionByName(
-        summarize(positioning_rows, POSITIONING, False))
+    both = summarize(pitch_rows, PITCH_DATA, True).unionByName(summarize(positioning_rows, POSITIONING, False))
+    # A key with lines of both kinds is a pitch file.
+    return both.groupBy("file_key").agg(F.min_by(
+        F.struct(*both.columns[1:]), F.col("file_type") != PITCH_DATA).alias("s")).select("file_key", "s.*")
 
 
 def _folder(date_col) -> F.Column:

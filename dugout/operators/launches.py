@@ -47,18 +47,6 @@ def _cutoff(as_of, days: int) -> Column:
     return ts_literal(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def _period_specs(as_of_values, periods, all_time: bool):
-    """(suffix, timeframe_type, start column, predicate or None) per output period."""
-    specs = []
-    for i, as_of in enumerate(as_of_values):
-        for name, days in periods:
-            cut = _cutoff(as_of, days)
-            specs.append((f"{name}_{i}", name, cut, F.col("timestamp") >= cut))
-    if all_time:
-        specs.append((ALL_TIME, ALL_TIME, ts_literal(ALL_TIME_START), None))
-    return specs
-
-
 def launch_rollup(launches: DataFrame, as_of_values=(DEFAULT_AS_OF,), periods=ROLLING_PERIODS,
                   all_time: bool = True, keep_empty: bool = False) -> DataFrame:
     """Metrics rows of every period for every ``as_of`` in one pass over ``launches``.
@@ -69,43 +57,12 @@ def launch_rollup(launches: DataFrame, as_of_values=(DEFAULT_AS_OF,), periods=RO
     """
     if isinstance(as_of_values, (str, dt.datetime)):
         as_of_values = (as_of_values,)
-    if len(as_of_values) * len(periods) > 8:
-        return _bucketed_rollup(launches, list(as_of_values), periods, all_time, keep_empty)
-    specs = _period_specs(list(as_of_values), periods, all_time)
-    per_user = launches.select("widget_id", "user_id", "timestamp").groupBy("widget_id", "user_id").agg(
-        *[(F.count(F.lit(1)) if pred is None else F.count_if(pred)).alias(f"n_{sfx}")
-          for sfx, _, _, pred in specs])
-    has_user = F.col("user_id").isNotNull()
-    per_widget = per_user.groupBy("widget_id").agg(
-        *[F.sum(f"n_{sfx}").alias(f"t_{sfx}") for sfx, _, _, _ in specs],
-        *[F.count_if(has_user & (F.col(f"n_{sfx}") > 0)).alias(f"u_{sfx}") for sfx, _, _, _ in specs])
-    last_run = len(as_of_values) - 1
-    rows = F.array(*[
-        F.struct(
-            F.lit(ttype).alias("timeframe_type"),
-            start.alias("timeframe_start"),
-            F.col(f"t_{sfx}").cast("bigint").alias("total_launches"),
-            F.col(f"u_{sfx}").cast("bigint").alias("unique_launches"),
-            F.lit(int(sfx.rsplit("_", 1)[1]) if sfx != ALL_TIME else last_run).alias("run"),
-        )
-        for sfx, ttype, start, _ in specs
-    ])
-    out = per_widget.select("widget_id", F.inline(rows))
-    if not keep_empty:
-        out = out.where(F.col("total_launches") > 0)
-    return out.select(*METRIC_COLUMNS, "run")
-
-
-def _bucketed_rollup(launches: DataFrame, as_of_values, periods, all_time: bool, keep_empty: bool) -> DataFrame:
-    """Many periods at once without one wide aggregate.
-
-    With the distinct cutoffs sorted, a launch's *bucket* is the number of
-    cutoffs at or before its time (-1 without a time). A launch counts for
-    the period of the j-th cutoff exactly when its bucket is at least j, and
-    a user counts exactly when their latest bucket is at least j. So launches
-    per (widget, bucket) and users per (widget, latest bucket), summed from
-    the top bucket down, give every period's exact counts.
-    """
+    # With the distinct cutoffs sorted, a launch's *bucket* is the number of
+    # cutoffs at or before its time (-1 without a time). A launch counts for
+    # the period of the j-th cutoff exactly when its bucket is at least j, and
+    # a user counts exactly when their latest bucket is at least j. So launches
+    # per (widget, bucket) and users per (widget, latest bucket), summed from
+    # the top bucket down, give every period's exact counts.
     spark = launches.sparkSession
     periods_rows = []
     for i, as_of in enumerate(as_of_values):
@@ -114,7 +71,7 @@ def _bucketed_rollup(launches: DataFrame, as_of_values, periods, all_time: bool,
     cut_df = spark.createDataFrame(periods_rows, "run int, timeframe_type string, days int, as_of string").select(
         "run", "timeframe_type",
         (F.col("as_of").cast("timestamp_ntz") - F.make_dt_interval(F.col("days"))).alias("timeframe_start"))
-    cutoffs = sorted({(dt.datetime.fromisoformat(str(a)[:19]) - dt.timedelta(days=d)) for a in as_of_values
+    cutoffs = sorted({(dt.datetime.fromisoformat(str(a)) - dt.timedelta(days=d)) for a in as_of_values
                       for _, d in periods})
     cut_array = F.array(*[ts_literal(c) for c in cutoffs])
     ts = F.col("timestamp")
@@ -217,15 +174,15 @@ def monthly_as_of(first: str, last: str) -> list[str]:
 
 
 def approx_unique_launches(launches: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Launches (exact) and an HLL estimate of distinct users per widget.
+    """Launches (exact) and a sketch's estimate of distinct users per widget.
 
-    HLL sketches are built map-side and merged, so a widget with a tenth of
-    all rows never lands whole in one task. ``lg_config_k=14`` gives a
-    relative standard error near 0.8%; below a few thousand users the sketch
-    still holds the hashed users themselves, so small counts are exact.
+    Theta sketches are built map-side and merged, so a widget with a tenth of
+    all rows never lands whole in one task. A sketch holds up to
+    2 ** ``lg_config_k`` users by 64-bit hashes: smaller counts are exact,
+    larger ones have a relative standard error near 0.8%.
     """
     return launches.groupBy("widget_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_launches"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double")
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_config_k)).cast("double")
         .alias("approx_unique_users"),
     )

@@ -29,8 +29,11 @@ def utc_ntz(text_col) -> F.Column:
 def read_object_events(events: DataFrame) -> DataFrame:
     """One row per (message, record) with bucket, decoded key, file name and size."""
     msgs = events.select("message_id", "sent_at", "body").dropDuplicates(["message_id"])
+    # JSON parsers stop at the end of the first value; as a list's only element the body must end there too.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     parsed = msgs.select("message_id", "sent_at",
-                         F.from_json("body", RECORDS_SCHEMA).getField("Records").alias("records"))
+                         F.when(alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull(),
+                                F.from_json("body", RECORDS_SCHEMA).getField("Records")).alias("records"))
     rec = parsed.select("message_id", "sent_at", F.posexplode("records").alias("record_index", "r"))
     key = F.try_url_decode(F.col("r.s3.object.key"))
     return rec.select(
