@@ -1,16 +1,14 @@
 """Near-copies of documents by the Jaccard similarity of their word n-grams.
 
-Shingles are hashed into groups, which serve twice.
-
-*Which documents meet.* Sets that are alike enough differ in at most D
-shingles, so of D + 1 groups at least one is equal in both. Documents meet where
-a whole group is equal; no link is lost and no frequent shingle draws
-unrelated documents together. A few groups more than needed allow nearly empty
-ones to be passed over: if a document has no more of them than were added, one
-of its equal groups is not among them.
-
-*Which of them can be alike.* The numbers of shingles per group are a
-document's point in an R-tree. Two sets share at most the sum of the smaller
+*Which documents meet.* The shingles with the lowest hashes stand for a document.
+Two sets that are alike enough share at least ``needed`` of these, so one of the
+shared ones is left when each document passes over its ``needed - 1`` most
+frequent ones. Documents meet at what is left. No link is lost, and documents
+that have only common passages in common do not meet: most of their low
+shingles are found nowhere else.
+
+*Which of them can be alike.* Shingles are hashed into groups, and the numbers
+of shingles per group are a document's point in an R-tree. Two sets share at most the sum of the smaller
 coordinates, and no more than that with the upper corner of a tree node, which
 rules out most pairs and whole branches. What remains is verified on the texts.
 
@@ -32,13 +30,15 @@ from pyspark.sql import functions as F
 
 from dugout.llm.common import components, lower_ascii, prepare, sealed, stored, window_hashes, words
 
+#: Low shingles of a document beyond those that an alike one may lack, in percent of all its shingles.
+LOW_PERCENT = 30
 #: Coordinates of a document's point.
 COORDINATES = 256
 FANOUT = 32
 #: Documents compared in one tree; larger meetings are split into pairs of parts.
 MEETING = 4000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-POINT = "n int, same binary, counts array<int>, keys array<bigint>"
+POINT = "n int, same binary, counts array<int>, needed int, low array<bigint>"
 
 
 def with_shingles(df: DataFrame, text: str, size: int, out: str) -> DataFrame:
@@ -57,53 +57,58 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def size_classes(n: int, percent: int):
-    """``(class, groups, spare)`` of every class of set sizes in which a set of ``n`` can find a partner.
+def set_of(words: np.ndarray, size: int) -> np.ndarray:
+    """Distinct hashes of the windows of ``size`` words, in order; fewer words are one window. ``words`` are hashes."""
+    words = words.view(np.uint64)
+    size = min(size, len(words))
+    windows = np.full(len(words) - size + 1 if size else 0, size, dtype=np.uint64)
+    for i in range(size):
+        windows = mixed(windows * GOLDEN + words[i:i + len(windows)])
+    return np.unique(windows)
+
+
+def low_shared(n: int, percent: int) -> int:
+    """How many low shingles a set of ``n`` and an alike one share at least, if the other is not smaller."""
+    return min(max(1, n * LOW_PERCENT // 100), -(-percent * n // 100))
 
-    A class reaches half as far again as the one before it. Both partners meet in the class of the larger.
+
+def low_shingles(n: int, percent: int) -> tuple[int, int]:
+    """``(length, needed)``: how many low shingles stand for a set of ``n``, and how many of them an alike set shares.
+
+    Alike sets share all but ``(100 - percent)`` percent of either, wherever
+    the hashes of these lie; the smallest of them has ``percent`` percent of ``n``.
     """
-    top, number = 8, 0
-    while True:
-        below, top, number = top if number else 0, top * 3 // 2 if number else top, number + 1
-        if (below + 1) * percent > 100 * n:
-            return
-        if n <= top:
-            apart = (100 - percent) * 2 * top // (100 + percent)
-            if apart:  # else only equal sets are alike enough
-                spare = (apart + 1) // 6
-                yield number, apart + 1 + spare, spare
-
-
-def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Where a set meets others: one key for each class and group of shingles."""
-    out = []
-    for number, groups, spare in size_classes(len(hashes), percent):
-        group = (hashes % np.uint64(groups)).astype(np.int64)
-        sizes = np.bincount(group, minlength=groups)
-        sums = np.zeros(groups, dtype=np.uint64)
-        np.add.at(sums, group, mixed(hashes))
-        own = np.arange(groups) if np.count_nonzero(sizes < 2) > spare else np.flatnonzero(sizes >= 2)
-        out.append(mixed(sums[own] + mixed(own.astype(np.uint64) + np.uint64(number << 32))))
-    return np.concatenate(out).view(np.int64) if out else np.empty(0, dtype=np.int64)
+    least = -(-percent * n // 100)
+    return n - least + low_shared(n, percent), low_shared(least, percent)
 
 
 def points(docs: DataFrame, id_col: str, text: str, size: int, percent: int) -> DataFrame:
-    """``(id, n, same, counts, keys)``: set size, digest of the set, point and meeting keys of each document."""
+    """``(id, n, same, counts, needed, low)``: set size, digest of the set, point and low shingles of each document."""
     from hashlib import blake2b
 
     @F.pandas_udf(POINT)
-    def point(sets: pd.Series) -> pd.DataFrame:
+    def point(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for s in sets:
-            h = np.sort(np.asarray(s, dtype=np.int64).view(np.uint64))
+        for hashes in texts:
+            h = set_of(np.asarray(hashes, dtype=np.int64), size)
+            length, needed = low_shingles(len(h), percent)
             rows.append((len(h), blake2b(h.tobytes(), digest_size=16).digest(),
                          np.bincount((mixed(h) % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES),
-                         meeting_keys(h, percent)))
-        return pd.DataFrame(rows, columns=["n", "same", "counts", "keys"])
+                         needed, h[:length].view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "same", "counts", "needed", "low"])
 
     prepare(docs.sparkSession)
-    sets = with_shingles(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), "text", size, "set")
-    return sets.select("id", point("set").alias("p")).select("id", "p.*")
+    hashes = F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w))
+    return docs.select(F.col(id_col).alias("id"), point(hashes).alias("p")).select("id", "p.*")
+
+
+def meeting_keys(sets: DataFrame) -> DataFrame:
+    """``(id, key)``: the low shingles at which each document meets others, without its most frequent ones."""
+    low = sets.select("id", "needed", F.explode("low").alias("key"))
+    often = low.groupBy("key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    shared = low.join(often, "key").groupBy("id", "needed").agg(F.array_sort(F.collect_list(F.struct("m", "key"))).alias("shared"))
+    return shared.where("size(shared) >= needed").select(
+        "id", F.explode(F.expr("slice(shared, 1, size(shared) - needed + 1).key")).alias("key"))
 
 
 class CountTree:
@@ -160,7 +165,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", siz
     copies = stored(full.join(first, "same").where("id <> first").select("id", "first").distinct(), "copies")
     single = full.join(copies, "id", "left_anti")
 
-    keys = single.select("id", F.explode("keys").alias("key"))
+    keys = stored(meeting_keys(single), "meeting-keys")
     met = keys.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").select("key", "head")
     members = stored(keys.join(met, "key"), "meetings")
     at = single.select("id", "counts")

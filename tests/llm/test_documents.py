@@ -64,6 +64,24 @@ def test_bpe_equals_library(documents, texts):
 
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_near_copies(documents, texts, size, percent):
+    assert_links(texts, documents, size, percent)
+
+
+@pytest.mark.parametrize("size, percent", [(1, 50), (3, 90), (5, 80)])
+def test_near_copies_around_the_threshold(documents, size, percent):
+    """Made-up texts of 3 to 120 words, each with versions from barely to heavily edited, beside a passage that all share."""
+    r, texts, passage = random.Random(9), [], prose(8, 40).split()
+    for _ in range(40):
+        base = [r.choice(WORDS) for _ in range(r.randint(3, 120))] + passage * r.randint(0, 1)
+        for _ in range(5):
+            at = r.randint(0, len(base))
+            cut = r.randint(0, len(base) // 5)
+            texts.append(" ".join(base[:at] + [r.choice(WORDS) for _ in range(r.randint(0, 2))] + base[at + cut * r.randint(0, 1):]))
+    assert_links(texts, documents, size, percent)
+
+
+def assert_links(texts, documents, size, percent):
+    """Compares components with those of all pairs."""
     sets = {}
     for i, t in enumerate(texts):
         w = "".join(c.lower() if c < "\x80" else c for c in t or "").split()
