@@ -86,12 +86,12 @@ def assert_links(texts, documents, size, percent):
     for i, t in enumerate(texts):
         w = "".join(c.lower() if c < "\x80" else c for c in t or "").split()
         sets[i] = {tuple(w[k:k + size]) for k in range(max(len(w) - size, 0) + 1)} if w else set()
-    component = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    links = [(a, b) for a in sets for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    component, before = {i: i for i in sets}, None
+    while component != before:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
     got = {r.id: (r.n_shingles, r.component) for r in jaccard.near_copies(documents(texts), size=size, percent=percent).collect()}
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
