@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import feeds as FD
@@ -37,25 +35,33 @@ def refresh_scoreboard_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish(documents: DataFrame, root: str) -> None:
-    """Write each body as the text of its object key, replacing earlier versions.
+    """Write each body to its object key below ``root``, replacing the object there.
 
-    Keys become ``object_key=...`` partitions; a dynamic overwrite replaces
-    only the partitions (objects) being published.
+    There is one document a season, so they are fetched one at a time.
     """
-    (documents.select("body", "object_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("object_key").text(root))
-
-
-def _published(spark: SparkSession, folder: str, fn) -> DataFrame:
+    spark = documents.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for row in documents.select("object_key", "body").toLocalIterator():
+        path = hadoop.Path(f"{root.rstrip('/')}/{row.object_key}")
+        out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            out.write(bytearray(row.body.encode()))
+        finally:
+            out.close()
+
+
+def _published(spark: SparkSession, folder: str, fn, target: str | None) -> DataFrame:
     configure(spark)
     docs = fn(read_raw(spark, folder, "season_snapshots")).checkpoint(eager=True)
-    publish(docs, os.path.join(new_work_dir(spark, "published"), "objects"))
+    publish(docs, target or new_work_dir(spark, "published"))
     return docs
 
 
-def publish_standings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, FD.publish_standings)
+def publish_standings_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Season documents, also written to their keys below ``target`` (by default a new work folder)."""
+    return _published(spark, folder, FD.publish_standings, target)
 
 
-def publish_leaders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _published(spark, folder, FD.publish_leaders)
+def publish_leaders_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Season documents, also written to their keys below ``target`` (by default a new work folder)."""
+    return _published(spark, folder, FD.publish_leaders, target)

@@ -28,9 +28,15 @@ def league_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def game_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Games of a one-run load with the seeded teams and ballparks, which are all that a game can name."""
+    _, _, decisions, teams, ballparks = I.decide_batch_with_seed(spark, folder)
+    admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
+    return I.merge_games(spark.createDataFrame([], I.GAME_SCHEMA), admitted), teams, ballparks
+
+
 def find_games_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
-    t = league_tables(spark, folder)
-    return LK.find_games(t["game"], t["team"], t["ballpark"], **kwargs)
+    return LK.find_games(*game_tables(spark, folder), **kwargs)
 
 
 def find_players_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
@@ -39,8 +45,8 @@ def find_players_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
 
 
 def find_teams_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
-    t = league_tables(spark, folder)
-    return LK.find_teams(t["team"], t["ballpark"], **kwargs)
+    configure(spark)
+    return LK.find_teams(*I.seed_tables(I.read_raw(spark, folder, "seed_docs")), **kwargs)
 
 
 def find_ballparks_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:

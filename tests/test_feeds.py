@@ -68,3 +68,10 @@ def test_publish_sets_year_and_time(spark):
     assert json.loads(got[0].body) == {"teams": [3], "year": "2024", "updatedAt": "2024-06-02T12:00:00.000Z"}
     leaders = FD.publish_leaders(snaps).first()
     assert leaders.object_key == "league-leaders/2024-league-leaders.json"
+
+
+def test_published_document_replaces_the_one_at_its_key(spark, tmp_path):
+    from dugout.plans.feeds import publish
+    for body in ('{"year": "2021", "made up": "é"}', "{}"):
+        publish(spark.createDataFrame([("standings/2021-standings.json", body)], "object_key string, body string"), str(tmp_path))
+        assert (tmp_path / "standings" / "2021-standings.json").read_text(encoding="utf-8") == body
