@@ -36,7 +36,7 @@ LOW_PERCENT = 30
 COORDINATES = 256
 FANOUT = 32
 #: Documents compared in one tree; larger meetings are split into pairs of parts.
-MEETING = 4000
+MEETING = 2000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 POINT = "n int, same binary, counts array<int>, needed int, low array<bigint>"
 
@@ -67,6 +67,16 @@ def set_of(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(windows)
 
 
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words of a text, A-Z lower-cased."""
+    return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
+
+
+def point_of(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group."""
+    return np.bincount((mixed(shingles) % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES)
+
+
 def low_shared(n: int, percent: int) -> int:
     """How many low shingles a set of ``n`` and an alike one share at least, if the other is not smaller."""
     return min(max(1, n * LOW_PERCENT // 100), -(-percent * n // 100))
@@ -93,13 +103,11 @@ def points(docs: DataFrame, id_col: str, text: str, size: int, percent: int) ->
             h = set_of(np.asarray(hashes, dtype=np.int64), size)
             length, needed = low_shingles(len(h), percent)
             rows.append((len(h), blake2b(h.tobytes(), digest_size=16).digest(),
-                         np.bincount((mixed(h) % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES),
-                         needed, h[:length].view(np.int64)))
+                         point_of(h), needed, h[:length].view(np.int64)))
         return pd.DataFrame(rows, columns=["n", "same", "counts", "needed", "low"])
 
     prepare(docs.sparkSession)
-    hashes = F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w))
-    return docs.select(F.col(id_col).alias("id"), point(hashes).alias("p")).select("id", "p.*")
+    return docs.select(F.col(id_col).alias("id"), point(word_hashes(F.col(text))).alias("p")).select("id", "p.*")
 
 
 def meeting_keys(sets: DataFrame) -> DataFrame:
@@ -186,38 +194,78 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", siz
     # The same documents often meet at many keys; one of these is enough.
     open_keys = open_keys.groupBy("x", "y", "m").agg(F.min("key").alias("key")).select("key", "m")
     still_open = stored(placed.join(open_keys, "key").join(at, "id"), "open-meetings")
-    found = stored(_tree_pairs(still_open, percent), "tree-pairs")
-    more = verified(found.select("a", "b").distinct().join(linked, ["a", "b"], "left_anti"), texts, size, percent)
+    more = _tree_links(still_open, texts, size, percent)
     groups = components(linked.unionByName(more).unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return all_points.select("id", F.col("n").cast("bigint").alias("n_shingles")).join(
         groups, F.col("id") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
-def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that meet at a key and that the tree cannot rule out."""
+def _tree_links(rows: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join different components meeting at a key.
+
+    The trees first name the documents that have a possible partner. Only for
+    these are texts fetched, and the pairs left by the tree are verified where
+    they meet. A link is returned only if it joins two components there, so a
+    meeting of n documents gives fewer than n links, however alike they are.
+    """
     parts = F.ceil(F.col("m") / MEETING).cast("int")
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("other", F.explode(
         F.sequence(F.lit(0), parts - 1))).withColumns({"lo": F.least("part", "other"), "hi": F.greatest("part", "other")})
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for (_, lo, hi), own in group.groupby(["key", "lo", "hi"], sort=False):
-            if own["component"].nunique() < 2:
+    meeting = ["key", "lo", "hi"]
+
+    def partners(tree, counts, i, own):
+        """Later places of the meeting that the tree leaves for place ``i``, each pair in one of the split meetings."""
+        j = tree.alike(counts[i], percent)
+        part = own["part"].to_numpy()
+        return j[(own["id"].to_numpy()[j] > own["id"].iat[i]) & ((own["lo"].iat[0] == own["hi"].iat[0]) | (part[j] != part[i]))]
+
+    def possible(group: pd.DataFrame) -> pd.DataFrame:
+        out = [group.iloc[:0]]
+        for _, own in group.groupby(meeting, sort=False):
+            component = own["component"].to_numpy()
+            if len(np.unique(component)) < 2:
                 continue
-            ids, component, part = own["id"].to_numpy(), own["component"].to_numpy(), own["part"].to_numpy()
             counts = np.stack(own["counts"].to_numpy()).astype(np.int64)
-            tree = CountTree(counts)
-            for i in range(len(ids)):
-                j = tree.alike(counts[i], percent)
-                j = j[(ids[j] > ids[i]) & (component[j] != component[i]) & ((lo == hi) | (part[j] != part[i]))]
-                if len(j):
-                    out.append(pd.DataFrame({"a": ids[i], "b": ids[j]}))
-        return pd.concat(out).drop_duplicates() if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            tree, some = CountTree(counts), np.zeros(len(own), dtype=bool)
+            for i in range(len(own)):
+                j = partners(tree, counts, i, own)
+                j = j[component[j] != component[i]]
+                some[j] = True
+                some[i] |= len(j) > 0
+            out.append(own[some])
+        return pd.concat(out)[["bucket", *meeting, "part", "id", "component"]]
+
+    def links(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, own in group.groupby(meeting, sort=False):
+            ids, component = own["id"].to_numpy(), own["component"].to_numpy().copy()
+            sets = [set_of(np.asarray(h, dtype=np.int64), size) for h in own["hashes"]]
+            counts = np.stack([point_of(h) for h in sets])
+            n = np.array([len(h) for h in sets])
+            # Shingles by number, so that a set is a row of marks and an overlap a sum of these.
+            numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(n)[:-1])
+            marks, tree = np.zeros(max(x.max() for x in numbers) + 1, dtype=np.int64), CountTree(counts)
+            for i in range(len(own)):
+                j = partners(tree, counts, i, own)
+                j = j[component[j] != component[i]]
+                if not len(j):
+                    continue
+                marks[numbers[i]] = 1
+                shared = np.add.reduceat(marks[np.concatenate([numbers[x] for x in j])], np.r_[0, np.cumsum(n[j])[:-1]])
+                marks[numbers[i]] = 0
+                for x in j[100 * shared >= percent * (n[i] + n[j] - shared)]:
+                    if component[x] != component[i]:
+                        component[component == component[x]] = component[i]
+                        found.append((ids[i], ids[x]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     # Small meetings share a call; a split one has calls of its own.
     calls = rows.count() // MEETING + 1
-    bucket = F.when(F.col("m") <= MEETING, F.pmod("key", F.lit(calls))).otherwise(F.xxhash64("key", "lo", "hi"))
-    return rows.groupBy(bucket.alias("bucket")).applyInPandas(search, "a bigint, b bigint")
+    bucket = F.when(F.col("m") <= MEETING, F.pmod("key", F.lit(calls))).otherwise(F.xxhash64(*meeting))
+    open_rows = stored(rows.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
+        possible, "bucket bigint, key bigint, lo int, hi int, part int, id bigint, component bigint"), "tree-partners")
+    hashes = texts.select("id", word_hashes(F.col("text")).alias("hashes"))
+    return open_rows.join(hashes, "id").groupBy("bucket").applyInPandas(links, "a bigint, b bigint").distinct()
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
