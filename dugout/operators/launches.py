@@ -173,6 +173,25 @@ def monthly_as_of(first: str, last: str) -> list[str]:
     return out
 
 
+def widget_retention(launches: DataFrame) -> DataFrame:
+    """Users of each widget by month of first use, and how many of them came back in each later month.
+
+    A launch at 1970-01-01 00:00 is a reset clock and does not count, nor do
+    anonymous launches and those without a time. A user's months meet in one
+    row per widget, so a popular widget is spread over its users.
+    """
+    counted = launches.where(F.col("user_id").isNotNull() & (F.col("timestamp") != ts_literal(ALL_TIME_START)))
+    month = F.trunc(F.to_date("timestamp"), "month")
+    users = counted.groupBy("widget_id", "user_id").agg(F.collect_set(month).alias("months"))
+    active = users.select("widget_id", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("widget_id", "cohort_month", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("users"))
+    # All users of a cohort are there in its first month, so that is the largest count.
+    size = F.max("users").over(Window.partitionBy("widget_id", "cohort_month"))
+    return counts.withColumn("cohort_users", size).withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
 def approx_unique_launches(launches: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Launches (exact) and a sketch's estimate of distinct users per widget.
 

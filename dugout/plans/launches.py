@@ -30,6 +30,20 @@ FROM widget_launches GROUP BY widget_id
 
 WIDGET_METRICS_ROLLUP_SQL = ROLLING_LAUNCH_METRICS_SQL + " UNION ALL " + ALL_TIME_LAUNCH_METRICS_SQL
 
+WIDGET_RETENTION_SQL = """
+WITH used AS (
+    SELECT DISTINCT widget_id, user_id, CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM widget_launches
+    WHERE user_id IS NOT NULL AND "timestamp" <> TIMESTAMP '1970-01-01 00:00:00'),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY widget_id, user_id) AS cohort_month FROM used),
+counts AS (
+    SELECT widget_id, cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+           count(*) AS users
+    FROM cohorts GROUP BY ALL)
+SELECT *, max(users) OVER (PARTITION BY widget_id, cohort_month) AS cohort_users,
+       users / max(users) OVER (PARTITION BY widget_id, cohort_month) AS share
+FROM counts
+"""
+
 HISTORY_FIRST = "2024-01-01 00:00:00"
 HISTORY_LAST = "2025-10-01 00:00:00"
 
@@ -87,5 +101,9 @@ def widget_metrics_history_job(spark: SparkSession, folder: str, first: str = HI
     return store.write(L.merge_metric_runs(existing, runs), "widget_metrics")
 
 
+def widget_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return L.widget_retention(_launches(spark, folder))
+
+
 def approx_unique_launches_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.approx_unique_launches(_launches(spark, folder))
