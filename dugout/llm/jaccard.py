@@ -14,8 +14,9 @@ rules out most pairs and whole branches. What remains is verified on the texts.
 
 Equal sets count as one from the start. Where many documents meet, each is first
 verified against the smallest id there; only those still in different
-components are searched for in the tree. Work on a group of copies so grows with
-the group, not with its pairs.
+components are searched for in the tree, and only links that join two components
+are returned. What a group of copies passes on so grows with the group, not with
+its pairs.
 
 Null and empty texts have no shingles and link with nothing. Rows with a null id
 link with nothing; rows equal in id are one document.
