@@ -112,10 +112,15 @@ def points(docs: DataFrame, id_col: str, text: str, size: int, percent: int) ->
 
 
 def meeting_keys(sets: DataFrame) -> DataFrame:
-    """``(id, key)``: the low shingles at which each document meets others, without its most frequent ones."""
+    """``(id, key)``: the low shingles at which each document meets others, without its most frequent ones.
+
+    Each is returned once, however many rows an id has. Of an id with several
+    texts, no text loses more keys than it can spare.
+    """
     low = sets.select("id", "needed", F.explode("low").alias("key"))
     often = low.groupBy("key").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
-    shared = low.join(often, "key").groupBy("id", "needed").agg(F.array_sort(F.collect_list(F.struct("m", "key"))).alias("shared"))
+    shared = low.join(often, "key").groupBy("id").agg(
+        F.min("needed").alias("needed"), F.array_sort(F.collect_set(F.struct("m", "key"))).alias("shared"))
     return shared.where("size(shared) >= needed").select(
         "id", F.explode(F.expr("slice(shared, 1, size(shared) - needed + 1).key")).alias("key"))
 

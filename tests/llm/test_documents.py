@@ -80,6 +80,12 @@ def test_near_copies_around_the_threshold(documents, size, percent):
     assert_links(texts, documents, size, percent)
 
 
+def test_documents_stored_twice_meet_once(documents, texts):
+    sets = jaccard.points(documents(texts + [prose(k, 60) + " " + texts[3] for k in range(20, 24)]), "doc_id", "text", 5, 80).where("n > 0")
+    once, twice = ([tuple(r) for r in jaccard.meeting_keys(s).collect()] for s in (sets, sets.unionByName(sets)))
+    assert len(twice) == len(set(twice)) and set(once) <= set(twice)
+
+
 def assert_links(texts, documents, size, percent):
     """Compares components with those of all pairs."""
     sets = {}
