@@ -97,7 +97,7 @@ def front_coded(bucket: int, rows: np.ndarray, suffixes, sizes, before, before_s
 def sorted_runs(buckets: int):
     """Function from documents with their repeated anchors to front-coded runs."""
     def runs(frames):
-        held, n = [], 0
+        held, n, last = [], 0, None
 
         def flush():
             columns = [np.concatenate(c) for c in zip(*held)]
@@ -112,6 +112,10 @@ def sorted_runs(buckets: int):
 
         for frame in frames:
             for doc, version, text, places in frame.itertuples(index=False):
+                # Repeated rows mostly follow each other; those that do not are left out when suffixes have met.
+                if (doc, version) == last:
+                    continue
+                last = doc, version
                 data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
                 places = np.asarray(places, dtype=np.int64)
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
@@ -207,6 +211,8 @@ def marked(group: pd.DataFrame) -> pd.DataFrame:
     rows = rows[np.lexsort((places[rows], versions[rows], docs[rows]))]
     if not len(rows):
         return pd.DataFrame({"doc": [], "version": [], "start": [], "end": []}, dtype="int64")
+    # A repeated row brings its suffixes again. They are the same place of one document, not a repeat of it.
+    rows = rows[np.r_[True, np.any([np.diff(x[rows]) != 0 for x in (docs, versions, places)], axis=0)]]
     suffix = np.array([s for t in texts for s in t[0]], dtype=f"S{LENGTH}")[order[rows]].view(np.uint8).reshape(-1, LENGTH)
     all_before = np.zeros((first[-1], BEFORE), dtype=np.uint8)
     raw_sizes = np.concatenate([np.frombuffer(r.before_sizes, dtype=np.uint8) for r in runs])

@@ -114,6 +114,15 @@ def test_repeated_passages(documents, texts):
     assert {r.doc_id: bytes(r._left) for r in passages.without_repeats(documents(texts)).collect()} == want
 
 
+def test_repeated_row_shares_a_passage(documents):
+    """A made-up document stored twice keeps the passage that a later one loses."""
+    passage = prose(2, 60)
+    docs = documents([prose(1, 50) + passage, passage + prose(3, 50)])
+    got = [(r.doc_id, len(r._left) == len(r.text.encode())) for r in
+           passages.without_repeats(docs.unionByName(docs.where("doc_id = 0"))).orderBy("doc_id").collect()]
+    assert got == [(0, True), (0, True), (1, False)]
+
+
 def test_mix_meets_budget(documents):
     docs = documents([prose(i, 20 + i % 9) for i in range(600)])
     total = docs.agg(F.sum(mixing.estimated_tokens())).first()[0]
