@@ -3,12 +3,12 @@
 The pages of a host are merged into one style tree: a node for every path of
 elements with their classes, holding the different contents seen there. A
 node's importance is the entropy of its contents over the host's pages, from 0
-(the same on every page: menus, notices) to 1 (always different). Branches that
-say what they are (navigation, footers, adverts, reader comments and so on)
-have no presentation importance whatever they hold. Text in branches of low
-importance is removed from each page; what lies in an article element is
-removed only by what its branches say they are, so that an article copied to
-many pages stays whole.
+(the same on every page: menus, notices) to 1 (always different). Text in
+branches of low importance is removed from each page. How much importance a
+branch needs depends on where it is: less in an article, and there more if its
+names speak of something else (comments, adverts and so on). Outside articles,
+branches that say so are removed whatever they hold. Pages of a host with the
+same text count once, so that an article copied to many pages stays whole.
 
 Null and empty pages, and pages without text, give an empty text. Pages
 without a readable host form one site. Broken markup is read as browsers do:
@@ -21,6 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -57,8 +58,11 @@ BESIDE = frozenset("has with no without not".split())
 WHOLE = frozenset("html body main".split())
 NAME_PART = re.compile(r"[a-z]+|[0-9]+")
 
-#: Branches less important than this are removed.
-LEAST = 0.3
+#: Branches less important than this are removed: outside articles, in articles,
+#: and in articles by how surely a name speaks of something else.
+LEAST, LEAST_IN_ARTICLE, LEAST_IF_DOUBTED, LEAST_IF_NAMED = 0.3, 0.1, 0.3, 0.9
+#: Importance of branches that too few pages show.
+UNKNOWN = 0.5
 #: Pages of a host that must show a branch before its contents say anything.
 ENOUGH_PAGES = 5
 
@@ -68,27 +72,38 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def says_apart(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says that it is no main text. An article's own header belongs to it."""
-    if tag in APART or tag == "header" and not in_article:
-        return True
+@lru_cache(maxsize=50_000)
+def style(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, float]:
+    """``(name, apart, least)`` of an element: its name in a path, whether it is no main text, and the importance it needs.
+
+    An article's own header belongs to it, and no name speaks against an article
+    element. Inside an article names only raise the importance needed: an id or
+    the later part of a name can as well be a heading or a topic.
+    """
+    apart = tag in APART or tag == "header" and not in_article
+    classes, least = [], LEAST_IN_ARTICLE if in_article or tag in ("article", "main") else LEAST
     for m in ATTRIBUTE.finditer(attributes):
-        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+        name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+        if name == "class":
+            classes += value.split()
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
+            apart = True
         if name in ("class", "id", "role") and tag not in WHOLE:
-            for parts in map(NAME_PART.findall, value.split()):
+            for parts in map(NAME_PART.findall, value.lower().split()):
                 # "has-sidebar" and the like speak of what is beside the element.
-                if parts and parts[0] not in BESIDE and not APART_NAMES.isdisjoint(
-                        p for p in parts if not (in_article and p in OWN_NAMES)):
-                    return True
-    return False
-
-
-def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
-    """``(path, apart, in article, text)`` of every block of text, in page order."""
-    # Open elements: tag, path, apart, in article.
-    stack = [("", "", False, False)]
+                said = [p in APART_NAMES and not (in_article and p in OWN_NAMES) for p in parts]
+                if any(said) and parts[0] not in BESIDE:
+                    if in_article:
+                        least = max(least, LEAST_IF_NAMED if said[0] and name != "id" else LEAST_IF_DOUBTED)
+                    elif tag != "article":
+                        apart = True
+    return tag + ("." + " ".join(sorted(classes)) if classes else ""), apart, least
+
+
+def blocks(page: str | None) -> Iterator[tuple[str, float, str]]:
+    """``(path, least, text)`` of every block of text that is not apart, in page order; it needs an importance of ``least``."""
+    # Open elements: tag, path, apart, in article, least.
+    stack = [("", "", False, False, LEAST)]
     text, at = [], 0
     muted = None  # an inline element that is apart: its text is left out without ending the block
     page = page or ""
@@ -112,15 +127,17 @@ def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
         if not tag:
             continue
         if tag in INLINE:
-            if muted is None and not m[2] and says_apart(tag, m[4], stack[-1][3]):
-                muted = tag
+            if muted is None and not m[2]:
+                # Elements within a line are no nodes, so nothing more is known of them.
+                _, away, need = style(tag, m[4], stack[-1][3])
+                muted = tag if away or need > UNKNOWN else None
             elif m[2] and tag == muted:
                 muted = None
             continue
         muted = None
-        _, path, apart, article = stack[-1]
-        if done := block():
-            yield path, apart, article, done
+        _, path, apart, _, least = stack[-1]
+        if (done := block()) and not apart:
+            yield path, least, done
         if m[2]:
             close(tag)
             continue
@@ -130,61 +147,60 @@ def blocks(page: str | None) -> Iterator[tuple[str, bool, bool, str]]:
             close("p")
         elif tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
             close(tag)
-        _, path, apart, article = stack[-1]
-        within = article or tag in ("article", "main")
-        names = " ".join(sorted(v for a in ATTRIBUTE.finditer(m[4]) if a[1].lower() == "class" for v in (a[2] or a[3] or a[4] or "").split()))
-        stack.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), apart or says_apart(tag, m[4], article), within))
+        _, path, apart, article, least = stack[-1]
+        name, away, need = style(tag, m[4], article)
+        if article:
+            need = max(need, least)
+        stack.append((tag, f"{path}/{name}", apart or away, article or tag in ("article", "main"), need))
     if muted is None:
         text.append(page[at:])
-    if done := block():
-        yield *stack[-1][1:], done
+    if (done := block()) and not stack[-1][2]:
+        yield stack[-1][1], stack[-1][4], done
 
 
 def style_nodes(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """``(host, path, importance, pages)`` of the nodes outside articles.
+    """``(host, path, least, importance, pages)`` of the nodes, by the importance that they need.
 
     Contents shrink to one row per host, path and content before a site's nodes
     are looked at. Importance is the entropy of the contents, over its largest
-    possible value for so many of them.
+    possible value for so many of them. Pages with the same text count once.
     """
-    @F.pandas_udf("array<struct<path:string,content:bigint>>")
+    @F.pandas_udf("array<struct<path:string,least:double,content:bigint,whole:bigint>>")
     def seen(texts: pd.Series) -> pd.Series:
+        def digest(text):
+            return int.from_bytes(blake2b("\n".join(text).encode("utf-8", "replace"), digest_size=7).digest())
+
         def nodes(page):
-            by_path: dict[str, list[str]] = {}
-            for path, apart, article, text in blocks(page):
-                if not apart and not article:
-                    by_path.setdefault(path, []).append(text)
-            return [{"path": p, "content": int.from_bytes(blake2b("\n".join(t).encode("utf-8", "replace"), digest_size=7).digest())}
-                    for p, t in by_path.items()]
+            by_path: dict[tuple[str, float], list[str]] = {}
+            for path, least, text in blocks(page):
+                by_path.setdefault((path, least), []).append(text)
+            contents = [(*node, digest(t)) for node, t in by_path.items()]
+            whole = digest(map(str, contents))
+            return [{"path": p, "least": n, "content": c, "whole": whole} for p, n, c in contents]
         return texts.map(nodes)
 
     prepare(pages.sparkSession)
-    contents = pages.select(host(F.col(url)).alias("host"), F.inline(seen(F.coalesce(F.col(page), F.lit(""))))).groupBy(
-        "host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
-    nodes = contents.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("s"))
+    contents = pages.select(host(F.col(url)).alias("host"), F.inline(seen(F.coalesce(F.col(page), F.lit(""))))).distinct().groupBy(
+        "host", "path", "least", "content").agg(F.count(F.lit(1)).alias("n"))
+    nodes = contents.groupBy("host", "path", "least").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("s"))
     entropy = F.log2("pages") - F.col("s") / F.col("pages")
-    return nodes.select("host", "path", "pages", F.when(F.col("pages") > 1, entropy / F.log2("pages")).otherwise(1.0).alias("importance"))
+    return nodes.select("host", "path", "least", "pages",
+                        F.when(F.col("pages") > 1, entropy / F.log2("pages")).otherwise(1.0).alias("importance"))
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html", out: str = "text") -> DataFrame:
-    """``pages`` with the main text of each page, its blocks joined by a space.
-
-    Where a page has an article with text, that is its main text; otherwise it
-    is every block outside the branches of low importance.
-    """
-    # One row per site, holding only the paths to remove: a small part of what a site's template has.
-    low = style_nodes(pages, url, page).where((F.col("pages") >= ENOUGH_PAGES) & (F.col("importance") < LEAST)).groupBy(
-        "host").agg(F.collect_list("path").alias("_low")).withColumnRenamed("host", "_host")
+    """``pages`` with the main text of each page: the blocks of sufficient importance, joined by a space."""
+    # One row per site, holding only the nodes whose importance speaks against what is taken of unknown ones.
+    turned = style_nodes(pages, url, page).where((F.col("pages") >= ENOUGH_PAGES) & (
+        (F.col("importance") < F.col("least")) == (F.lit(UNKNOWN) >= F.col("least")))).groupBy(
+        "host").agg(F.collect_list(F.struct("path", "least")).alias("_turned")).withColumnRenamed("host", "_host")
 
     @F.pandas_udf("string")
-    def extract(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        def one(page, low):
-            low = frozenset(low if low is not None else ())
-            found = [(article, path, text) for path, apart, article, text in blocks(page) if not apart]
-            if any(article for article, _, _ in found):
-                return " ".join(text for article, _, text in found if article)
-            return " ".join(text for _, path, text in found if path not in low)
-        return pd.Series([one(p, r) for p, r in zip(texts, removed)], dtype=object)
-
-    return pages.join(low, host(pages[url]) == F.col("_host"), "left").withColumn(
-        out, extract(F.coalesce(F.col(page), F.lit("")), F.col("_low"))).drop("_host", "_low")
+    def extract(texts: pd.Series, known: pd.Series) -> pd.Series:
+        def one(page, known):
+            known = frozenset((k["path"], k["least"]) for k in (known if known is not None else ()))
+            return " ".join(text for path, least, text in blocks(page) if (UNKNOWN >= least) != ((path, least) in known))
+        return pd.Series([one(p, k) for p, k in zip(texts, known)], dtype=object)
+
+    return pages.join(turned, host(pages[url]) == F.col("_host"), "left").withColumn(
+        out, extract(F.coalesce(F.col(page), F.lit("")), F.col("_turned"))).drop("_host", "_turned")

@@ -16,6 +16,17 @@ def test_main_text(spark):
     assert got == {**{i: f"Story {i} & more here" for i in range(6)}, 6: "T a bc d", 7: "", 8: "", 9: "plain < text"}
 
 
+def test_articles_are_judged_by_their_contents(spark):
+    """Made-up pages: names that speak of topics, a notice within articles, a story beside a teaser, and a copied article."""
+    notice = "<div class='x1'>We changed our terms</div>"
+    rows = [(i, "https://a.example/", f"<article class='post category-social'>{notice}<p>Story {i}</p></article>") for i in range(6)]
+    rows += [(10 + i, "https://b.example/", f"<article><p>Read this too</p></article><div class='story'>Story {i}</div>") for i in range(6)]
+    rows += [(20 + i, "https://c.example/", "<article><h1>Copied</h1><p>to many pages</p></article>") for i in range(6)]
+    rows += [(30, "https://d.example/", "<article><section id='discussion'>We found</section><section id='search-algorithms'>that</section></article>")]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{k + i: f"Story {i}" for k in (0, 10) for i in range(6)}, **{20 + i: "Copied to many pages" for i in range(6)}, 30: "We found that"}
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(3)
     base = r.standard_normal((300, 16))
