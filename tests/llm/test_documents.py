@@ -137,3 +137,16 @@ def test_licenses(documents):
     texts = ["Some words.\nReleased under the MIT License.\nMore.", None, "", "released under no licence at all"]
     got = [[m.license for m in r.licenses] for r in licenses.with_licenses(documents(texts)).orderBy("doc_id").collect()]
     assert got == [["MIT"], [], [], []]
+
+
+@pytest.mark.parametrize("name, kind, version", [
+    ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")])
+def test_license_headers_in_comments(name, kind, version):
+    notice = (f"Copyright (C) the authors\n\nThis program is free software; you can redistribute it and/or modify\nit under the terms of the "
+              f"GNU {kind}General Public License as published by\nthe Free Software Foundation; either version {version} of the License, or\n"
+              "(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY.")
+    for mark in (" * ", "# "):
+        text = "\n".join(mark + line for line in notice.split("\n")) + "\nint main() { return 0; }"
+        found = licenses.scan(text, licenses.Templates(licenses.TEMPLATES, licenses.LIKENESS))
+        assert [m["license"] for m in found] == [name]
+        assert text[found[0]["start"]:found[0]["end"]].startswith("This program") and found[0]["dice"] == 1
