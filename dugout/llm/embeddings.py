@@ -7,7 +7,9 @@ united. Equal vectors are one from the start.
 
 A pair that shares several leaves is counted in the first of them only, which
 both vectors know from the leaves they carry. So pairs are never written out:
-leaves return link counts and, for the components, a spanning forest.
+leaves return link counts and, for the components, a spanning forest. Large
+groups of nearly equal vectors share leaves in every tree; such leaves are split
+into parts, and each pair of parts is compared on its own.
 
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing, as do those without a label. Vectors are compared only with equal
@@ -30,6 +32,8 @@ SAMPLE = 20_000
 SAMPLE_LEAF = 20
 #: Vectors of a label that a leaf holds, about, while the sample can tell so many leaves apart.
 LEAF = 500
+#: Vectors of a leaf compared in one call; larger leaves are split into pairs of parts of about this size.
+PART = 4000
 #: Half the width of the strip around a cut that goes to both sides, in standard deviations.
 SPILL = 0.12
 
@@ -81,9 +85,10 @@ def unit(vectors, length: int | None = None) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def linked_in_leaf(leaf: int, ids, copies, vectors, leaves, cosine: float, block: int = 1024):
+def linked_in_leaf(leaf: int, ids, copies, vectors, leaves, cosine: float, first: int | None = None, block: int = 1024):
     """Links first met in this leaf: copies linked to each vector, and links that span their components.
 
+    With ``first``, only the first so many vectors are compared with the others, and not among themselves.
     Vectors are compared in square blocks, so memory stays bounded however many share a leaf.
     """
     n, v = len(ids), unit(vectors)
@@ -101,9 +106,10 @@ def linked_in_leaf(leaf: int, ids, copies, vectors, leaves, cosine: float, block
         return i
 
     spanning = []
-    for x in range(0, n, block):
-        for y in range(x, n, block):
-            a, b = np.nonzero(v[x:x + block] @ v[y:y + block].T >= cosine)
+    end = n if first is None else first
+    for x in range(0, end, block):
+        for y in range(x if first is None else first, n, block):
+            a, b = np.nonzero(v[x:min(x + block, end)] @ v[y:y + block].T >= cosine)
             a, b = a + x, b + y
             a, b = a[a < b], b[a < b]
             new = np.ones(len(a), dtype=bool)
@@ -155,6 +161,23 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
         "id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
+def dealt(placed: DataFrame, most: int) -> DataFrame:
+    """A row of ``placed`` for each comparison ``(label, length, leaf, low, high)`` that it takes part in, with its ``part``.
+
+    Leaves of more than ``most`` vectors are split by a hash of the id. Each two
+    vectors of a leaf meet in one comparison between parts, or within their own.
+    """
+    rows = placed.withColumns({"length": F.size("v"), "leaf": F.explode("leaves")})
+    leaf = ["label", "length", "leaf"]
+    # Few rows: one for each leaf that is too large.
+    large = placed.select("label", F.size("v").alias("length"), F.explode("leaves").alias("leaf")).groupBy(*leaf).agg(
+        F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts")).where("parts > 1")
+    rows = rows.join(F.broadcast(large), leaf, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+
+
 def _links(classes: DataFrame, forest, length: int, cosine: float) -> DataFrame:
     """``(a, b, n)``: link counts of vectors (``b`` null) and spanning links (``n`` zero)."""
     @F.pandas_udf("array<bigint>")
@@ -162,12 +185,14 @@ def _links(classes: DataFrame, forest, length: int, cosine: float) -> DataFrame:
         return pd.Series(forest.value.leaves(unit(v, length)), dtype=object)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        counts, spanning = linked_in_leaf(rows["leaf"].iloc[0], ids, rows["copies"].to_numpy(), rows["v"], rows["leaves"], cosine)
+        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+        rows = rows.sort_values("part", kind="stable")
+        ids, first = rows["id"].to_numpy(), None if low == high else int((rows["part"] == low).sum())
+        counts, spanning = linked_in_leaf(rows["leaf"].iloc[0], ids, rows["copies"].to_numpy(), rows["v"], rows["leaves"], cosine, first)
         hit = counts > 0
         out = pd.DataFrame({"a": ids[hit], "b": None, "n": counts[hit]})
         return pd.concat([out, pd.DataFrame({"a": [a for a, _ in spanning], "b": [b for _, b in spanning], "n": 0})]).astype(
             {"a": "int64", "b": "Int64", "n": "int64"})
 
-    placed = classes.withColumn("leaves", leaves("v"))
-    return placed.withColumn("leaf", F.explode("leaves")).groupBy("label", F.size("v"), "leaf").applyInPandas(compare, "a bigint, b bigint, n bigint")
+    placed = stored(classes.withColumn("leaves", leaves("v")), "vector-leaves")
+    return dealt(placed, PART).groupBy("label", "length", "leaf", "low", "high").applyInPandas(compare, "a bigint, b bigint, n bigint")

@@ -43,3 +43,14 @@ def test_near_vectors(spark):
     assert {i: got[i][0] for i in range(n)} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
     assert all(got[i] == (0, i) for i in range(n, n + 5))
     assert all(got[300 + i][1] == i for i in range(60) if linked[i, 300 + i])
+
+
+def test_large_groups_of_near_vectors_are_split(spark, monkeypatch):
+    """Made-up vectors, nearly equal, that share their leaves."""
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.ones(8) + 0.001 * np.random.default_rng(4).standard_normal((300, 8)))]
+    placed = spark.createDataFrame([(i, v, label, [7]) for i, v, label in rows], "id bigint, v array<double>, label int, leaves array<bigint>")
+    met = embeddings.dealt(placed, 50).groupBy("low", "high").count().collect()
+    assert len(met) == 21 and max(r["count"] for r in met) < 150
+    monkeypatch.setattr(embeddings, "PART", 50)
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component) for r in got} == {(299, 0)} and len(got) == 300
