@@ -6,10 +6,12 @@ holds ``vec_id, embedding, label``; ``pages`` holds ``page_id, url, html``.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, credentials, embeddings, jaccard, licenses, lines, mixing, pages, passages, quality
+from dugout.llm import bpe, clustering, credentials, embeddings, jaccard, licenses, lines, mixing, pages, passages, quality, urls, vector_codes
 from dugout.sources.tables import read_raw
 
 
@@ -108,3 +110,34 @@ def passage_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     return done.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                        F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"),
                        F.coalesce(F.size("_spans"), F.lit(0)).cast("bigint").alias("n_spans"), F.sha2("_left", 256).alias("kept_sha256"))
+
+
+def centroid_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components, with squared distances summed over its cluster and over all."""
+    found = clustering.clusters(read_raw(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row for each centroid.
+    about = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    total = found.centroids.agg(F.sum("inertia").alias("inertia"))
+    return found.vectors.join(F.broadcast(about.crossJoin(total)), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    found = vector_codes.vector_codes(read_raw(spark, folder, "embeddings"))
+    errors = found.vectors.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return found.vectors.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+#: Hosts and paths whose pages are known to be wanted or not.
+URL_RULES = (urls.Rule("com", "/", urls.ALLOW), urls.Rule("example.com", "/en/", urls.BLOCK), urls.Rule("www.example.com", "/en/", urls.ALLOW),
+             urls.Rule("net", "/es/", urls.BLOCK), urls.Rule("net", "/fr/", urls.BLOCK))
+
+
+def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's address, with the rule that decided it."""
+    return urls.filtered(read_raw(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
