@@ -37,9 +37,13 @@ SLACK = 1 + 1e-9
 
 @dataclass
 class Clusters:
-    """``vectors`` holds ``id, cluster, distance`` (squared); ``centroids`` holds ``cluster, centroid, inertia``."""
+    """``vectors`` holds ``id, cluster, distance`` (squared); ``centroids`` holds ``cluster, centroid, inertia``.
+
+    ``inertia`` is the sum of all distances.
+    """
     vectors: DataFrame
     centroids: DataFrame
+    inertia: int
 
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -133,7 +137,7 @@ def clusters(vectors: DataFrame, k: int = 40, rounds: int = 5, length: int = 64,
     numbered = StructType([StructField("cluster", IntegerType()), StructField("distance", LongType())])
     if not len(centroids):
         none = kept.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("bigint").alias("distance"))
-        return Clusters(none, spark.createDataFrame([], "cluster int, centroid array<bigint>, inertia bigint"))
+        return Clusters(none, spark.createDataFrame([], "cluster int, centroid array<bigint>, inertia bigint"), 0)
     bounds = [StructField("first", IntegerType()), StructField("second", IntegerType()),
               StructField("upper", DoubleType()), StructField("lower", DoubleType())]
     state = kept.select("*", F.lit(0).alias("first"), F.lit(min(1, len(centroids) - 1)).alias("second"),
@@ -160,4 +164,4 @@ def clusters(vectors: DataFrame, k: int = 40, rounds: int = 5, length: int = 64,
     inertia = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     return Clusters(found, spark.createDataFrame(
         [(c, centroid.tolist(), inertia.get(c, 0)) for c, centroid in enumerate(search.centroids)],
-        "cluster int, centroid array<bigint>, inertia bigint"))
+        "cluster int, centroid array<bigint>, inertia bigint"), sum(inertia.values()))

@@ -118,9 +118,9 @@ def centroid_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     # One row for each centroid.
     about = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
-    total = found.centroids.agg(F.sum("inertia").alias("inertia"))
-    return found.vectors.join(F.broadcast(about.crossJoin(total)), "cluster").select(
-        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    return found.vectors.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(found.inertia).cast("bigint").alias("inertia"),
+        "centroid_sha256")
 
 
 def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from dugout.llm import embeddings, pages
 
@@ -27,6 +28,36 @@ def test_articles_are_judged_by_their_contents(spark):
     assert got == {**{k + i: f"Story {i}" for k in (0, 10) for i in range(6)}, **{20 + i: "Copied to many pages" for i in range(6)}, 30: "We found that"}
 
 
+@pytest.mark.parametrize("n", [1, 6])
+@pytest.mark.parametrize("inside,want", [
+    ("<p>Story {i}</p><div class='comments'>Reader {i} says no</div>", "Story {i}"),
+    ("<p>Story {i}</p><article class='comment'><p>Reader {i} says no</p></article>", "Story {i}"),
+    ("<div class='advert'>Buy {i} now</div><p>Story {i}</p>", "Story {i}"),
+    ("<p>Sign up for our letter</p><p>Story {i}</p>", "Story {i}"),
+    ("<p>Story {i}<span class='advert'><span>Buy</span> now</span> goes on</p>", "Story {i} goes on"),
+    ("<p>Story {i}</p><a class='advert'><div>Buy now</div></a>", "Story {i}"),
+    ("<p>Story {i}<span class='ad'>Buy {i}<p>and {i} more</p>", "Story {i} and {i} more"),
+    ("<p>Story {i}</p><ol class='comment-list'><li>Reader {i}</li></ol><div id='comments'>Reader</div>", "Story {i}"),
+    ("<div class='category-social'>Story {i}</div><section id='search'>about <i>search</i></section>", "Story {i} about search"),
+])
+def test_what_is_no_article_goes_from_sites_of_any_size(spark, n, inside, want):
+    """Made-up pages with comments, adverts and notices inside their articles."""
+    if "search" in inside and n > 1:
+        inside = inside.replace("about", "about {i}")
+        want = want.replace("about", "about {i}")
+    rows = [(i, "https://a.example/", f"<body><article class='post category-social'>{inside.format(i=i)}</article></body>") for i in range(n)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: want.format(i=i) for i in range(n)}
+
+
+def test_repeated_lines_are_notices_unless_the_page_is_a_copy(spark):
+    """Made-up pages: a notice in plain paragraphs, and six versions of one article."""
+    rows = [(i, "https://a.example/", f"<article><p>Our shop moves in May</p><p>Story {i}</p></article>") for i in range(6)]
+    rows += [(10 + i, "https://b.example/", f"<article><p>First</p><p>Second</p><p>Version {i}</p></article>") for i in range(6)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i}" for i in range(6)}, **{10 + i: f"First Second Version {i}" for i in range(6)}}
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(3)
     base = r.standard_normal((300, 16))
