@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.sequence import dense_sequence
+from dugout.operators import projection as P
 
 PITCH_DATA = "pitch data"
 POSITIONING = "player positioning"
 
+SUMMARY_COLUMNS = ["file_key", "file_type", "home_team_code", "away_team_code", "game_date", "date_ok", "line_count"]
+RESOLVED_COLUMNS = ["arrival_seq", "key", "file_type", "verified", "ballpark_name", "home_team_code", "visiting_team_code",
+                    "game_date", "daily_game_number", "reason"]
 CLASSIFIED_COLUMNS = ["arrival_seq", "key", "file_name", "parsed", "ballpark", "daily_game_number",
                       "verified", "file_type", "name_date"]
 
@@ -57,7 +61,7 @@ def classify_files(deliveries: DataFrame) -> DataFrame:
 
 
 def summarize_files(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataFrame:
-    """Per file: first-line team codes, first usable date and line count.
+    """Per file: first-line team codes, first usable date, line count and whether a pitch line can be stored.
 
     One aggregation per table, partial on the map side; a file's lines never
     need to meet in one task.
@@ -65,6 +69,8 @@ def summarize_files(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataF
     d = F.col("date")
     usable = d.isNotNull() & (d != F.lit("")) & (F.lower(d) != F.lit("nan"))
 
+    pitch_rows = pitch_rows.withColumn("_bad", P.has_bad_cell(P.pitch_column_map(pitch_rows.columns)))
+
     def summarize(rows: DataFrame, file_type: str, with_teams: bool) -> DataFrame:
         first_teams = F.min(F.struct(
             F.col("line_no"),
@@ -72,9 +78,10 @@ def summarize_files(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataF
             F.substring("away_team", 1, 3).alias("a") if with_teams else F.lit(None).cast("string").alias("a"),
         ))
         first_date = F.min(F.when(usable, F.struct(F.col("line_no"), F.col("date").alias("d"))))
-        cols = ["file_key", "line_no", "date"] + (["home_team", "away_team"] if with_teams else [])
+        cols = ["file_key", "line_no", "date"] + (["home_team", "away_team", "_bad"] if with_teams else [])
         agg = rows.select(*cols).groupBy("file_key").agg(
-            first_teams.alias("ft"), first_date.alias("fd"), F.count(F.lit(1)).alias("line_count"))
+            first_teams.alias("ft"), first_date.alias("fd"), F.count(F.lit(1)).alias("line_count"),
+            (F.bool_or(~F.col("_bad")) if with_teams else F.lit(None).cast("boolean")).alias("storable"))
         return agg.select(
             "file_key",
             F.lit(file_type).alias("file_type"),
@@ -83,6 +90,7 @@ def summarize_files(pitch_rows: DataFrame, positioning_rows: DataFrame) -> DataF
             F.try_to_date(F.trim(F.col("fd.d")), "yyyy-MM-dd").alias("game_date"),
             F.col("fd").isNotNull().alias("date_ok"),
             F.col("line_count").cast("bigint").alias("line_count"),
+            "storable",
         )
 
     both = summarize(pitch_rows, PITCH_DATA, True).unionByName(summarize(positioning_rows, POSITIONING, False))
@@ -95,9 +103,11 @@ def _folder(date_col) -> F.Column:
     return F.date_format(date_col, "yyyy/MM/dd/'CSV'/")
 
 
-def match_pitch_file(classified: DataFrame) -> DataFrame:
+def match_pitch_file(classified: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """For each positioning delivery, the highest-priority sibling key delivered at all.
 
+    ``landed`` holds the keys (``key``) of the landing area, by default those of ``classified``.
+
     Candidates in order: same-day folder verified name, same-day unverified,
     next-day verified, next-day unverified. The day is the name's first eight
     characters.
@@ -111,7 +121,7 @@ def match_pitch_file(classified: DataFrame) -> DataFrame:
         F.concat(_folder(d), v_name), F.concat(_folder(d), u_name),
         F.concat(_folder(F.date_add(d, 1)), v_name), F.concat(_folder(F.date_add(d, 1)), u_name))
     exploded = pos.select("arrival_seq", "key", F.posexplode(cands).alias("p", "candidate"))
-    known = classified.select(F.col("key").alias("candidate")).distinct()
+    known = (classified if landed is None else landed).select(F.col("key").alias("candidate")).distinct()
     hits = exploded.join(known, "candidate", "left_semi").groupBy("arrival_seq").agg(
         F.min(F.struct((F.col("p") + 1).alias("priority"), "candidate")).alias("m"))
     return pos.select("arrival_seq", "key").join(hits, "arrival_seq", "left").select(
@@ -126,12 +136,13 @@ def resolve_games(classified: DataFrame, summaries: DataFrame, matches: DataFram
 
     Checks in order: ``no_rows``, ``no_sibling``, ``no_date``,
     ``unknown_ballpark``, ``unknown_team``. ``teams`` needs ``team_code`` and
-    ``ballparks`` needs ``ballpark_name`` (the seeded league).
+    ``ballparks`` needs ``ballpark_name`` (the seeded league). ``storable`` tells
+    whether a pitch file has a line that can be stored.
     """
     parsed = classified.where(F.col("parsed"))
     own = summaries.select(F.col("file_key").alias("key"), F.col("home_team_code").alias("own_home"),
                            F.col("away_team_code").alias("own_away"), F.col("game_date").alias("own_date"),
-                           F.col("line_count").alias("own_lines"))
+                           F.col("line_count").alias("own_lines"), "storable")
     sib = summaries.select(F.col("file_key").alias("matched_key"), F.col("home_team_code").alias("sib_home"),
                            F.col("away_team_code").alias("sib_away"), F.col("line_count").alias("sib_lines"))
     df = (parsed.join(own, "key", "left")
@@ -160,4 +171,5 @@ def resolve_games(classified: DataFrame, summaries: DataFrame, matches: DataFram
         F.col("own_date").alias("game_date"),
         "daily_game_number",
         reason.alias("reason"),
+        F.coalesce("storable", F.lit(False)).alias("storable"),
     )

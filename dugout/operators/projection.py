@@ -40,12 +40,40 @@ PITCH_TEXT_COLUMNS = (
     "tagged_pitch_type", "tilt", "time", "top_or_bottom",
 )
 
+# Measurements of pitch files, stored as doubles.
+PITCH_MEASUREMENTS = tuple("""
+    angle ax0 ay0 az0 base_position_x base_position_y base_position_z bearing catch_position_x catch_position_y catch_position_z
+    contact_position_x contact_position_y contact_position_z direction distance effective_velo exchange_time exit_speed extension
+    hang_time hit_spin_axis hit_spin_rate
+    hit_trajectory_xc0 hit_trajectory_xc1 hit_trajectory_xc2 hit_trajectory_xc3 hit_trajectory_xc4 hit_trajectory_xc5
+    hit_trajectory_xc6 hit_trajectory_xc7 hit_trajectory_xc8
+    hit_trajectory_yc0 hit_trajectory_yc1 hit_trajectory_yc2 hit_trajectory_yc3 hit_trajectory_yc4 hit_trajectory_yc5
+    hit_trajectory_yc6 hit_trajectory_yc7 hit_trajectory_yc8
+    hit_trajectory_zc0 hit_trajectory_zc1 hit_trajectory_zc2 hit_trajectory_zc3 hit_trajectory_zc4 hit_trajectory_zc5
+    hit_trajectory_zc6 hit_trajectory_zc7 hit_trajectory_zc8
+    horz_appr_angle horz_break horz_rel_angle induced_vert_break last_tracked_distance max_height measured_duration pfxx pfxz
+    pitch_last_measured_x pitch_last_measured_y pitch_last_measured_z
+    pitch_trajectory_xc0 pitch_trajectory_xc1 pitch_trajectory_xc2 pitch_trajectory_yc0 pitch_trajectory_yc1 pitch_trajectory_yc2
+    pitch_trajectory_zc0 pitch_trajectory_zc1 pitch_trajectory_zc2
+    plate_loc_height plate_loc_side pop_time position_at_110_x position_at_110_y position_at_110_z rel_height rel_side rel_speed
+    speed_drop spin_axis spin_rate throw_position_x throw_position_y throw_position_z throw_speed
+    throw_trajectory_xc0 throw_trajectory_xc1 throw_trajectory_xc2 throw_trajectory_yc0 throw_trajectory_yc1 throw_trajectory_yc2
+    throw_trajectory_zc0 throw_trajectory_zc1 throw_trajectory_zc2
+    time_to_base vert_appr_angle vert_break vert_rel_angle vx0 vy0 vz0 x0 y0 z0 zone_speed zone_time""".split())
+
 FIELDERS = ("first_b", "second_b", "third_b", "ss", "lf", "cf", "rf")
 FIELDER_ROLES = {"first_b": "1B", "second_b": "2B", "third_b": "3B", "ss": "SS", "lf": "LF",
                  "cf": "CF", "rf": "RF"}
 POSITION_COLUMNS = tuple(f"{p}_position_at_release_{axis}" for p in sorted(FIELDERS) for axis in ("x", "z"))
 SHARED_COLUMNS = ("date", "time", "pitch_call", "play_result")
 
+# Cells of the two kinds of delivered files, under their column names in the line tables.
+_RAW_NAMES = {stored: raw for raw, stored in PITCH_RENAMES.items()}
+PITCH_LINE_COLUMNS = (*(_RAW_NAMES.get(c, c) for c in (*PITCH_INT_COLUMNS, *PITCH_DATE_COLUMNS, *PITCH_TEXT_COLUMNS)),
+                      *PITCH_NOT_STORED, *PITCH_MEASUREMENTS)
+POSITIONING_LINE_COLUMNS = ("pitch_no", "date", "time", "pitcher_team", "pitch_call", "play_result", "detected_shift",
+                            *(f"{p}_name" for p in FIELDERS), *POSITION_COLUMNS)
+
 
 def pitch_column_map(raw_columns) -> list[tuple[str, str, str]]:
     """(raw name, stored name, type) for each stored pitch column, in raw order."""

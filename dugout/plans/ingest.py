@@ -4,20 +4,22 @@ One *run* applies a set of notifications to the tables left by the previous
 run (none for the first). The steps, all Spark jobs:
 
 1. new notification records are numbered after the ones already seen;
-2. every delivery seen so far is classified, summarised, matched to its
-   sibling pitch file and resolved to a game; decisions come from
-   :func:`dugout.operators.admission.decide_ingest`. Decisions already made
-   in earlier runs are kept; positioning files still held are decided again;
-3. the decision log is written **before** any table, tagged with the run;
-   a retried run finds its recorded decisions and reuses them;
+2. these deliveries, and positioning files that still wait, are classified,
+   summarised, matched to their sibling pitch file and resolved to a game.
+   Decisions come from :func:`dugout.operators.admission.decide_ingest` and
+   the state of their games; earlier deliveries are not looked at again;
+3. the run's decisions are written **before** any table; a retried run finds
+   its recorded decisions and reuses them;
 4. the effects of this run's admitted deliveries are applied: games created
    or promoted, player sightings merged into the player table, stub teams
    added, pitch rows inserted or updated in the affected game-date
-   partitions only, and rejected deliveries and lines written with reasons.
+   partitions only, and rejected deliveries and lines written with reasons;
+5. the run's tables are published together as one version.
 
 Every table version is keyed by run number, so a retry rebuilds exactly its
 own versions from the state the run started from. A run writes the game dates
 of the pitch table that it touches, whole, and leaves the others as they are.
+Of line tables partitioned by landing day it reads only the days of its files.
 """
 
 from __future__ import annotations
@@ -40,18 +42,18 @@ from dugout.operators import projection as P
 from dugout.session import configure, new_work_dir
 from dugout.sources.notifications import read_object_events
 from dugout.sources.seed import read_seed
-from dugout.sources.tables import TableStore, read_raw
+from dugout.sources.tables import TableStore, raw_path, read_raw
 
 DELIVERY_COLUMNS = ["arrival_seq", "message_id", "record_index", "sent_at", "key", "file_name"]
 LOG_SCHEMA = (
     "arrival_seq bigint, message_id string, record_index int, sent_at timestamp_ntz, key string, "
     "file_name string, decision string, reason string, effect_seq bigint, home_team_code string, "
     "visiting_team_code string, game_date date, daily_game_number int, file_type string, verified boolean, "
-    "ballpark_name string, matched_key string, released int, run_id bigint")
+    "ballpark_name string, storable boolean, matched_key string, released int, run_id bigint")
 SUMMARY_SCHEMA = ("file_key string, file_type string, home_team_code string, away_team_code string, "
-                  "game_date date, date_ok boolean, line_count bigint")
+                  "game_date date, date_ok boolean, line_count bigint, storable boolean")
 GAME_SCHEMA = ("game_id string, home_team_code string, visiting_team_code string, date date, "
-               "daily_game_number int, ballpark_name string, verified boolean")
+               "daily_game_number int, ballpark_name string, verified boolean, rows_seq bigint")
 PLAYER_SCHEMA = ("player_id string, player_name string, team_code string, "
                  "player_pitching_handedness string, player_batting_handedness string")
 REJECT_SCHEMA = "arrival_seq bigint, file_key string, line_no int, reason string"
@@ -61,13 +63,22 @@ GAME_OUTPUT = ["game_id", "home_team_code", "visiting_team_code", "date", "daily
                "ballpark_name", "verified"]
 
 
+#: Column by which line tables may be partitioned: the first three folders of a file's key.
+LANDING_DAY = "landing_day"
+
+
 @dataclass
 class TrackingInputs:
-    """Raw inputs of the load."""
+    """Raw inputs of the load.
+
+    ``landed`` holds the keys (``key``) of the whole landing area, in which
+    positioning files look for their sibling; by default those of ``events`` and earlier runs.
+    """
     events: DataFrame
     pitch_rows: DataFrame
     positioning_rows: DataFrame
     seed_docs: DataFrame
+    landed: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "TrackingInputs":
@@ -94,63 +105,93 @@ def _scalar(df: DataFrame, expr: F.Column, default):
     return default if value is None else value
 
 
+def landing_day(key: str) -> F.Column:
+    return F.substring_index(key, "/", 3)
+
+
+def by_landing_day(rows: DataFrame, path: str) -> DataFrame:
+    """A line table written to ``path`` in partitions by landing day, sorted by file. A busy day spreads over tasks."""
+    (rows.withColumn(LANDING_DAY, landing_day("file_key")).repartitionByRange(LANDING_DAY, "file_key")
+     .sortWithinPartitions(LANDING_DAY, "file_key", "line_no").write.mode("overwrite").partitionBy(LANDING_DAY).parquet(path))
+    return rows.sparkSession.read.parquet(path)
+
+
+def lines_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Lines that may belong to the files in ``keys`` (``file_key``): of a partitioned table, those of their landing days."""
+    if LANDING_DAY not in rows.columns:
+        return rows
+    # One small row for each day reaches the Spark driver.
+    days = [row["d"] for row in keys.select(landing_day("file_key").alias("d")).distinct().collect()]
+    return rows.where(F.col(LANDING_DAY).isin(days)).drop(LANDING_DAY)
+
+
+def decision_log(store: TableStore, before: int | None = None) -> DataFrame:
+    """The last decision on every delivery; waiting ones are decided again by later runs."""
+    rows = store.read_run_partitions("decisions", store.spark.createDataFrame([], LOG_SCHEMA), before).drop("run")
+    if len(store.run_partitions("decisions", before)) < 2:
+        return rows
+    others = [c for c in rows.columns if c != "arrival_seq"]
+    return rows.groupBy("arrival_seq").agg(F.max_by(F.struct(*others), "run_id").alias("d")).select("arrival_seq", "d.*")
+
+
 def record_decisions(store: TableStore, inputs: TrackingInputs, run: int, teams: DataFrame,
                      ballparks: DataFrame) -> DataFrame:
-    """Decide every delivery seen up to this run and write the log for ``run``."""
+    """Decide this run's deliveries and those still waiting, and write the decisions."""
     spark = inputs.events.sparkSession
-    if store.latest_run("decisions") == run:
-        return store.read("decisions", before=run + 1)
-    first_run = not store.exists("decisions", before=run)
-    prior = store.read_or("decisions", spark.createDataFrame([], LOG_SCHEMA), before=run)
+    if run in store.run_partitions("decisions"):
+        return store.read_run("decisions", run)
+    prior = decision_log(store, before=run)
     records = read_object_events(inputs.events)
+    first_run = not store.run_partitions("decisions", before=run)
+    landed = inputs.landed
+    if landed is None:
+        landed = records.select("key").unionByName(prior.select("key"))
     if not first_run:
         records = records.join(prior.select("message_id").distinct(), "message_id", "left_anti")
     start = 1 if first_run else _scalar(prior, F.max("arrival_seq"), 0) + 1
     fresh = FL.number_deliveries(records, start).select(*DELIVERY_COLUMNS)
+    waiting = prior.where(is_pending(F.col("decision"), F.col("reason"))).select(*DELIVERY_COLUMNS)
     # Manifest-level frames hold one row per delivered file; checkpointing them
     # keeps the later plans small instead of re-deriving them in every join.
-    deliveries = prior.select(*DELIVERY_COLUMNS).unionByName(fresh)
-    classified = FL.classify_files(deliveries).checkpoint(eager=True)
+    classified = FL.classify_files(waiting.unionByName(fresh)).checkpoint(eager=True)
+    matches = FL.match_pitch_file(classified, landed).checkpoint(eager=True)
 
     empty_summary = spark.createDataFrame([], SUMMARY_SCHEMA)
-    known = store.read_run_partitions("file_summaries", empty_summary, before=run).drop("run")
-    needed = deliveries.select(F.col("key").alias("file_key")).distinct()
-    if not first_run:
-        needed = needed.join(known.select("file_key"), "file_key", "left_anti")
-    new_summaries = FL.summarize_files(inputs.pitch_rows.join(needed, "file_key", "left_semi"),
-                                       inputs.positioning_rows.join(needed, "file_key", "left_semi"))
+    known = store.read_run_partitions("file_summaries", empty_summary, before=run)
+    needed = classified.select(F.col("key").alias("file_key")).unionByName(
+        matches.select(F.col("matched_key").alias("file_key")).dropna()).distinct().join(known, "file_key", "left_anti")
+    new_summaries = FL.summarize_files(lines_of(inputs.pitch_rows, needed).join(needed, "file_key", "left_semi"),
+                                       lines_of(inputs.positioning_rows, needed).join(needed, "file_key", "left_semi"))
     store.write_run_partition(new_summaries, "file_summaries", run)
     summaries = store.read_run_partitions("file_summaries", empty_summary, before=run + 1).drop("run")
 
-    matches = FL.match_pitch_file(classified).checkpoint(eager=True)
     resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
-    computed = A.decide_ingest(classified, resolved, matches)
-    # Held files, and positioning files whose sibling has not been delivered
-    # yet, are decided again with every later delivery; all else is final.
-    frozen = prior.where(~is_pending(F.col("decision"), F.col("reason")))
-    decided = (computed.join(frozen.select("arrival_seq"), "arrival_seq", "left_anti")
-               .join(deliveries.drop("key"), "arrival_seq")
-               .withColumn("run_id", F.lit(run).cast("bigint")))
-    log = frozen.unionByName(decided.select(*frozen.columns))
-    return store.write(log, "decisions", run)
+    games = store.read_or("game", spark.createDataFrame([], GAME_SCHEMA), before=run).withColumnRenamed("date", "game_date")
+    computed = A.decide_ingest(classified, resolved, matches, prior.select("key", "arrival_seq"), games)
+    decided = computed.join(classified.select(*[c for c in DELIVERY_COLUMNS if c != "key"]), "arrival_seq").withColumn(
+        "run_id", F.lit(run).cast("bigint"))
+    store.write_run_partition(decided.select(*prior.columns), "decisions", run)
+    return store.read_run("decisions", run)
 
 
 def merge_games(prior_games: DataFrame, admitted: DataFrame) -> DataFrame:
     """Games after applying admitted decisions: creates add a game with the
     creating file's ballpark, creates and promotes of verified files set
-    ``verified``; a game is never demoted."""
+    ``verified``; a game is never demoted. ``rows_seq`` is the delivery that
+    inserted the game's pitches, null if none of its lines could be stored."""
     changes = admitted.where(F.col("decision").isin("create", "promote")).select(
         *A.GAME_KEY, F.when(F.col("decision") == "create", F.col("ballpark_name")).alias("ballpark_name"),
-        "verified", F.col("effect_seq").alias("o"))
+        "verified", F.when((F.col("decision") == "create") & F.col("storable"), F.col("effect_seq")).alias("rows_seq"),
+        F.col("effect_seq").alias("o"))
     known = prior_games.select(
         "home_team_code", "visiting_team_code", F.col("date").alias("game_date"), "daily_game_number",
-        "ballpark_name", "verified", F.lit(0).cast("bigint").alias("o"))
+        "ballpark_name", "verified", "rows_seq", F.lit(0).cast("bigint").alias("o"))
     games = known.unionByName(changes).groupBy(*A.GAME_KEY).agg(
         F.min(F.when(F.col("ballpark_name").isNotNull(), F.struct("o", "ballpark_name"))).alias("b"),
-        F.bool_or("verified").alias("verified"))
+        F.bool_or("verified").alias("verified"), F.min("rows_seq").alias("rows_seq"))
     return games.select(game_id_col().alias("game_id"), "home_team_code", "visiting_team_code",
                         F.col("game_date").alias("date"), "daily_game_number",
-                        F.col("b.ballpark_name").alias("ballpark_name"), "verified")
+                        F.col("b.ballpark_name").alias("ballpark_name"), "verified", "rows_seq")
 
 
 def admitted_sightings(inputs: TrackingInputs, admitted: DataFrame) -> DataFrame:
@@ -179,7 +220,7 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     jobs and are submitted concurrently.
     """
     spark = inputs.events.sparkSession
-    eff = decisions.where((F.col("run_id") == run) & F.col("decision").isin(*A.ADMITTED))
+    eff = decisions.where(F.col("decision").isin(*A.ADMITTED))
     eff_pitch = eff.where(F.col("file_type") == FL.PITCH_DATA)
     eff_pos = eff.where(F.col("file_type") == FL.POSITIONING)
     writes = []
@@ -187,8 +228,9 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     prior_games = store.read_or("game", spark.createDataFrame([], GAME_SCHEMA), before=run)
     writes.append(lambda: store.write(merge_games(prior_games, eff), "game", run))
 
-    lines_p = _lines(inputs.pitch_rows, eff_pitch)
-    lines_o = _lines(inputs.positioning_rows, eff_pos)
+    pitch_rows = lines_of(inputs.pitch_rows, eff_pitch.select(F.col("key").alias("file_key")))
+    positioning_rows = lines_of(inputs.positioning_rows, eff_pos.select(F.col("key").alias("file_key")))
+    lines_p, lines_o = _lines(pitch_rows, eff_pitch), _lines(positioning_rows, eff_pos)
 
     # Players: stored hands act as the earliest sightings of each player.
     sightings = PL.player_sightings(lines_p, lines_o).persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,7 +247,7 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     writes.append(lambda: store.write(LG.ensure_teams(prior_teams, sightings), "team", run))
 
     # Stage this run's lines once: typed values, player ids and a bad-cell flag.
-    raw_cols = inputs.pitch_rows.columns
+    raw_cols = pitch_rows.columns
     keep = ("effect_seq", "released", "arrival_seq", "decision", "game_id", "game_date")
     p_bad = P.has_bad_cell(P.pitch_column_map(raw_cols))
     o_bad = P.has_bad_cell(P.positioning_column_map())
@@ -218,10 +260,11 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
 
     inserted = PT.inserted_rows(ok_p.where(F.col("decision") == "create"), raw_cols)
     created = eff.where(F.col("decision") == "create").select(game_id_col().alias("game_id"))
-    dates = eff.select("game_date").distinct()
     base = inserted
     if store.exists("pitch_columns", before=run):
-        existing = (store.read_dates("pitch", before=run).join(dates, "game_date", "left_semi")
+        # One small row for each game date of the run; only these partitions are read.
+        dates = [row["game_date"] for row in eff.select("game_date").distinct().collect()]
+        existing = (store.read_dates("pitch", before=run).where(F.col("game_date").isin(dates))
                     .join(created, "game_id", "left_anti"))
         base = existing.select(*inserted.columns).unionByName(inserted)
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
@@ -255,20 +298,21 @@ def run_concurrently(actions) -> None:
             future.result()
 
 
-def ingest_run(store: TableStore, inputs: TrackingInputs, run: int) -> DataFrame:
+def ingest_run(store: TableStore, inputs: TrackingInputs, run: int, label: str | None = None) -> DataFrame:
     """One run of the load; returns the decision log after the run."""
     teams, ballparks = seed_tables(inputs.seed_docs)
-    if not store.exists("ballpark"):
-        store.write(ballparks, "ballpark", 0)
+    if not store.exists("ballpark", before=run + 1):
+        store.write(ballparks, "ballpark", run)
     decisions = record_decisions(store, inputs, run, teams, ballparks)
     apply_effects(store, inputs, run, decisions, teams)
-    return decisions
+    store.publish(run, label)
+    return decision_log(store, before=run + 1)
 
 
 def rejects_of(store: TableStore) -> DataFrame:
     """Rejected deliveries (from the current decision log) and rejected lines."""
     spark = store.spark
-    refused = store.read("decisions").where(F.col("decision") == "reject").select(
+    refused = decision_log(store).where(F.col("decision") == "reject").select(
         "arrival_seq", F.col("key").alias("file_key"), F.lit(None).cast("int").alias("line_no"), "reason")
     lines = store.read_run_partitions("rejects", spark.createDataFrame([], REJECT_SCHEMA)).select(
         "arrival_seq", "file_key", "line_no", "reason")
@@ -279,43 +323,66 @@ def decision_output(decisions: DataFrame) -> DataFrame:
     return decisions.select(*DECISION_OUTPUT)
 
 
+#: Where the tables of already loaded inputs are, by application, folder and state of the inputs.
+_LOADED: dict[tuple[str, str, str], str] = {}
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """Sizes and times of the load's inputs: another text whenever one of them changed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for name in ("object_events", "pitch_rows", "positioning_rows", "seed_docs"):
+        p = path(raw_path(folder, name))
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = fs.getContentSummary(p)
+        out.append(f"{size.getLength()}/{size.getFileCount()}/{fs.getFileStatus(p).getModificationTime()}")
+    return " ".join(out)
+
+
 def run_batch(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
     """Load every landed delivery in one run."""
     configure(spark)
+    state = input_state(spark, folder)
     store = store or TableStore(spark, new_work_dir(spark, "tracking"))
     ingest_run(store, TrackingInputs.from_folder(spark, folder), 0)
+    _LOADED[spark.sparkContext.applicationId, folder, state] = store.root
     return store
 
 
-def decide_batch(spark: SparkSession, folder: str) -> tuple[TableStore, TrackingInputs, DataFrame]:
-    """Only the decision log of a one-run load (no table is rebuilt)."""
-    store, inputs, decisions, _, _ = decide_batch_with_seed(spark, folder)
-    return store, inputs, decisions
-
-
-def decide_batch_with_seed(spark: SparkSession, folder: str):
-    """The decision log of a one-run load, with the seeded team and ballpark tables."""
+def loaded(spark: SparkSession, folder: str) -> TableStore:
+    """The tables of a folder's inputs: those that this application loaded before, or else of a new load."""
     configure(spark)
-    store = TableStore(spark, new_work_dir(spark, "tracking"))
-    inputs = TrackingInputs.from_folder(spark, folder)
-    teams, ballparks = seed_tables(inputs.seed_docs)
-    return store, inputs, record_decisions(store, inputs, 0, teams, ballparks), teams, ballparks
+    root = _LOADED.get((spark.sparkContext.applicationId, folder, input_state(spark, folder)))
+    return run_batch(spark, folder) if root is None else TableStore(spark, root)
 
 
 def run_daily(spark: SparkSession, folder: str, store: TableStore | None = None) -> TableStore:
     """Replay the load one landing day (UTC date of ``sent_at``) at a time.
 
-    Each day is one run that starts from the tables and held positioning
-    files left by the day before. The days are the distinct notification
-    dates: one small row per day reaches the Spark driver to schedule the runs.
+    The first version holds only the seeded teams and ballparks. Each day is
+    then one run that starts from the tables and held positioning files left by
+    the day before, and reads only the lines of its own files. The days are
+    the distinct notification dates: one small row per day reaches the Spark
+    driver to schedule the runs.
     """
     configure(spark)
     store = store or TableStore(spark, new_work_dir(spark, "tracking-daily"))
     base = TrackingInputs.from_folder(spark, folder)
+    publish_seed(store, base.seed_docs)
+    landed = read_object_events(base.events).select("key").distinct().checkpoint(eager=True)
+    pitch_rows = by_landing_day(base.pitch_rows, store.path("pitch_lines"))
+    positioning_rows = by_landing_day(base.positioning_rows, store.path("positioning_lines"))
     day = F.to_date(F.col("sent_at"))
     days = [r["d"] for r in base.events.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for run, d in enumerate(days):
-        inputs = TrackingInputs(base.events.where(day == F.lit(d)), base.pitch_rows, base.positioning_rows,
-                                base.seed_docs)
-        ingest_run(store, inputs, run)
+    for run, d in enumerate(days, 1):
+        inputs = TrackingInputs(base.events.where(day == F.lit(d)), pitch_rows, positioning_rows, base.seed_docs, landed)
+        ingest_run(store, inputs, run, label=str(d))
     return store
+
+
+def publish_seed(store: TableStore, seed_docs: DataFrame) -> None:
+    """Version 0: the seeded league without games, players and pitches."""
+    teams, ballparks = seed_tables(seed_docs)
+    none = store.spark.createDataFrame([], "team_code string")
+    run_concurrently([lambda: store.write(LG.ensure_teams(teams, none), "team", 0), lambda: store.write(ballparks, "ballpark", 0)])
+    store.publish(0)

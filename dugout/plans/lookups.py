@@ -1,42 +1,28 @@
-"""Lookup jobs over the tables of a load, with default filters and paging."""
+"""Lookup jobs over the tables of the last load of a folder's inputs, with default filters and paging.
+
+The first lookup loads the inputs if this application has not done so.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dugout.operators import admission as A
-from dugout.operators import league as LG
 from dugout.operators import lookups as LK
-from dugout.operators import players as PL
 from dugout.plans import ingest as I
 from dugout.session import configure, new_work_dir
 
 
 def league_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Game, team (with stubs), ballpark and player tables of a one-run load."""
-    _, inputs, decisions, teams, ballparks = I.decide_batch_with_seed(spark, folder)
-    admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
-    sightings = I.admitted_sightings(inputs, admitted).checkpoint(eager=True)
-    return {
-        "game": I.merge_games(spark.createDataFrame([], I.GAME_SCHEMA), admitted),
-        "team": LG.ensure_teams(teams, sightings),
-        "ballpark": ballparks,
-        "player": PL.build_player_table(sightings),
-    }
-
-
-def game_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Games of a one-run load with the seeded teams and ballparks, which are all that a game can name."""
-    _, _, decisions, teams, ballparks = I.decide_batch_with_seed(spark, folder)
-    admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
-    return I.merge_games(spark.createDataFrame([], I.GAME_SCHEMA), admitted), teams, ballparks
+    """Game, team (with stubs), ballpark and player tables of the last load."""
+    store = I.loaded(spark, folder)
+    return {name: store.read(name) for name in ("game", "team", "ballpark", "player")}
 
 
 def find_games_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
-    return LK.find_games(*game_tables(spark, folder), **kwargs)
+    t = league_tables(spark, folder)
+    return LK.find_games(t["game"], t["team"], t["ballpark"], **kwargs)
 
 
 def find_players_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
@@ -56,7 +42,7 @@ def find_ballparks_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
 
 
 def pitch_table(spark: SparkSession, folder: str) -> DataFrame:
-    return I.run_batch(spark, folder).read_dates("pitch")
+    return I.loaded(spark, folder).read_dates("pitch")
 
 
 def find_pitches_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:

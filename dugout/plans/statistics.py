@@ -17,36 +17,36 @@ def _single(store: TableStore) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
-    admitted = store.read("decisions").where(F.col("decision").isin(*A.ADMITTED))
+    admitted = I.decision_log(store).where(F.col("decision").isin(*A.ADMITTED))
     sightings = I.admitted_sightings(I.TrackingInputs.from_folder(spark, folder), admitted)
     return ST.link_player_records(store.read("player"), sightings)
 
 
 def build_plate_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every batter's turn of the loaded games, with its players and outcome."""
-    return ST.plate_appearances(_single(I.run_batch(spark, folder)))
+    return ST.plate_appearances(_single(I.loaded(spark, folder)))
 
 
 def link_player_records_job(spark: SparkSession, folder: str) -> DataFrame:
     """Player rows with the name that all rows of the same person share."""
-    return _records(spark, folder, I.run_batch(spark, folder))
+    return _records(spark, folder, I.loaded(spark, folder))
 
 
 def season_batting_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batting statistics by season, team and player."""
-    store = I.run_batch(spark, folder)
+    store = I.loaded(spark, folder)
     return ST.season_batting_stats(ST.plate_appearances(_single(store)), _records(spark, folder, store))
 
 
 def pitcher_arsenal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pitch types of each pitcher by season and team."""
-    store = I.run_batch(spark, folder)
+    store = I.loaded(spark, folder)
     return ST.pitcher_arsenal(_single(store), _records(spark, folder, store))
 
 
 def untracked_games_job(spark: SparkSession, folder: str) -> DataFrame:
     """Finished games whose tracking files are missing."""
-    store = I.run_batch(spark, folder)
+    store = I.loaded(spark, folder)
     tracked = store.read("game").join(store.read_dates("pitch").select("game_id"), "game_id", "left_semi")
     teams, _ = I.seed_tables(read_raw(spark, folder, "seed_docs"))
     return ST.untracked_games(flatten_scores_job(spark, folder), tracked, teams)

@@ -64,6 +64,10 @@ def classify_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_files_job(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
+    return _summaries(spark, folder).select(*FL.SUMMARY_COLUMNS)
+
+
+def _summaries(spark: SparkSession, folder: str) -> DataFrame:
     return FL.summarize_files(read_raw(spark, folder, "pitch_rows"), read_raw(spark, folder, "positioning_rows"))
 
 
@@ -73,7 +77,8 @@ def match_pitch_file_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     classified = _classified(spark, folder)
-    summaries = summarize_files_job(spark, folder).checkpoint(eager=True)
+    # Admission alone does not ask which lines can be stored.
+    summaries = summarize_files_job(spark, folder).withColumn("storable", F.lit(None).cast("boolean")).checkpoint(eager=True)
     matches = FL.match_pitch_file(classified).checkpoint(eager=True)
     teams, ballparks = I.seed_tables(read_raw(spark, folder, "seed_docs"))
     resolved = FL.resolve_games(classified, summaries, matches, teams, ballparks).checkpoint(eager=True)
@@ -81,7 +86,7 @@ def _resolved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, D
 
 
 def resolve_games_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _resolved(spark, folder)[2]
+    return _resolved(spark, folder)[2].select(*FL.RESOLVED_COLUMNS)
 
 
 def admit_files_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,29 +147,23 @@ def seed_ballparks_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- the load -----------------------------------------------------------------------
 
 def ingest_tracking_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = I.run_batch(spark, folder)
-    return I.decision_output(store.read("decisions"))
-
+    """The full load; returns the outcome of every delivery."""
+    return I.decision_output(I.decision_log(I.run_batch(spark, folder)))
 
-def _admitted(spark: SparkSession, folder: str):
-    store, inputs, decisions = I.decide_batch(spark, folder)
-    return inputs, decisions, decisions.where(F.col("decision").isin(*A.ADMITTED))
 
+# The jobs below read the tables of the last load of the same inputs, if there is one.
 
 def build_game_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, admitted = _admitted(spark, folder)
-    return I.merge_games(spark.createDataFrame([], I.GAME_SCHEMA), admitted).select(*I.GAME_OUTPUT)
+    return I.loaded(spark, folder).read("game").select(*I.GAME_OUTPUT)
 
 
 def player_sightings_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs, _, admitted = _admitted(spark, folder)
-    return I.admitted_sightings(inputs, admitted)
+    decisions = I.decision_log(I.loaded(spark, folder))
+    return I.admitted_sightings(I.TrackingInputs.from_folder(spark, folder), decisions.where(F.col("decision").isin(*A.ADMITTED)))
 
 
 def ensure_teams_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, inputs, decisions, teams, _ = I.decide_batch_with_seed(spark, folder)
-    admitted = decisions.where(F.col("decision").isin(*A.ADMITTED))
-    return LG.ensure_teams(teams, I.admitted_sightings(inputs, admitted))
+    return I.loaded(spark, folder).read("team")
 
 
 def batting_hand_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,16 +175,15 @@ def pitching_hand_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_player_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.build_player_table(player_sightings_job(spark, folder))
+    return I.loaded(spark, folder).read("player")
 
 
 def ingest_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rejects_of(I.run_batch(spark, folder))
+    return I.rejects_of(I.loaded(spark, folder))
 
 
 def held_positioning_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, decisions = I.decide_batch(spark, folder)
-    return held_positioning_files(decisions)
+    return held_positioning_files(I.decision_log(I.loaded(spark, folder)))
 
 
 def held_positioning_files(decisions: DataFrame) -> DataFrame:
@@ -199,4 +197,4 @@ def held_positioning_files(decisions: DataFrame) -> DataFrame:
 
 def ingest_daily_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     store = I.run_daily(spark, folder)
-    return I.decision_output(store.read("decisions")).select("arrival_seq", "key", "decision", "reason", "effect_seq")
+    return I.decision_output(I.decision_log(store)).select("arrival_seq", "key", "decision", "reason", "effect_seq")

@@ -20,6 +20,9 @@ RAW_TABLES = (
     "token_requests",
 )
 
+#: Table that names the published runs.
+VERSIONS = "versions"
+
 
 def raw_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
@@ -40,6 +43,8 @@ class TableStore:
       (rejects, file summaries) as partition ``run=<n>``; a retry replaces it.
     * ``write_dates`` writes only the partitions of a large table (the pitch
       table) that a run touched; ``read_dates`` takes each from its last run.
+    * ``publish`` makes all tables of a finished run visible together:
+      ``version`` reads every table as one published run left it.
 
     The root should be a shared folder (for example below
     ``spark.checkpoint.dir``) that every executor can reach.
@@ -101,14 +106,22 @@ class TableStore:
     def write_run_partition(self, df: DataFrame, name: str, run: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"run={run}"))
 
-    def read_run_partitions(self, name: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+    def run_partitions(self, name: str, before: int | None = None) -> list[int]:
+        """Runs that have completed their partition of ``name``, in order."""
         runs = [int(c.split("=", 1)[1]) for c in self._children(self.path(name))
                 if c.startswith("run=") and self._complete(os.path.join(self.path(name), c))]
-        runs = [r for r in runs if before is None or r < before]
+        return sorted(r for r in runs if before is None or r < before)
+
+    def read_run(self, name: str, run: int) -> DataFrame:
+        """The partition that one run wrote."""
+        return self.spark.read.parquet(os.path.join(self.path(name), f"run={run}"))
+
+    def read_run_partitions(self, name: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+        runs = self.run_partitions(name, before)
         if not runs:
             return empty
         return (self.spark.read.option("basePath", self.path(name))
-                .parquet(*[os.path.join(self.path(name), f"run={r}") for r in sorted(runs)]))
+                .parquet(*[os.path.join(self.path(name), f"run={r}") for r in runs]))
 
     def write_dates(self, df: DataFrame, name: str, run: int, partition_col: str) -> None:
         """Write whole partitions of a large table as ``run`` leaves them.
@@ -134,3 +147,34 @@ class TableStore:
         found = self.spark.read.option("basePath", self.path(name)).parquet(
             *[os.path.join(self.path(name), f"run={run}", child) for child, run in sorted(newest.items())])
         return found.select(*columns.columns)
+
+    def publish(self, run: int, label: str | None = None) -> None:
+        """Make the tables of ``run`` the current version; call it after all of them are written."""
+        self.write_run_partition(self.spark.createDataFrame([(label,)], "label string"), VERSIONS, run)
+
+    def published(self) -> list[int]:
+        """Runs whose tables can be read as versions, oldest first."""
+        return self.run_partitions(VERSIONS)
+
+    def version(self, run: int | None = None) -> "Version":
+        """All tables as the published ``run`` (by default the last one) left them."""
+        runs = self.published()
+        if not runs or run is not None and run not in runs:
+            raise FileNotFoundError(f"no published version {'' if run is None else run} under {self.root}")
+        return Version(self, runs[-1] if run is None else run)
+
+
+class Version:
+    """The tables of one published run. Later runs do not change what it reads."""
+
+    def __init__(self, store: TableStore, run: int):
+        self.store, self.run = store, run
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(name, before=self.run + 1)
+
+    def read_dates(self, name: str) -> DataFrame:
+        return self.store.read_dates(name, before=self.run + 1)
+
+    def read_run_partitions(self, name: str, empty: DataFrame) -> DataFrame:
+        return self.store.read_run_partitions(name, empty, before=self.run + 1)

@@ -1,4 +1,4 @@
-"""Admission decisions against a step-by-step model of the rules."""
+"""Admission decisions against a step-by-step model of the rules, on made-up deliveries."""
 
 import datetime as dt
 import random
@@ -12,14 +12,16 @@ DAY = dt.date(2024, 6, 29)
 
 
 def _frames(spark, deliveries):
-    """deliveries: dicts with seq, key, type, verified, game, reason, matched."""
+    """deliveries: dicts with seq, key, type, verified, game, reason, matched and, if no line can be stored, storable."""
     classified = spark.createDataFrame(
         [(d["seq"], d["key"], True) for d in deliveries], "arrival_seq bigint, key string, parsed boolean")
     resolved = spark.createDataFrame(
-        [(d["seq"], d["key"], d["type"], d["verified"], "Park", d["game"], "VIS", DAY, 1, d["reason"])
+        [(d["seq"], d["key"], d["type"], d["verified"], "Park", d["game"], "VIS", DAY, 1, d["reason"],
+          d.get("storable", True))
          for d in deliveries],
         "arrival_seq bigint, key string, file_type string, verified boolean, ballpark_name string, "
-        "home_team_code string, visiting_team_code string, game_date date, daily_game_number int, reason string")
+        "home_team_code string, visiting_team_code string, game_date date, daily_game_number int, reason string, "
+        "storable boolean")
     matches = spark.createDataFrame(
         [(d["seq"], d["key"], d.get("matched"), 1 if d.get("matched") else None) for d in deliveries
          if d["type"] == POS], "arrival_seq bigint, key string, matched_key string, priority int")
@@ -61,7 +63,8 @@ def model_ingest(deliveries):
             dec = "attach"
         else:
             dec = "skip"
-        if d["type"] == PITCH and dec in ("create", "promote"):
+        # Only the file that creates a game inserts pitches; later ones update what is there.
+        if d["type"] == PITCH and dec == "create" and d["storable"]:
             has_rows.add(d["game"])
         out[d["seq"]] = (dec, effect)
 
@@ -91,7 +94,7 @@ def _random_deliveries(rng, n):
         reason = "unknown_team" if rng.random() < 0.1 else None
         key = f"{game}-{seq}.csv"
         d = {"seq": seq, "key": key, "type": kind, "verified": verified, "game": game, "reason": reason,
-             "matched": None}
+             "matched": None, "storable": rng.random() < 0.8}
         if kind == PITCH:
             pitch_keys.setdefault(game, []).append(key)
         out.append(d)
@@ -139,3 +142,37 @@ def test_closed_form_matches_sequential_model(spark, seed):
     assert admitted == model_admit(deliveries)
     ingest = {row.arrival_seq: (row.decision, row.effect_seq) for row in A.decide_ingest(c, r, m).collect()}
     assert ingest == model_ingest(deliveries)
+
+
+@pytest.mark.parametrize("seed", range(20, 28))
+def test_runs_that_know_only_their_games_decide_alike(spark, seed):
+    """Deliveries in several runs: each sees its own, the waiting ones, and the state of the games."""
+    rng = random.Random(seed)
+    deliveries = _random_deliveries(rng, rng.randint(5, 10))
+    cuts = sorted(rng.sample(range(1, len(deliveries)), 2))
+    got, games, waiting, seen = {}, {}, [], []
+    for low, high in zip([0, *cuts], [*cuts, len(deliveries)]):
+        batch = waiting + deliveries[low:high]
+        c, r, m = _frames(spark, batch)
+        state = spark.createDataFrame([(g, "VIS", DAY, 1, v, s) for g, (v, s) in games.items()],
+                                      "home_team_code string, visiting_team_code string, game_date date, daily_game_number int, "
+                                      "verified boolean, rows_seq bigint")
+        before = spark.createDataFrame([(d["key"], d["seq"]) for d in seen], "key string, arrival_seq bigint")
+        decided = {row.arrival_seq: row for row in A.decide_ingest(c, r, m, before, state).collect()}
+        got |= {seq: (row.decision, row.effect_seq) for seq, row in decided.items()}
+        for row in decided.values():
+            if row.decision in A.ADMITTED:
+                verified, rows = games.get(row.home_team_code, (False, None))
+                inserts = row.decision == "create" and row.storable
+                games[row.home_team_code] = (verified or row.verified, row.effect_seq if inserts else rows)
+        waiting = [d for d in batch if decided[d["seq"]].decision == "held"]
+        seen += deliveries[low:high]
+    assert got == model_ingest(deliveries)
+
+
+def test_positioning_waits_for_pitches_that_can_be_stored(spark):
+    seqs = [{"seq": 1, "key": "U", "type": PITCH, "verified": False, "game": "G1", "reason": None, "storable": False},
+            {"seq": 2, "key": "P", "type": POS, "verified": False, "game": "G1", "reason": None, "matched": "U"},
+            {"seq": 3, "key": "V", "type": PITCH, "verified": True, "game": "G1", "reason": None}]
+    got = {row.arrival_seq: (row.decision, row.effect_seq) for row in A.decide_ingest(*_frames(spark, seqs)).collect()}
+    assert got == {1: ("create", 1), 2: ("held", None), 3: ("promote", 3)}

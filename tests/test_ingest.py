@@ -16,7 +16,7 @@ def _log(df):
 
 def test_load_on_odd_rows(spark, odd, tmp_path):
     store = I.run_batch(spark, odd, TableStore(spark, str(tmp_path)))
-    decisions = store.read("decisions")
+    decisions = I.decision_log(store)
     events = spark.read.parquet(f"{odd}/object_events.parquet").dropDuplicates(["message_id"]).count()
     assert decisions.count() >= events
     assert decisions.select("arrival_seq").distinct().count() == decisions.count()
@@ -167,7 +167,7 @@ def test_retry_after_failure_reuses_recorded_decisions(spark, sf001, tmp_path):
     teams, ballparks = I.seed_tables(inputs.seed_docs)
     recorded = _log(I.record_decisions(retried, inputs, 0, teams, ballparks))  # the run stops here
     I.ingest_run(retried, inputs, 0)  # and is retried
-    assert _log(retried.read("decisions")) == recorded == _log(clean.read("decisions"))
+    assert _log(I.decision_log(retried)) == recorded == _log(I.decision_log(clean))
 
     def rows(store):
         return sorted(tuple(r) for r in store.read_dates("pitch").select(
