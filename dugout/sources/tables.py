@@ -136,11 +136,8 @@ class TableStore:
     def read_dates(self, name: str, before: int | None = None) -> DataFrame:
         """A table written by :meth:`write_dates`: each partition from the last completed run that wrote it."""
         newest: dict[str, int] = {}
-        runs = [int(c.split("=", 1)[1]) for c in self._children(self.path(name)) if c.startswith("run=")]
-        for run in sorted(r for r in runs if before is None or r < before):
-            folder = os.path.join(self.path(name), f"run={run}")
-            if self._complete(folder):
-                newest |= {child: run for child in self._children(folder) if "=" in child}
+        for run in self.run_partitions(name, before):
+            newest |= {child: run for child in self.partitions_of(name, run)}
         columns = self.read(f"{name}_columns", before)
         if not newest:
             return columns
@@ -148,6 +145,10 @@ class TableStore:
             *[os.path.join(self.path(name), f"run={run}", child) for child, run in sorted(newest.items())])
         return found.select(*columns.columns)
 
+    def partitions_of(self, name: str, run: int) -> list[str]:
+        """Partitions (``column=value``) that one run wrote."""
+        return [child for child in self._children(os.path.join(self.path(name), f"run={run}")) if "=" in child]
+
     def publish(self, run: int, label: str | None = None) -> None:
         """Make the tables of ``run`` the current version; call it after all of them are written."""
         self.write_run_partition(self.spark.createDataFrame([(label,)], "label string"), VERSIONS, run)
@@ -178,3 +179,8 @@ class Version:
 
     def read_run_partitions(self, name: str, empty: DataFrame) -> DataFrame:
         return self.store.read_run_partitions(name, empty, before=self.run + 1)
+
+    def dates_since(self, name: str, run: int) -> list[str]:
+        """Partition values of a table written by :meth:`TableStore.write_dates` that changed after ``run``."""
+        later = [r for r in self.store.run_partitions(name, self.run + 1) if r > run]
+        return sorted({child.split("=", 1)[1] for r in later for child in self.store.partitions_of(name, r)})
