@@ -7,15 +7,15 @@ A launch counts for a period when ``timestamp >= as_of - period``; there is no
 upper bound, and a null timestamp only counts toward all time. An anonymous
 launch (null user) counts as a launch but not as a user.
 
-All periods come from **one** scan and two aggregations:
-
-1. group by ``(widget_id, user_id)`` with one conditional count per period;
-   the map-side partial aggregate collapses repeats before the shuffle, and
-   hashing on the pair spreads a popular widget over many tasks;
-2. group by ``widget_id``: launches are sums and users are the pairs with a
-   non-null user and a positive count, which is an exact distinct count.
-
-The wide per-widget row is then unpivoted into one row per period.
+Every metric comes from **one** scan. One run groups by ``(widget_id, user_id)``
+with a conditional count for each period, then by ``widget_id``: launches are
+sums, and users are the pairs with a non-null user and a positive count, which is
+an exact distinct count. The map-side partial aggregate collapses repeats before
+the shuffle, and hashing on the pair spreads a popular widget over many tasks.
+Many runs at once (:func:`launch_rollup`) sort launches into the intervals between
+the runs' cutoffs instead. Runs that follow each other can keep a state of one row
+for each widget and day and for each widget and user (:func:`fold_launches`), and
+then read new launches only.
 """
 
 from __future__ import annotations
@@ -109,6 +109,63 @@ def launch_rollup(launches: DataFrame, as_of_values=(DEFAULT_AS_OF,), periods=RO
     return out
 
 
+def _period_rows(per_widget: DataFrame, starts: list[tuple[str, Column]]) -> DataFrame:
+    """One row per widget and period from the columns ``t0, u0, t1, u1, ...``; periods without launches have none."""
+    rows = [F.struct(F.lit(name).alias("timeframe_type"), start.alias("timeframe_start"), F.col(f"t{i}").cast("bigint").alias("total_launches"),
+                     F.col(f"u{i}").cast("bigint").alias("unique_launches")) for i, (name, start) in enumerate(starts)]
+    return per_widget.select("widget_id", F.inline(F.array(*rows))).where(F.col("total_launches") > 0)
+
+
+def single_run(launches: DataFrame, as_of=DEFAULT_AS_OF, periods=ROLLING_PERIODS, all_time: bool = True) -> DataFrame:
+    """Metrics rows of one run."""
+    starts = [(name, _cutoff(as_of, days)) for name, days in periods]
+    counted = [F.count_if(F.col("timestamp") >= start) for _, start in starts]
+    if all_time:
+        starts.append((ALL_TIME, ts_literal(ALL_TIME_START)))
+        counted.append(F.count(F.lit(1)))
+    per_user = launches.groupBy("widget_id", "user_id").agg(*[n.alias(f"n{i}") for i, n in enumerate(counted)])
+    users = F.col("user_id").isNotNull()
+    per_widget = per_user.groupBy("widget_id").agg(*[c for i in range(len(starts)) for c in (
+        F.sum(f"n{i}").alias(f"t{i}"), F.count_if(users & (F.col(f"n{i}") > 0)).alias(f"u{i}"))])
+    return _period_rows(per_widget, starts)
+
+
+def fold_launches(state: DataFrame | None, launches: DataFrame) -> DataFrame:
+    """State of rolling metrics after further launches: ``(widget_id, user_id, day, n)``.
+
+    Rows without a user count a widget's launches of a day; rows with one hold
+    the last day on which the user launched the widget (``n`` is 0). Launches
+    without a time count for no period and leave no trace.
+    """
+    timed = launches.where(F.col("timestamp").isNotNull()).groupBy("widget_id", "user_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    days = timed.select("widget_id", F.lit(None).cast("bigint").alias("user_id"), "day", "n")
+    users = timed.where(F.col("user_id").isNotNull()).select("widget_id", F.col("user_id").cast("bigint").alias("user_id"), "day",
+                                                             F.lit(0).cast("bigint").alias("n"))
+    rows = days.unionByName(users)
+    if state is not None:
+        rows = rows.unionByName(state)
+    # A user has one row, a widget one for each day.
+    own_day = F.when(F.col("user_id").isNull(), F.col("day"))
+    return rows.groupBy("widget_id", "user_id", own_day.alias("own_day")).agg(F.max("day").alias("day"), F.sum("n").alias("n")).drop("own_day")
+
+
+def without_expired(state: DataFrame, as_of, periods=ROLLING_PERIODS) -> DataFrame:
+    """State without the rows that no run at ``as_of`` or later can count."""
+    return state.where(F.col("day") >= _cutoff(as_of, max(days for _, days in periods)).cast("date"))
+
+
+def metrics_of_state(state: DataFrame, as_of=DEFAULT_AS_OF, periods=ROLLING_PERIODS) -> DataFrame:
+    """Rolling metrics from :func:`fold_launches`; ``as_of`` must be the start of a day, as the state keeps whole days."""
+    if dt.datetime.fromisoformat(str(as_of)).time() != dt.time():
+        raise ValueError("as_of must be the start of a day")
+    starts = [(name, _cutoff(as_of, days)) for name, days in periods]
+    counted = [F.col("day") >= start.cast("date") for _, start in starts]
+    per_widget = state.groupBy("widget_id").agg(*[c for i, inside in enumerate(counted) for c in (
+        F.sum(F.when(inside, F.col("n")).otherwise(0)).alias(f"t{i}"), F.count_if(inside & F.col("user_id").isNotNull()).alias(f"u{i}"))])
+    return _period_rows(per_widget, starts)
+
+
 def rolling_launch_metrics(launches: DataFrame, as_of=DEFAULT_AS_OF, periods=ROLLING_PERIODS) -> DataFrame:
     """Weekly, monthly and yearly rows for ``as_of``.
 
@@ -118,7 +175,7 @@ def rolling_launch_metrics(launches: DataFrame, as_of=DEFAULT_AS_OF, periods=ROL
     """
     earliest = _cutoff(as_of, max(days for _, days in periods))
     recent = launches.where(F.col("timestamp") >= earliest)
-    return launch_rollup(recent, (as_of,), periods, all_time=False).select(*METRIC_COLUMNS)
+    return single_run(recent, as_of, periods, all_time=False)
 
 
 def all_time_launch_metrics(launches: DataFrame) -> DataFrame:
@@ -137,7 +194,7 @@ def all_time_launch_metrics(launches: DataFrame) -> DataFrame:
 
 def metrics_run(launches: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One metrics run: the three rolling periods and all time, from one scan."""
-    return launch_rollup(launches, (as_of,), all_time=True).select(*METRIC_COLUMNS)
+    return single_run(launches, as_of)
 
 
 def merge_widget_metrics(existing: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -85,3 +85,33 @@ def test_approx_unique_within_bounds(spark, sf001):
     assert rel.max() <= 0.05
     small = both[both["u"] < 1000]
     assert (small["approx_unique_users"] == small["u"]).all()
+
+
+def test_rolling_metrics_from_new_launches_only(spark, odd, tmp_path):
+    """Runs at two dates over a growing log equal full scans, although each reads only the files that are new."""
+    from dugout.operators import launches as L
+    from dugout.streaming.jobs import rolling_metrics_stream
+    rows = spark.read.parquet(f"{odd}/widget_launches.parquet").repartition(3, "user_id", "timestamp").cache()
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+
+    def land(part, mode):
+        rows.where(f"pmod(hash(user_id, timestamp), 2) = {part}").coalesce(1).write.mode(mode).parquet(f"{folder}/widget_launches.parquet")
+
+    def same(as_of):
+        got = sorted(map(tuple, rolling_metrics_stream(spark, folder, work, as_of).collect()))
+        landed = spark.read.parquet(f"{folder}/widget_launches.parquet")
+        want = sorted(map(tuple, L.rolling_launch_metrics(landed, as_of).collect()))
+        assert got == want and want
+
+    land(0, "overwrite")
+    same("2025-06-01 00:00:00")
+    land(1, "append")
+    same("2025-10-01 00:00:00")
+
+
+def test_state_of_whole_days():
+    import pytest
+
+    from dugout.operators import launches as L
+    with pytest.raises(ValueError):
+        L.metrics_of_state(None, "2025-10-01 12:00:00")
