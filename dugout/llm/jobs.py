@@ -70,10 +70,14 @@ def document_form() -> Column:
     return F.when(F.octet_length("text") >= 4000, "long").otherwise("short")
 
 
+#: Shares of the mix: long texts lead, and half of each form is English. Other languages and all sources follow their size.
+MIX_TARGETS = {("long",): 0.6, ("short",): 0.4, ("long", "en"): 0.5, ("short", "en"): 0.5}
+
+
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents chosen to meet the target weights, with the number of copies of each."""
     docs = read_raw(spark, folder, "documents")
-    return mixing.mix(docs, document_form()).select(
+    return mixing.mix(docs, document_form(), targets=MIX_TARGETS).select(
         "doc_id", document_form().alias("domain"), "lang", "source", mixing.estimated_tokens().alias("n_tokens"),
         F.col("_copies").alias("n_copies"))
 

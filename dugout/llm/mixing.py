@@ -1,7 +1,8 @@
 """Mixing sources to target weights under a token budget.
 
 Sources form a tree of domain, language and source. The budget goes down the
-tree by weight. What a child cannot fill, because its tokens times the allowed
+tree by weight. Target weights can be given for any branch; the others share
+what is left of their parent by size. What a child cannot fill, because its tokens times the allowed
 epochs fall short, goes to its siblings; only what a whole branch cannot fill
 goes on to the branch's own siblings. Each leaf then takes whole epochs of its
 documents, and of the next epoch the longest prefix, in an order seeded per
@@ -13,6 +14,8 @@ own. Rows equal in id share one place in the order and are taken or left togethe
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from dugout.llm.common import stored
 
 #: Each leaf's prefix is first found to one of 2 to this power slices of its order.
 SLICE_BITS = 12
+#: Weight of branches for which the targets leave nothing: they are used only where their siblings fall short.
+LEAST_SHARE = 1e-9
 
 
 def estimated_tokens(text: str = "text") -> Column:
@@ -49,12 +54,27 @@ def share_out(nodes: DataFrame, parent: list[str], budget: Column, capacity: str
         "_budget", "_full", "_rest", "_level", "_set")
 
 
-def leaf_budgets(leaves: DataFrame, budget_share: float, exponent: float, max_epochs: int) -> DataFrame:
+def target_share(targets: Mapping[tuple, float], path: list[str]) -> Column:
+    """Share of the parent's budget that ``targets`` give the branch named by the columns in ``path``; null if none."""
+    share = F.lit(None).cast("double")
+    for names, value in targets.items():
+        if len(names) == len(path):
+            here = F.lit(True)
+            for column, name in zip(path, names):
+                here = here & F.col(column).eqNullSafe(F.lit(name))
+            share = F.when(here, F.lit(float(value))).otherwise(share)
+    return share
+
+
+def leaf_budgets(leaves: DataFrame, budget_share: float, exponent: float, max_epochs: int,
+                 targets: Mapping[tuple, float] | None = None) -> DataFrame:
     """Token budget ``take`` of each leaf ``(domain, lang, source, tokens)``.
 
     Weights are the token counts of a node to the power ``exponent``: 1 keeps
-    the natural mix, 0 treats siblings alike. The whole budget is
-    ``budget_share`` of all tokens.
+    the natural mix, 0 treats siblings alike. ``targets`` name branches by their
+    path, as ``("web", "en")``, and give them a share of their parent's budget;
+    siblings without one share the rest by weight, and only fill gaps if nothing
+    is left. The whole budget is ``budget_share`` of all tokens.
     """
     # One row per source: the tables from here on are as long as the list of sources.
     levels = ["domain", "lang", "source"]
@@ -66,6 +86,12 @@ def leaf_budgets(leaves: DataFrame, budget_share: float, exponent: float, max_ep
         nodes = df.groupBy(*here).agg(F.sum("tokens").alias("n"), F.sum("leaf_room").alias("room"),
                                       F.max(f"_budget{depth}").alias("b")).withColumns(
             {"w": F.pow("n", F.lit(exponent)), "_node": F.coalesce(F.col(level).cast("string"), F.lit(""))})
+        if any(len(names) == depth + 1 for names in targets or {}):
+            siblings = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
+            nodes = nodes.withColumn("share", target_share(targets, here))
+            rest = F.greatest(1 - F.sum(F.coalesce("share", F.lit(0.0))).over(siblings), F.lit(LEAST_SHARE))
+            by_size = F.col("w") / F.sum(F.when(F.col("share").isNull(), F.col("w"))).over(siblings)
+            nodes = nodes.withColumn("w", F.greatest(F.coalesce("share", rest * by_size), F.lit(LEAST_SHARE))).drop("share")
         given = share_out(nodes, above, F.col("b"), "room", "w", "given").select(
             *[F.col(c).alias(f"_{c}") for c in here], F.col("given").alias(f"_budget{depth + 1}"))
         same = [df[c].eqNullSafe(given[f"_{c}"]) for c in here]
@@ -78,7 +104,7 @@ def leaf_budgets(leaves: DataFrame, budget_share: float, exponent: float, max_ep
 
 def mix(docs: DataFrame, domain: Column, lang: str = "lang", source: str = "source", id_col: str = "doc_id",
         tokens: Column | None = None, budget_share: float = 0.8, exponent: float = 0.7, max_epochs: int = 2,
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, targets: Mapping[tuple, float] | None = None) -> DataFrame:
     """``docs`` taken ``_copies`` times each to meet the target weights; documents not taken are left out.
 
     Texts are read where they lie and never shuffled: what comes back to each
@@ -87,7 +113,7 @@ def mix(docs: DataFrame, domain: Column, lang: str = "lang", source: str = "sour
     slim = stored(docs.select(domain.alias("domain"), F.col(lang).alias("lang"), F.col(source).alias("source"),
                               F.col(id_col).alias("id"), (tokens if tokens is not None else estimated_tokens()).alias("n")), "mix")
     leaf = ["domain", "lang", "source"]
-    takes = leaf_budgets(slim.groupBy(*leaf).agg(F.sum("n").alias("tokens")), budget_share, exponent, max_epochs)
+    takes = leaf_budgets(slim.groupBy(*leaf).agg(F.sum("n").alias("tokens")), budget_share, exponent, max_epochs, targets)
     takes = stored(takes.select(*[F.col(c).alias(f"_{c}") for c in leaf], F.floor(F.col("take") / F.col("tokens")).alias("_whole"),
                                 (F.col("take") % F.col("tokens")).alias("_part")), "mix-budgets")
 

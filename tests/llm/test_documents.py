@@ -133,6 +133,22 @@ def test_mix_meets_budget(documents):
     assert mixing.mix(docs.limit(0), F.lit("all")).count() == 0
 
 
+def test_budgets_follow_given_targets(spark):
+    """Made-up sizes: one source is short, its siblings fill in before other languages, and those before other domains."""
+    sizes = [("web", "en", "a", 100), ("web", "en", "b", 4000), ("web", "de", "c", 3000), ("web", None, "d", 3000), ("books", "en", "e", 9900)]
+    leaves = spark.createDataFrame(sizes, "domain string, lang string, source string, tokens bigint")
+
+    def takes(targets, share=0.2):
+        return {r.source: r["take"] for r in mixing.leaf_budgets(leaves, share, 1.0, 1, targets).collect()}
+
+    targets = {("web",): 0.5, ("books",): 0.5, ("web", "en"): 0.6, ("web", "en", "a"): 0.5, ("web", "en", "b"): 0.5}
+    assert takes(targets) == {"a": 100, "b": 1100, "c": 400, "d": 400, "e": 2000}
+    # All of English on the web falls short of its share: the other languages take over, equally by size.
+    assert takes({("web",): 0.5, ("web", "en"): 0.9}, 0.8) == {"a": 100, "b": 4000, "c": 1950, "d": 1950, "e": 8000}
+    # No share is left for German, which then only fills gaps.
+    assert takes({("web",): 1.0, ("web", "en"): 0.5, ("web", None): 0.5})["c"] == 0
+
+
 def test_licenses(documents):
     texts = ["Some words.\nReleased under the MIT License.\nMore.", None, "", "released under no licence at all"]
     got = [[m.license for m in r.licenses] for r in licenses.with_licenses(documents(texts)).orderBy("doc_id").collect()]
