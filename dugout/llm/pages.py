@@ -257,7 +257,8 @@ def turned_nodes(nodes: DataFrame) -> DataFrame:
     A list is no longer than a few pages of the site: it holds lines that most
     pages repeat, and nodes of the site's own style.
     """
-    common = nodes.where(F.col("pages") >= ENOUGH_PAGES)
+    # Read three times below, so stored first.
+    common = stored(nodes.where(F.col("pages") >= ENOUGH_PAGES), "style-nodes")
     sizes = common.where(F.col("node") == PAGE).select("host", F.col("pages").alias("of"))
     lines = common.where(F.col("least").isNull() & (F.col("node") != PAGE)).join(sizes, "host").where("2 * pages > of")
     branches = common.where((F.col("importance") < F.col("least")) == (F.lit(UNKNOWN) >= F.col("least")))
