@@ -66,6 +66,20 @@ def paginate(df: DataFrame, order: list[Column], page: int, limit: int | None) -
     return top.withColumn("position", (F.row_number().over(w) + F.lit(skip)).cast("bigint"))
 
 
+def comes_after(columns: list[tuple[str, bool]], row) -> Column:
+    """Rows behind ``row`` in the order of ``(column, ascending)``, with nulls placed as :func:`sort_key` does."""
+    after, same = F.lit(False), F.lit(True)
+    for name, ascending in columns:
+        c, value = F.col(name), row[name]
+        if value is None:
+            behind = F.lit(False) if ascending else c.isNotNull()
+        else:
+            behind = (c > F.lit(value)) | c.isNull() if ascending else c < F.lit(value)
+        after = after | (same & behind)
+        same = same & c.eqNullSafe(F.lit(value))
+    return F.coalesce(after, F.lit(False))
+
+
 def _rank_all(df: DataFrame, order: list[Column]) -> DataFrame:
     """Position of every row in the full order.
 
@@ -111,12 +125,21 @@ def filter_pitches(pitch: DataFrame, date_range_start=None, date_range_end=None,
     return pitch.where(cond)
 
 
-def find_pitches(pitch: DataFrame, page=None, limit=None, sort_order=None, **filters) -> DataFrame:
-    """Pitches sorted by date ascending, then time (default descending)."""
+def find_pitches(pitch: DataFrame, page=None, limit=None, sort_order=None, after=None, **filters) -> DataFrame:
+    """Pitches sorted by date ascending, then time (default descending).
+
+    ``after`` is the last row of the page before, in place of ``page``: however
+    far back a page is, only its own rows are then sorted out.
+    """
+    if after is not None and page is not None:
+        raise ValueError("give either page or after")
     page, limit = check_paging(page, limit)
-    asc = direction(sort_order, "DESC")
-    order = [sort_key("date", True), sort_key("time", asc)] + [F.col(c).asc_nulls_last() for c in PITCH_TIE_BREAK]
-    return paginate(filter_pitches(pitch, **filters), order, page, limit)
+    columns = [("date", True), ("time", direction(sort_order, "DESC")), *((c, True) for c in PITCH_TIE_BREAK)]
+    order = [sort_key(*c) for c in columns]
+    found = filter_pitches(pitch, **filters)
+    if after is None:
+        return paginate(found, order, page, limit)
+    return paginate(found.where(comes_after(columns, after)), order, 1, limit).withColumn("position", F.col("position") + F.lit(after["position"]))
 
 
 # --- games --------------------------------------------------------------------------

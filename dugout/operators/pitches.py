@@ -15,7 +15,7 @@ to the rows, so any number of update files costs two joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions import cells
@@ -25,6 +25,8 @@ from dugout.operators import projection as P
 
 PITCH_PLAYER_ROLES = (("pitcher_id", "pitcher", "pitcher_team"), ("batter_id", "batter", "batter_team"),
                       ("catcher_id", "catcher", "catcher_team"))
+# Ids by which pitches are looked up; files carry Bloom filters of them.
+LOOKUP_IDS = ("game_id", "pitcher_id", "batter_id", "catcher_id")
 FIELDER_ID_COLUMNS = tuple(f"{p}_player_id" for p in P.FIELDERS)
 ROW_KEY = ["game_id", "pitch_number"]
 APPLY_ORDER = ["effect_seq", "released", "arrival_seq", "line_no"]
@@ -71,7 +73,7 @@ def project_positioning_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFr
     return lines.selectExpr(*[q(c) for c in (*P.LINE_KEY, *keep)], *values, *ids)
 
 
-def inserted_rows(projected_insert_lines: DataFrame, raw_columns) -> DataFrame:
+def inserted_rows(projected_insert_lines: DataFrame, raw_columns, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of insert loads, positioning columns null.
 
     ``source_key`` and ``source_line`` record the inserting file line; they
@@ -79,7 +81,7 @@ def inserted_rows(projected_insert_lines: DataFrame, raw_columns) -> DataFrame:
     """
     pos = [F.lit(None).cast("double" if c in P.POSITION_COLUMNS else "string").alias(c)
            for c in positioning_only_columns()]
-    return projected_insert_lines.select("game_id", "game_date", *pitch_columns(raw_columns), *pos,
+    return projected_insert_lines.select(*keep, "game_id", "game_date", *pitch_columns(raw_columns), *pos,
                                          F.col("file_key").alias("source_key"),
                                          F.col("line_no").alias("source_line"))
 
@@ -92,11 +94,42 @@ def latest_per_pitch(projected: DataFrame, value_cols: list[str], prefix: str) -
             .agg(F.max_by(F.struct(*value_cols), order).alias(prefix), F.max(order).alias(f"{prefix}_order")))
 
 
+def pitch_history(inserted: DataFrame, pitch_updates: DataFrame, positioning_updates: DataFrame, raw_columns) -> DataFrame:
+    """Every state of every stored pitch, with the deliveries between which it held.
+
+    ``inserted`` holds :func:`inserted_rows` with their ``effect_seq``; the
+    updates are projected lines. A row held from delivery ``valid_from`` until
+    ``valid_to`` (exclusive; null for the current one). All changes of a
+    pitch by one delivery count as one.
+    """
+    def changes(lines, columns, prefix):
+        order = F.struct(*[F.col(c) for c in APPLY_ORDER])
+        return lines.where(F.col("pitch_number").isNotNull()).groupBy(*ROW_KEY, "effect_seq").agg(
+            F.max_by(F.struct(*columns), order).alias(prefix), F.max(order).alias(f"{prefix}_order"))
+
+    pcols = [c for c in pitch_columns(raw_columns) if c != "pitch_number"]
+    both = changes(pitch_updates, pcols, "pu").join(
+        changes(positioning_updates, positioning_only_columns() + list(P.SHARED_COLUMNS), "po"), [*ROW_KEY, "effect_seq"], "full")
+    so_far = Window.partitionBy(*ROW_KEY).orderBy("effect_seq").rowsBetween(Window.unboundedPreceding, 0)
+    latest = ["pu", "pu_order", "po", "po_order"]
+    states = both.select(*ROW_KEY, F.col("effect_seq").alias("valid_from"), *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in latest])
+    unchanged = inserted.withColumnRenamed("effect_seq", "valid_from").select(
+        "*", *[F.lit(None).cast(states.schema[c].dataType).alias(c) for c in latest])
+    rows = unchanged.unionByName(inserted.drop("effect_seq").join(states, ROW_KEY))
+    # A file that waited for a delivery takes effect with it: the state in between never held.
+    until = F.lead("valid_from").over(Window.partitionBy("source_key", "source_line").orderBy("valid_from", F.expr("pu IS NOT NULL OR po IS NOT NULL")))
+    return rows.withColumn("valid_to", until).where("valid_to IS NULL OR valid_to > valid_from").selectExpr("valid_from", "valid_to", *updated_columns(raw_columns))
+
+
+def held_at(history: DataFrame, effect_seq: int) -> DataFrame:
+    """The pitch table as delivery ``effect_seq`` left it."""
+    return history.where((F.col("valid_from") <= effect_seq) & (F.col("valid_to").isNull() | (F.col("valid_to") > effect_seq))).drop(
+        "valid_from", "valid_to")
+
+
 def apply_updates(rows: DataFrame, pitch_latest: DataFrame | None, pos_latest: DataFrame | None,
                   raw_columns) -> DataFrame:
     """Overwrite matched rows' columns with the latest update values."""
-    pcols = [c for c in pitch_columns(raw_columns) if c != "pitch_number"]
-    ocols = positioning_only_columns()
     out = rows
     if pitch_latest is not None:
         out = out.join(pitch_latest, ROW_KEY, "left")
@@ -106,6 +139,13 @@ def apply_updates(rows: DataFrame, pitch_latest: DataFrame | None, pos_latest: D
         out = out.join(pos_latest, ROW_KEY, "left")
     else:
         out = out.withColumn("po", F.lit(None)).withColumn("po_order", F.lit(None))
+    return out.selectExpr(*updated_columns(raw_columns))
+
+
+def updated_columns(raw_columns) -> list[str]:
+    """SQL text of a row's columns after its latest updates ``pu`` and ``po``, which may be null."""
+    pcols = [c for c in pitch_columns(raw_columns) if c != "pitch_number"]
+    ocols = positioning_only_columns()
     po_last = "(po IS NOT NULL AND (pu IS NULL OR po_order > pu_order))"
     exprs = []
     for c in table_columns(raw_columns):
@@ -118,4 +158,4 @@ def apply_updates(rows: DataFrame, pitch_latest: DataFrame | None, pos_latest: D
             exprs.append(f"CASE WHEN pu IS NOT NULL THEN pu.{q(c)} ELSE {q(c)} END AS {q(c)}")
         elif c in ocols:
             exprs.append(f"CASE WHEN po IS NOT NULL THEN po.{q(c)} ELSE {q(c)} END AS {q(c)}")
-    return out.selectExpr(*exprs, "source_key", "source_line", "game_date")
+    return [*exprs, "source_key", "source_line", "game_date"]

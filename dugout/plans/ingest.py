@@ -274,7 +274,9 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
     pu = PT.latest_per_pitch(upd_p, pcols, "pu")
     po = PT.latest_per_pitch(ok_o, ocols, "po")
     updated = PT.apply_updates(base, pu, po, raw_cols)
-    writes.append(lambda: store.write_dates(updated, "pitch", run, "game_date"))
+    # A date's rows go to one file, or several if it is large; sorted by game, so that lookups skip most of it.
+    laid_out = updated.hint("rebalance", "game_date").sortWithinPartitions("game_date", "game_id", "pitch_number")
+    writes.append(lambda: store.write_dates(laid_out, "pitch", run, "game_date", PT.LOOKUP_IDS))
 
     # Rejected lines of this run (rejected deliveries are read from the log).
     bad_lines = staged_p.where("bad").select("arrival_seq", "file_key", "line_no").unionByName(
@@ -291,6 +293,21 @@ def apply_effects(store: TableStore, inputs: TrackingInputs, run: int, decisions
         df.unpersist()
 
 
+def pitch_history(store: TableStore, inputs: TrackingInputs) -> DataFrame:
+    """Every state of the stored pitches, from the store's decisions and the lines of its admitted files."""
+    loads = decision_log(store).where(F.col("decision").isin(*A.ADMITTED))
+    keys = loads.select(F.col("key").alias("file_key"))
+    pitch_rows, positioning_rows = lines_of(inputs.pitch_rows, keys), lines_of(inputs.positioning_rows, keys)
+    raw_cols = pitch_rows.columns
+    keep = ("effect_seq", "released", "arrival_seq", "decision", "game_id", "game_date")
+    pitches = _lines(pitch_rows, loads.where(F.col("file_type") == FL.PITCH_DATA)).where(~P.has_bad_cell(P.pitch_column_map(raw_cols)))
+    positions = _lines(positioning_rows, loads.where(F.col("file_type") == FL.POSITIONING)).where(~P.has_bad_cell(P.positioning_column_map()))
+    projected = PT.project_pitch_lines(pitches, keep, raw_cols).checkpoint(eager=True)
+    inserts = projected.where(F.col("decision") == "create")
+    inserted = PT.inserted_rows(inserts, raw_cols, keep=("effect_seq",))
+    return PT.pitch_history(inserted, projected.where(F.col("decision") != "create"), PT.project_positioning_lines(positions, keep), raw_cols)
+
+
 def run_concurrently(actions) -> None:
     """Submit independent Spark actions from threads so their jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

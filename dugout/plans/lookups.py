@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.operators import lookups as LK
 from dugout.plans import ingest as I
@@ -41,12 +42,23 @@ def find_ballparks_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
     return LK.find_ballparks(ballparks, **kwargs)
 
 
-def pitch_table(spark: SparkSession, folder: str) -> DataFrame:
-    return I.loaded(spark, folder).read_dates("pitch")
+def pitch_table(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
+    """The stored pitches; for one game, only the files of its date."""
+    store = I.loaded(spark, folder)
+    pitches = store.read_dates("pitch")
+    if game_id is None:
+        return pitches
+    game = store.read("game").where(F.col("game_id") == game_id).select("date").first()
+    return pitches.where(F.col("game_date") == F.lit(game["date"])) if game else pitches.limit(0)
 
 
 def find_pitches_job(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
-    return LK.find_pitches(pitch_table(spark, folder), **kwargs)
+    return LK.find_pitches(pitch_table(spark, folder, kwargs.get("game_id")), **kwargs)
+
+
+def pitch_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that the stored pitches went through, with the deliveries between which it held."""
+    return I.pitch_history(I.loaded(spark, folder), I.TrackingInputs.from_folder(spark, folder))
 
 
 def count_pages_job(spark: SparkSession, folder: str, lookup: str = "players", limit=None, **filters) -> DataFrame:

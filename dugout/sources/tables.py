@@ -123,15 +123,17 @@ class TableStore:
         return (self.spark.read.option("basePath", self.path(name))
                 .parquet(*[os.path.join(self.path(name), f"run={r}") for r in runs]))
 
-    def write_dates(self, df: DataFrame, name: str, run: int, partition_col: str) -> None:
+    def write_dates(self, df: DataFrame, name: str, run: int, partition_col: str, looked_up: tuple[str, ...] = ()) -> None:
         """Write whole partitions of a large table as ``run`` leaves them.
 
         Partitions that the run did not touch stay where an earlier run wrote
         them. Nothing written before is changed, so a run that stops half-way
-        loses nothing and a retry replaces only its own folder.
+        loses nothing and a retry replaces only its own folder. Files carry
+        Bloom filters of the ``looked_up`` columns.
         """
         self.write(df.limit(0), f"{name}_columns", run)
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(os.path.join(self.path(name), f"run={run}"))
+        options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in looked_up}
+        df.write.mode("overwrite").options(**options).partitionBy(partition_col).parquet(os.path.join(self.path(name), f"run={run}"))
 
     def read_dates(self, name: str, before: int | None = None) -> DataFrame:
         """A table written by :meth:`write_dates`: each partition from the last completed run that wrote it."""

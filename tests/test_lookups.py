@@ -76,3 +76,58 @@ def test_export_writes_json_lines(spark, sf001, tmp_path):
     assert len(returned) == 5
     assert sorted(map(json.dumps, written)) == sorted(map(json.dumps, returned))
     assert all(isinstance(o["game_id"], str) and "pitch_number" in o for o in returned)
+
+
+@pytest.fixture(scope="module")
+def pitches(spark):
+    """Made-up pitches with missing dates and times and equal times."""
+    day = dt.date(2024, 6, 1)
+    rows = [("g1", day, "19:00", "p1", "Ball", 1, "f", 1), ("g1", day, "19:05", "p1", "Ball", 1, "f", 2), ("g1", day, None, "p2", "Out", 2, "f", 3),
+            ("g2", None, "20:00", "p2", "Ball", 1, "h", 1), ("g2", dt.date(2024, 5, 1), "21:00", "p1", "Out", 9, "h", 2),
+            ("g1", day, "19:05", "p2", "Ball", 1, "e", 7)]
+    return spark.createDataFrame(rows, "game_id string, date date, time string, pitcher_id string, pitch_call string, inning int, "
+                                       "source_key string, source_line int")
+
+
+def lines(page):
+    return [r.source_key + str(r.source_line) for r in sorted(page.collect(), key=lambda r: r.position)]
+
+
+def test_pitches_in_order_with_filters(pitches):
+    assert lines(LK.find_pitches(pitches)) == ["h2", "f3", "e7", "f2", "f1", "h1"]
+    assert lines(LK.find_pitches(pitches, sort_order="ASC")) == ["h2", "f1", "e7", "f2", "f3", "h1"]
+    assert lines(LK.find_pitches(pitches, pitcher_id="p1", inning=1)) == ["f2", "f1"]
+    assert lines(LK.find_pitches(pitches, date_range_start="2024-05-01", date_range_end="2024-05-31")) == ["h2"]
+    with pytest.raises(ValueError):
+        LK.find_pitches(pitches, strikes=4)
+
+
+@pytest.mark.parametrize("sort_order", ["ASC", "DESC"])
+def test_pages_after_a_row_equal_numbered_pages(pitches, sort_order):
+    last, found = None, []
+    for page in (1, 2, 3, 4):
+        rows = sorted(LK.find_pitches(pitches, limit=2, sort_order=sort_order, after=last).collect(), key=lambda r: r.position)
+        assert rows == sorted(LK.find_pitches(pitches, page=page, limit=2, sort_order=sort_order).collect(), key=lambda r: r.position)
+        found += rows
+        last = rows[-1] if rows else last
+    assert [r.position for r in found] == [1, 2, 3, 4, 5, 6]
+
+
+def test_players_and_teams(spark):
+    """Made-up league: a stub team without a name, and a team whose ballpark is unknown."""
+    teams = spark.createDataFrame([("t1", "OAK", "Owls", "North", "Oak Park", False), ("t2", "ELM", "Elks", "South", "Gone", False),
+                                   ("t3", "XXX", None, None, None, True)],
+                                  "team_id string, team_code string, team_name string, league string, home_ballpark_name string, stub boolean")
+    players = spark.createDataFrame([("1", "Ray, Al", "OAK", "Right", None), ("2", "Poe, Bo", "ELM", None, "Switch"), ("3", "Orr, Di", "XXX", None, None),
+                                     ("4", "Fox, Cy", None, None, None)],
+                                    "player_id string, player_name string, team_code string, player_pitching_handedness string, "
+                                    "player_batting_handedness string")
+    parks = spark.createDataFrame([("b1", "Oak Park", "Ashton", "IL")], "ballpark_id string, ballpark_name string, city string, state string")
+
+    def names(**filters):
+        return [(r.player_name, r.team_name) for r in LK.find_players(players, teams, **filters).orderBy("position").collect()]
+
+    assert names() == [("Fox, Cy", None), ("Orr, Di", None), ("Poe, Bo", "Elks"), ("Ray, Al", "Owls")]
+    assert names(team_name="Ow") == [("Ray, Al", "Owls")] and names(player_name="o", sort_order="DESC") == [("Poe, Bo", "Elks"), ("Fox, Cy", None)]
+    found = LK.find_teams(teams, parks).collect()
+    assert [(r.team_name, r.ballpark.ballpark_name, r.ballpark.city) for r in found] == [("Owls", "Oak Park", "Ashton")]

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from dugout.operators import pitches as PT
 from dugout.operators import projection as P
 from dugout.plans import csv_load, ingest as I
 from dugout.sources.tables import TableStore
@@ -85,6 +86,18 @@ def test_pitches_are_inserted_then_updated(two_days):
         (1, "19:00:01.11", None, None, 90.5, "first,\nsecond", "Left", 80.25), (2, None, "Double", None, 91.0, None, "Right", None)]
 
 
+def test_history_holds_every_version(two_days, spark):
+    store, _ = two_days
+    lines = [spark.read.parquet(store.path(f"{kind}_lines/run=0")).unionByName(spark.read.parquet(store.path(f"{kind}_lines/run=1")))
+             .distinct() for kind in ("pitch", "positioning")]
+    history = I.pitch_history(store, I.TrackingInputs(None, *lines, None)).checkpoint()
+    assert {(r.pitch_number, r.valid_from, r.valid_to) for r in history.collect()} == {(1, 2, None), (2, 2, 4), (2, 4, None)}
+    for seq, version in ((2, 0), (3, 0), (4, 1), (99, 1)):
+        tables = store.version(version).read_dates("pitch")
+        assert sorted(map(str, PT.held_at(history, seq).select(*tables.columns).collect())) == sorted(map(str, tables.collect()))
+    assert PT.held_at(history, 1).count() == 0
+
+
 def test_games_teams_and_players(two_days):
     store, _ = two_days
     assert [(v.read("game").count(), v.read("game").first().verified) for v in (store.version(0), store.version(1))] == [(1, False), (1, True)]
