@@ -262,3 +262,28 @@ def approx_unique_launches(launches: DataFrame, lg_config_k: int = 14) -> DataFr
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_config_k)).cast("double")
         .alias("approx_unique_users"),
     )
+
+
+def widgets_used_together(launches: DataFrame) -> DataFrame:
+    """For each two widgets with common users: how many, their share of the first one's users, and how far above chance that is.
+
+    Users of the same widgets count as one row before pairs are formed, and a
+    user's row is never longer than the list of widgets.
+    """
+    used = launches.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sort_array(F.collect_set("widget_id")).alias("widgets"))
+    alike = used.groupBy("widgets").agg(F.count(F.lit(1)).alias("users"))
+    first = alike.select("users", "widgets", F.posexplode("widgets").alias("i", "a"))
+    # The pair of a widget with itself counts its users.
+    pairs = first.select("users", "a", F.explode(F.expr("slice(widgets, i + 1, size(widgets))")).alias("b")).groupBy("a", "b").agg(
+        F.sum("users").alias("common_users"))
+    both = pairs.where("a <> b").select(F.inline(F.array(
+        F.struct(F.col("a").alias("widget_id"), F.col("b").alias("other_widget_id"), "common_users"),
+        F.struct(F.col("b").alias("widget_id"), F.col("a").alias("other_widget_id"), "common_users"))))
+    own = pairs.where("a = b")
+    everyone = alike.agg(F.sum("users").alias("everyone"))
+    # One row, and one row for each widget.
+    sizes = own.select(F.col("a").alias("other_widget_id"), F.col("common_users").alias("other_users"))
+    return both.join(own.select(F.col("a").alias("widget_id"), F.col("common_users").alias("own_users")), "widget_id").join(
+        sizes, "other_widget_id").join(F.broadcast(everyone)).select(
+        "widget_id", "other_widget_id", "common_users", (F.col("common_users") / F.col("own_users")).alias("share"),
+        (F.col("common_users") * F.col("everyone") / (F.col("own_users") * F.col("other_users"))).alias("lift"))

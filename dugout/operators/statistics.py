@@ -26,21 +26,24 @@ def side_at_bat(top: str, bottom: str) -> Column:
     return F.when(half == "Top", F.col(top)).when(half == "Bottom", F.col(bottom))
 
 
-def single_pitches(pitches: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+def single_pitches(pitches: DataFrame, games: DataFrame, players: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
     """One row per pitch of a game, with player names and the game's key.
 
     Rows equal in game and pitch number are one pitch with the largest value of
-    each column. Rows without a pitch number are pitches of their own.
+    each column. Rows without a pitch number are pitches of their own. ``further``
+    names columns to keep beside the usual ones.
     """
+    values = [*PITCH_VALUES, *further]
+
     def names(role):
         return players.select(F.col("player_id").alias(f"{role}_id"), F.col("player_name").alias(f"{role}_name"))
 
     named = pitches.select(
-        "game_id", "pitch_number", "batter_id", "pitcher_id", *PITCH_VALUES,
+        "game_id", "pitch_number", "batter_id", "pitcher_id", *values,
         F.when(F.col("pitch_number").isNull(), F.struct("source_key", "source_line")).alias("unnumbered"))
     named = named.join(names("batter"), "batter_id", "left").join(names("pitcher"), "pitcher_id", "left")
     single = named.groupBy("game_id", "pitch_number", "unnumbered").agg(
-        *[F.max(c).alias(c) for c in (*PITCH_VALUES, "batter_name", "pitcher_name")])
+        *[F.max(c).alias(c) for c in (*values, "batter_name", "pitcher_name")])
     keys = games.select("game_id", "home_team_code", "visiting_team_code", F.col("date").alias("game_date"), "daily_game_number")
     return single.drop("unnumbered").join(keys, "game_id")
 
@@ -148,3 +151,66 @@ def untracked_games(scores: DataFrame, tracked: DataFrame, teams: DataFrame) ->
         F.count(F.lit(1)).alias("tracked_games"))
     return played.join(known, values, "left").fillna(0, ["tracked_games"]).withColumn(
         "missing_games", F.col("played_games") - F.col("tracked_games")).where("missing_games > 0")
+
+
+def pitcher_workload(single: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pitcher's games with pitches, rest before, pitches of the last seven days and change of fastball speed.
+
+    Rest and speed are compared with games of a lower date and game number, speed within the calendar year.
+    """
+    thrown = with_person(single.where("pitcher_name is not null"), "pitcher_name", records)
+    fastball = F.when(F.col("auto_pitch_type") == "Four-Seam", F.col("rel_speed"))
+    games = thrown.groupBy("pitcher_name", *GAME).agg(
+        F.count(F.lit(1)).alias("pitches"), F.sum(fastball).alias("speeds"), F.count(fastball).alias("fastballs"))
+    day = F.datediff("game_date", F.lit("1970-01-01").cast("date")).cast("bigint")
+    # Days and game numbers (one digit) as one number, so that two games of equal rank do not precede each other.
+    earlier = Window.orderBy(day * 10 + F.col("daily_game_number")).rangeBetween(Window.unboundedPreceding, -1)
+    before = earlier.partitionBy("pitcher_name")
+    this_year = earlier.partitionBy("pitcher_name", F.year("game_date"))
+    week = Window.partitionBy("pitcher_name").orderBy(day).rangeBetween(-6, 0)
+    speed = F.try_divide("speeds", "fastballs")
+    return games.select(
+        "pitcher_name", *GAME, "pitches", F.datediff("game_date", F.max("game_date").over(before)).alias("days_rest"),
+        F.sum("pitches").over(week).alias("pitches_7_days"), speed.alias("fastball_speed"),
+        (speed - F.try_divide(F.sum("speeds").over(this_year), F.sum("fastballs").over(this_year))).alias("speed_change"))
+
+
+def shift_results(single: DataFrame, records: DataFrame) -> DataFrame:
+    """Hits among each batter's balls in play that a fielder could reach, by side and defensive shift.
+
+    ``single`` must also hold ``batter_side``, ``detected_shift`` and ``positioned`` (a fielder's position is known).
+    """
+    in_play = single.where((F.col("pitch_call") == "InPlay") & F.col("positioned") & ~F.col("play_result").isin("Undefined", "HomeRun")
+                           & F.col("batter_name").isNotNull())
+    hit = F.col("play_result").isin([h for h in HIT_BASES if h != "HomeRun"])
+    return with_person(in_play, "batter_name", records).groupBy("batter_name", "batter_side", "detected_shift").agg(
+        F.count(F.lit(1)).alias("balls_in_play"), F.count_if(hit).alias("hits")).withColumn(
+        "hit_rate", F.col("hits") / F.col("balls_in_play"))
+
+
+def season_standings(scores: DataFrame, teams: DataFrame) -> DataFrame:
+    """Wins, losses, runs and games behind of each team by season, from flattened feed games (all fetches).
+
+    A game counts with its last final score; date and names are the last known ones.
+    """
+    order = F.struct("last_updated", "fetch_id", "position")
+    final = (F.col("game_status") == "Final") & F.col("home_team_score").isNotNull() & F.col("visiting_team_score").isNotNull()
+    known = ["date", "home_team_name", "visiting_team_name"]
+    games = scores.groupBy("game_id").agg(
+        F.max_by(F.struct("home_team_score", "visiting_team_score"), F.when(final, order)).alias("score"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in known]).dropna(subset=["score", *known])
+
+    def side(own, other):
+        return F.struct(F.col(f"{own}_team_name").alias("team_name"), F.col(f"score.{own}_team_score").alias("own"),
+                        F.col(f"score.{other}_team_score").alias("other"))
+
+    lines = games.select(F.year("date").alias("season"), F.inline(F.array(side("home", "visiting"), side("visiting", "home"))))
+    table = lines.groupBy("season", "team_name").agg(
+        F.count_if(F.col("own") > F.col("other")).alias("wins"), F.count_if(F.col("own") < F.col("other")).alias("losses"),
+        F.count_if(F.col("own") == F.col("other")).alias("ties"), F.sum("own").alias("runs_for"), F.sum("other").alias("runs_against"))
+    leagues = teams.where("team_name is not null").groupBy("team_name").agg(F.min_by(F.lower("league"), "team_code").alias("league"))
+    ahead = F.col("wins") - F.col("losses")
+    best = F.max(ahead).over(Window.partitionBy("season", "league"))
+    return table.join(leagues, "team_name", "left").select(
+        "season", "team_name", "league", "wins", "losses", "ties", F.try_divide("wins", F.col("wins") + F.col("losses")).alias("win_pct"),
+        ((best - ahead) / 2).alias("games_behind"), "runs_for", "runs_against")

@@ -60,6 +60,10 @@ def all_time_launch_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.all_time_launch_metrics(_launches(spark, folder))
 
 
+def widgets_used_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return L.widgets_used_together(_launches(spark, folder))
+
+
 def run_metrics(store: TableStore, launches: DataFrame, as_of) -> DataFrame:
     """One metrics run merged into the ``widget_metrics`` table of ``store``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators import admission as A
 from dugout.operators import statistics as ST
+from dugout.operators.projection import POSITION_COLUMNS
 from dugout.plans import ingest as I
 from dugout.plans.feeds import flatten_scores_job
 from dugout.sources.tables import TableStore, read_raw
@@ -44,6 +45,27 @@ def pitcher_arsenal_job(spark: SparkSession, folder: str) -> DataFrame:
     return ST.pitcher_arsenal(_single(store), _records(spark, folder, store))
 
 
+def pitcher_workload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pitches, rest and fastball speed of each pitcher by game."""
+    store = I.loaded(spark, folder)
+    return ST.pitcher_workload(_single(store), _records(spark, folder, store))
+
+
+def shift_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of each batter's balls in play under each defensive shift."""
+    store = I.loaded(spark, folder)
+    positioned = F.coalesce(*POSITION_COLUMNS).isNotNull().alias("positioned")
+    single = ST.single_pitches(store.read_dates("pitch").select("*", positioned), store.read("game"), store.read("player"),
+                               ("batter_side", "detected_shift", "positioned"))
+    return ST.shift_results(single, _records(spark, folder, store))
+
+
+def season_standings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings of each season from the fetched game results."""
+    teams, _ = I.seed_tables(read_raw(spark, folder, "seed_docs"))
+    return ST.season_standings(flatten_scores_job(spark, folder), teams)
+
+
 def untracked_games_job(spark: SparkSession, folder: str) -> DataFrame:
     """Finished games whose tracking files are missing."""
     store = I.loaded(spark, folder)

@@ -80,3 +80,48 @@ def test_retention_equals_statement(spark, data_root):
     columns = [c[0] for c in result.description]
     want = sorted(result.fetchall())
     assert want and sorted(map(tuple, launches.widget_retention_job(spark, folder).select(*columns).collect())) == want
+
+
+def test_workload(spark):
+    """Two games on one day, one six and one seven days later, and one in the next year."""
+    games = [(DAY, 1, [90.0, 92.0]), (DAY, 2, [None]), (DAY + dt.timedelta(6), 1, [95.0]), (DAY + dt.timedelta(7), 1, [88.0, 90.0, 92.0]),
+             (DAY + dt.timedelta(365), 1, [93.0])]
+    rows = [(name, "HOM", "VIS", day, n, "Four-Seam", v) for day, n, speeds in games for v, name in zip(speeds, ["Cey, Di", "CEY, Di", "Cey, Di"])]
+    rows.append((None, "HOM", "VIS", DAY, 1, "Four-Seam", 99.0))
+    single = spark.createDataFrame(rows, "pitcher_name string, home_team_code string, visiting_team_code string, game_date date, "
+                                         "daily_game_number int, auto_pitch_type string, rel_speed double")
+    people = spark.createDataFrame([("Cey, Di", "Cey, Di"), ("CEY, Di", "Cey, Di")], RECORDS)
+    got = [tuple(r)[5:] for r in ST.pitcher_workload(single, people).orderBy("game_date", "daily_game_number").collect()]
+    assert got == [(2, None, 3, 91.0, None), (1, 0, 3, None, None), (1, 6, 4, 95.0, 4.0), (3, 1, 4, 90.0, 90.0 - 277 / 3), (1, 358, 1, 93.0, None)]
+
+
+def test_shifts(spark):
+    rows = [("Alm, Bo", "Left", None, True, "InPlay", "Single"), ("Alm, Bo", "Left", None, True, "InPlay", "Error"),
+            ("Alm, Bo", "Left", "Infield", True, "InPlay", "Out"), ("Alm, Bo", "Left", None, True, "InPlay", "HomeRun"),
+            ("Alm, Bo", "Left", None, False, "InPlay", "Single"), ("Alm, Bo", "Left", None, True, "InPlay", None), (None, "Left", None, True, "InPlay", "Out")]
+    single = spark.createDataFrame(rows, "batter_name string, batter_side string, detected_shift string, positioned boolean, pitch_call string, play_result string")
+    assert {tuple(r) for r in ST.shift_results(single, records(spark)).collect()} == {
+        ("Alm, Bo", "Left", None, 2, 1, 0.5), ("Alm, Bo", "Left", "Infield", 1, 0, 0.0)}
+
+
+def test_standings(spark):
+    """A corrected score, a score after the final one that is not final, a missing name, and a tie."""
+    def fetch(n, game, home, away, h, a, status="Final", date=DAY):
+        return (game, date, home, away, h, a, status, dt.datetime(2024, 7, 1), n, 0)
+    rows = [fetch(1, "1", "Owls", "Elks", 3, 2), fetch(2, "1", None, "Elks", 1, 2), fetch(3, "1", "Owls", None, 9, 9, "Delayed"),
+            fetch(4, "2", "Owls", "Jays", 4, 4), fetch(5, "3", "Owls", None, 4, 0), fetch(6, "4", "Elks", "Owls", 5, 0), fetch(7, "5", "Owls", "Elks", None, 1)]
+    scores = spark.createDataFrame(rows, "game_id string, date date, home_team_name string, visiting_team_name string, home_team_score int, "
+                                         "visiting_team_score int, game_status string, last_updated timestamp_ntz, fetch_id bigint, position int")
+    teams = spark.createDataFrame([("OAK", "Owls", "North"), ("ELM", "Elks", "NORTH"), ("AAA", "Elks", "north")], "team_code string, team_name string, league string")
+    assert {tuple(r) for r in ST.season_standings(scores, teams).collect()} == {
+        (2024, "Elks", "north", 2, 0, 0, 1.0, 0.0, 7, 1), (2024, "Owls", "north", 0, 2, 1, 0.0, 2.0, 5, 11), (2024, "Jays", None, 0, 0, 1, None, 0.0, 4, 4)}
+
+
+def test_widgets_used_together(spark):
+    from dugout.operators.launches import widgets_used_together
+    rows = [("a", 1), ("b", 1), ("b", 1), ("a", 2), ("b", 2), ("c", 2), ("a", 3), ("d", 4), ("d", None), ("a", None)]
+    users = {w: {u for x, u in rows if x == w and u} for w, _ in rows}
+    want = {(x, y): (len(users[x] & users[y]), len(users[x] & users[y]) / len(users[x]), len(users[x] & users[y]) * 4 / len(users[x]) / len(users[y]))
+            for x in users for y in users if x != y and users[x] & users[y]}
+    got = widgets_used_together(spark.createDataFrame(rows, "widget_id string, user_id bigint"))
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == {k: pytest.approx(v) for k, v in want.items()}
