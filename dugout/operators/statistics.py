@@ -175,6 +175,26 @@ def pitcher_workload(single: DataFrame, records: DataFrame) -> DataFrame:
         (speed - F.try_divide(F.sum("speeds").over(this_year), F.sum("fastballs").over(this_year))).alias("speed_change"))
 
 
+def pitch_run_values(single: DataFrame) -> DataFrame:
+    """What each pitch was worth in runs, given outs and count; positive values favour the batter.
+
+    ``single`` must also hold ``outs``, ``balls`` and ``strikes``, the situation
+    before the pitch. A situation is worth the runs that on average still fell
+    in the half-inning. A pitch is worth its own runs and what it changed in that.
+    Pitches whose number, half-inning or situation is not known are left out.
+    """
+    situation = ["outs", "balls", "strikes"]
+    half = Window.partitionBy(*GAME, "inning", "top_or_bottom").orderBy("pitch_number")
+    runs = F.coalesce("runs_scored", F.lit(0)).cast("bigint")
+    known = single.dropna(subset=["pitch_number", "inning", "top_or_bottom", *situation]).select(
+        *GAME, "inning", "top_or_bottom", "pitch_number", *situation, runs.alias("runs"))
+    to_come = known.withColumn("to_come", F.sum("runs").over(half.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    worth = to_come.groupBy(*situation).agg((F.sum("to_come") / F.count(F.lit(1))).alias("expected_runs"))
+    after = F.coalesce(F.lead("expected_runs").over(half), F.lit(0.0))
+    return known.join(worth, situation).withColumn("run_value", F.col("runs") + after - F.col("expected_runs")).select(
+        *GAME, "pitch_number", *situation, "expected_runs", "run_value")
+
+
 def shift_results(single: DataFrame, records: DataFrame) -> DataFrame:
     """Hits among each batter's balls in play that a fielder could reach, by side and defensive shift.
 

@@ -51,6 +51,13 @@ def pitcher_workload_job(spark: SparkSession, folder: str) -> DataFrame:
     return ST.pitcher_workload(_single(store), _records(spark, folder, store))
 
 
+def pitch_run_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that each pitch was worth, given outs and count."""
+    store = I.loaded(spark, folder)
+    return ST.pitch_run_values(ST.single_pitches(
+        store.read_dates("pitch"), store.read("game"), store.read("player"), ("outs", "balls", "strikes")))
+
+
 def shift_results_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of each batter's balls in play under each defensive shift."""
     store = I.loaded(spark, folder)

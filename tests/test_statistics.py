@@ -95,6 +95,19 @@ def test_workload(spark):
     assert got == [(2, None, 3, 91.0, None), (1, 0, 3, None, None), (1, 6, 4, 95.0, 4.0), (3, 1, 4, 90.0, 90.0 - 277 / 3), (1, 358, 1, 93.0, None)]
 
 
+def test_run_values(spark):
+    """Two made-up half-innings: a walk and a home run, then a strike and an out; one pitch without a count."""
+    rows = [(1, 1, "Top", 0, 0, 0, None), (2, 1, "Top", 0, 1, 0, 0), (3, 1, "Top", 0, 0, 0, 2), (4, 1, "Top", 0, None, 0, 5),
+            (5, 1, "Bottom", 0, 0, 0, 0), (6, 1, "Bottom", 0, 0, 1, 1), (None, 1, "Bottom", 0, 0, 0, 9), (7, None, "Bottom", 0, 0, 0, 9)]
+    single = spark.createDataFrame([("HOM", "VIS", DAY, 1, *r) for r in rows], "home_team_code string, visiting_team_code string, game_date date, "
+                                   "daily_game_number int, pitch_number int, inning int, top_or_bottom string, outs int, balls int, strikes int, runs_scored int")
+    first = (2 + 2 + 1) / 3
+    assert [tuple(r)[4:] for r in ST.pitch_run_values(single).orderBy("pitch_number").collect()] == [
+        (1, 0, 0, 0, first, 2 - first), (2, 0, 1, 0, 2.0, first - 2), (3, 0, 0, 0, first, 2 - first),
+        (5, 0, 0, 0, first, 1 - first), (6, 0, 0, 1, 1.0, 0.0)]
+    assert ST.pitch_run_values(single.limit(0)).count() == 0
+
+
 def test_shifts(spark):
     rows = [("Alm, Bo", "Left", None, True, "InPlay", "Single"), ("Alm, Bo", "Left", None, True, "InPlay", "Error"),
             ("Alm, Bo", "Left", "Infield", True, "InPlay", "Out"), ("Alm, Bo", "Left", None, True, "InPlay", "HomeRun"),
