@@ -85,3 +85,17 @@ def test_large_groups_of_near_vectors_are_split(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "PART", 50)
     got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
     assert {(r.n_links, r.component) for r in got} == {(299, 0)} and len(got) == 300
+
+
+def test_leaves_of_deep_trees_hold_the_near_vectors(spark, monkeypatch):
+    """Made-up vectors in trees of seven cuts: links are those of a comparison of all pairs, but for one in a hundred."""
+    monkeypatch.setattr(embeddings, "LEAF", 25)
+    r = np.random.default_rng(6)
+    base = r.standard_normal((2000, 32))
+    v = np.concatenate([base, *(base[:500] + s * r.standard_normal((500, 32)) for s in (0.05, 0.19))])
+    got = {x.id: x.n_links for x in embeddings.near_duplicates(spark.createDataFrame(
+        [(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>, label int")).collect()}
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    links = (v @ v.T >= 0.98).sum(axis=1) - 1
+    assert all(got[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(got.values()) >= 0.99 * links.sum() > 1000
