@@ -47,6 +47,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, whose column ``n`` says how many rows each key has.
+
+    Keys that hold over a thousandth of these rows are fewer than a thousand. They are
+    looked up where the rows lie, so that none of them fills a task. Both
+    tables are read more than once and should be stored ones.
+    """
+    most = (table.agg(F.sum("n")).first()[0] or 0) / 1000
+    common = table.where(F.col("n") > most)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(table.where(F.col("n") <= most), key)
+    return rows.join(F.broadcast(common), key).unionByName(others)
+
+
 def sealed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``df`` with a column that is worked out once for each row.
 

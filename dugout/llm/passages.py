@@ -13,6 +13,11 @@ combined by loser trees that go on comparing where the known common prefix
 ends. Suffixes that share an anchor then stand together, with the bytes before
 them, and every string around the anchor that an earlier document holds is marked.
 
+Anchors of widespread passages have more suffixes than a task should merge. These
+are thinned out first: of those with equal surroundings only the earliest goes
+on. What is left is told apart by more of the bytes around the anchor, for ever
+shorter ranges of strings, until each group is small enough to be merged.
+
 Null and empty texts, and texts below ``LENGTH`` bytes, lose nothing. Of equal
 texts all but that with the smallest id lose everything. A null id sorts first;
 rows equal in id and text are one document.
@@ -20,23 +25,26 @@ rows equal in id and text are one document.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import prepare, stored
+from dugout.llm.common import looked_up, prepare, stored
 
 LENGTH = 100
 GRAM = 24
 BEFORE = LENGTH - GRAM
 #: Suffixes sorted at once by a task, and merged in one call, about.
 RUN = 100_000
+#: Anchors with more suffixes than this are thinned out and split before they are merged.
+FREQUENT = 20_000
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_HASH = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+CONTEXT_SCHEMA = "doc bigint, version bigint, place bigint, before int, size int, around binary"
 RUN_SCHEMA = "bucket int, shared binary, sizes binary, tails binary, before binary, before_sizes binary, docs binary, versions binary, places binary"
 
 
@@ -94,10 +102,52 @@ def front_coded(bucket: int, rows: np.ndarray, suffixes, sizes, before, before_s
                                             docs[rows], versions[rows], places[rows])))
 
 
-def sorted_runs(buckets: int):
-    """Function from documents with their repeated anchors to front-coded runs."""
+def surroundings(frames):
+    """``(doc, version, places, around, before, size)`` of the anchors of texts, some at a time.
+
+    ``around`` holds the bytes before and after each anchor, ``before`` and ``size`` say how many of them the text has.
+    """
+    last = None
+    for frame in frames:
+        for doc, version, text, places in frame.itertuples(index=False):
+            # Repeated rows mostly follow each other; those that do not are left out when suffixes have met.
+            if (doc, version) == last:
+                continue
+            last = doc, version
+            data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
+            places = np.asarray(places, dtype=np.int64)
+            padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+            for part in np.split(places, range(RUN, len(places), RUN)):
+                around = padded[part[:, None] + np.arange(BEFORE + LENGTH)]
+                yield doc, version, part, around, np.minimum(part, BEFORE), np.minimum(len(data) - part, LENGTH)
+
+
+def contexts(frames):
+    """The surroundings of anchors as rows."""
+    for doc, version, places, around, before, size in surroundings(frames):
+        yield pd.DataFrame({"doc": doc, "version": version, "place": places, "before": before, "size": size,
+                            "around": [a.tobytes() for a in around]})
+
+
+def from_texts(frames):
+    """Columns of suffixes at the anchors of texts; those of one anchor meet."""
+    for doc, version, places, around, before, size in surroundings(frames):
+        gram = string_hashes(around[:, BEFORE:BEFORE + GRAM], GRAM).ravel()
+        yield around[:, BEFORE:], size, around[:, :BEFORE], before, np.full(len(places), doc), np.full(len(places), version), places, gram
+
+
+def from_contexts(frames):
+    """Columns of suffixes given with their surroundings; those of one ``core`` meet."""
+    for f in frames:
+        around = np.frombuffer(b"".join(f["around"]), dtype=np.uint8).reshape(-1, BEFORE + LENGTH)
+        doc, version, place, before, size = (f[c].to_numpy().astype(np.int64) for c in ("doc", "version", "place", "before", "size"))
+        yield around[:, BEFORE:], size, around[:, :BEFORE], before, doc, version, place, f["core"].to_numpy().view(np.uint64)
+
+
+def sorted_runs(buckets: int, suffixes_of):
+    """Function from the rows that ``suffixes_of`` reads to front-coded runs."""
     def runs(frames):
-        held, n, last = [], 0, None
+        held, n = [], 0
 
         def flush():
             columns = [np.concatenate(c) for c in zip(*held)]
@@ -110,24 +160,12 @@ def sorted_runs(buckets: int):
             held.clear()
             return pd.DataFrame(rows, columns=[c.split()[0] for c in RUN_SCHEMA.split(", ")])
 
-        for frame in frames:
-            for doc, version, text, places in frame.itertuples(index=False):
-                # Repeated rows mostly follow each other; those that do not are left out when suffixes have met.
-                if (doc, version) == last:
-                    continue
-                last = doc, version
-                data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-                places = np.asarray(places, dtype=np.int64)
-                padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-                for part in np.split(places, range(RUN, len(places), RUN)):
-                    around = padded[part[:, None] + np.arange(BEFORE + LENGTH)]
-                    gram = string_hashes(around[:, BEFORE:BEFORE + GRAM], GRAM).ravel()
-                    held.append((around[:, BEFORE:], np.minimum(len(data) - part, LENGTH), around[:, :BEFORE], np.minimum(part, BEFORE),
-                                 np.full(len(part), doc), np.full(len(part), version), part, gram))
-                    n += len(part)
-                    if n >= RUN:
-                        yield flush()
-                        n = 0
+        for part in suffixes_of(frames):
+            held.append(part)
+            n += len(part[0])
+            if n >= RUN:
+                yield flush()
+                n = 0
         if n:
             yield flush()
     return runs
@@ -232,6 +270,55 @@ def marked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[rows][hit], "version": versions[rows][hit], "start": at - high[hit], "end": at - low[hit] + LENGTH})
 
 
+def thinned(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits the suffixes of frequent anchors into groups small enough to be merged.
+
+    Returns the ``(doc, version, start, end)`` already known to be repeated, and
+    the suffixes to merge, with the ``core`` that those of a group share.
+
+    A string of ``LENGTH`` bytes starts up to ``BEFORE`` bytes before its anchor. For a
+    range of such starts, all strings hold the same core around the anchor, and
+    none goes beyond some extent. Suffixes equal over the extent repeat the
+    earliest of them; those of different cores have no string in common. Groups
+    that stay large are looked at again for each half of the range. At a
+    range of one start, core and extent are one, so no group is left.
+    """
+    gone, left = [], []
+    level = suffixes.withColumns({"low": F.lit(0), "high": F.lit(BEFORE)})
+    while level is not None:
+        # The range of starts, cut where the text begins or ends.
+        level = level.withColumns({"nearest": F.greatest("low", LENGTH - F.col("size")), "farthest": F.least("high", "before")}).where(
+            "nearest <= farthest")
+
+        def piece(back, end):
+            return F.substring("around", BEFORE + 1 - back, back + LENGTH - end)
+
+        level = stored(level.withColumns({
+            "core": F.xxhash64("low", "high", piece(F.col("low"), F.col("high"))),
+            "extent": F.xxhash64("low", "high", "nearest", "farthest", piece(F.col("farthest"), F.col("nearest")))}), "frequent-suffixes")
+        earliest = stored(level.groupBy("extent").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+            "doc", "version", "place", "before", "size", "around", "low", "high", "core")).alias("first")), "earliest-suffixes")
+        repeated = earliest.where("n > 1").select("extent", "n", F.struct("first.doc", "first.version", "first.place").alias("first"))
+        gone.append(looked_up(level, repeated, "extent").where(F.struct("doc", "version", "place") != F.col("first")).select(
+            "doc", "version", (F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + LENGTH).alias("end")))
+        rest = earliest.select("first.*")
+        groups = stored(rest.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "suffix-groups")
+        met = looked_up(rest, groups, "core")
+        left.append(met.where(F.col("n") <= FREQUENT).select("doc", "version", "place", "before", "size", "around", "core"))
+        level = None
+        if not groups.where(F.col("n") > FREQUENT).isEmpty():
+            middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+            halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+            level = met.where(F.col("n") > FREQUENT).select("doc", "version", "place", "before", "size", "around", F.inline(halves))
+    return reduce(DataFrame.unionByName, gone), reduce(DataFrame.unionByName, left)
+
+
+def merged_spans(suffixes: DataFrame, suffixes_of, n: int) -> DataFrame:
+    """``(doc, version, start, end)`` of what is repeated around ``n`` suffixes, sorted in runs and merged."""
+    return suffixes.mapInPandas(sorted_runs(n // RUN + 1, suffixes_of), RUN_SCHEMA).groupBy("bucket").applyInPandas(
+        lambda g: marked(g.drop(columns="bucket")), "doc bigint, version bigint, start bigint, end bigint")
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc, version, spans)`` of the documents that lose bytes: separate spans in order, ends exclusive.
 
@@ -249,17 +336,26 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     rows = docs.where(F.octet_length(text) >= LENGTH).select(
         F.coalesce(F.col(id_col), F.lit(-(1 << 63))).cast("bigint").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     digests = stored(rows.select("doc", "version", F.unhex(F.md5("text")).alias("same"), F.octet_length("text").cast("bigint").alias("size")), "digests")
-    first = digests.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("same", "first")
-    copies = stored(digests.join(first, "same").where("doc > first").select("doc", "version", "size").distinct(), "text-copies")
+    first = stored(digests.groupBy("same").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n")).where(
+        "first < last"), "first-copies")
+    copies = stored(looked_up(digests, first, "same").where("doc > first").select("doc", "version", "size").distinct(), "text-copies")
     single = rows.join(copies, ["doc", "version"], "left_anti")
 
     every = stored(single.select("doc", "version", F.inline(found("text"))).distinct(), "anchors")
-    twice = every.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
-    again = stored(every.join(twice, "h").groupBy("doc", "version").agg(F.collect_list("place").alias("places")), "anchors-again")
-    n = again.agg(F.sum(F.size("places"))).first()[0] or 0
-    runs = rows.join(again, ["doc", "version"]).select("doc", "version", "text", "places").mapInPandas(sorted_runs(n // RUN + 1), RUN_SCHEMA)
-    spans = runs.groupBy("bucket").applyInPandas(
-        lambda g: marked(g.drop(columns="bucket")), "doc bigint, version bigint, start bigint, end bigint")
+    counts = stored(every.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor-counts")
+    frequent = F.col("n") > FREQUENT
+    again = stored(looked_up(every, counts, "h").groupBy("doc", "version").agg(
+        F.collect_list(F.when(~frequent, F.col("place"))).alias("places"), F.collect_list(F.when(frequent, F.col("place"))).alias("often")),
+        "anchors-again")
+
+    def texts_with(places: str) -> DataFrame:
+        return rows.join(again.where(F.size(places) > 0), ["doc", "version"]).select("doc", "version", "text", places)
+
+    spans = merged_spans(texts_with("places"), from_texts, again.agg(F.sum(F.size("places"))).first()[0] or 0)
+    if not counts.where(frequent).isEmpty():
+        gone, left = thinned(texts_with("often").mapInPandas(contexts, CONTEXT_SCHEMA))
+        left = stored(left, "thinned-suffixes")
+        spans = spans.unionByName(gone).unionByName(merged_spans(left, from_contexts, left.count()))
     spans = spans.unionByName(copies.select("doc", "version", F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end")))
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint>>")

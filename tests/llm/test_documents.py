@@ -103,6 +103,21 @@ def assert_links(texts, documents, size, percent):
 
 
 def test_repeated_passages(documents, texts):
+    assert_repeats_go(documents, texts)
+
+
+@pytest.mark.parametrize("frequent", [2, 12])
+def test_widespread_passages_are_split(documents, monkeypatch, frequent):
+    """Made-up texts that share a passage, whole or cut at either end, some with the same words around it."""
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    r, passage = random.Random(12), prose(2, 60)
+    texts = [prose(20 + i % 30, 12)[r.randint(0, 9):] + passage[r.choice([0, 0, 3, 90]):len(passage) - r.choice([0, 0, 5, 120])] + prose(60 + i % 7, 9)
+             for i in range(80)]
+    assert_repeats_go(documents, texts + [passage, passage[:130], passage[-130:], passage * 3])
+
+
+def assert_repeats_go(documents, texts):
+    """Compares what is left with a search for every string of 100 bytes."""
     seen, want = set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
