@@ -123,10 +123,22 @@ def surroundings(frames):
 
 
 def contexts(frames):
-    """The surroundings of anchors as rows."""
+    """The surroundings of anchors as rows, those of many texts at once."""
+    held, n = [], 0
+
+    def flush():
+        columns = [np.concatenate(c) for c in zip(*held)]
+        held.clear()
+        return pd.DataFrame(dict(zip(["doc", "version", "place", "before", "size"], columns))).assign(around=[a.tobytes() for a in columns[-1]])
+
     for doc, version, places, around, before, size in surroundings(frames):
-        yield pd.DataFrame({"doc": doc, "version": version, "place": places, "before": before, "size": size,
-                            "around": [a.tobytes() for a in around]})
+        held.append((np.full(len(places), doc), np.full(len(places), version), places, before, size, around))
+        n += len(places)
+        if n >= RUN // 10:
+            yield flush()
+            n = 0
+    if n:
+        yield flush()
 
 
 def from_texts(frames):
@@ -270,7 +282,7 @@ def marked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[rows][hit], "version": versions[rows][hit], "start": at - high[hit], "end": at - low[hit] + LENGTH})
 
 
-def thinned(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def thinned(suffixes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Splits the suffixes of frequent anchors into groups small enough to be merged.
 
     Returns the ``(doc, version, start, end)`` already known to be repeated, and
@@ -278,14 +290,14 @@ def thinned(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A string of ``LENGTH`` bytes starts up to ``BEFORE`` bytes before its anchor. For a
     range of such starts, all strings hold the same core around the anchor, and
-    none goes beyond some extent. Suffixes equal over the extent repeat the
-    earliest of them; those of different cores have no string in common. Groups
-    that stay large are looked at again for each half of the range. At a
-    range of one start, core and extent are one, so no group is left.
+    none goes beyond some extent. Suffixes of different cores have no string in
+    common. Where a core is still frequent, suffixes equal over the extent repeat
+    the earliest of them, and only that one is looked at again for each half of
+    the range. At a range of one start, core and extent are one, so no group is left.
     """
     gone, left = [], []
     level = suffixes.withColumns({"low": F.lit(0), "high": F.lit(BEFORE)})
-    while level is not None:
+    while True:
         # The range of starts, cut where the text begins or ends.
         level = level.withColumns({"nearest": F.greatest("low", LENGTH - F.col("size")), "farthest": F.least("high", "before")}).where(
             "nearest <= farthest")
@@ -296,21 +308,20 @@ def thinned(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         level = stored(level.withColumns({
             "core": F.xxhash64("low", "high", piece(F.col("low"), F.col("high"))),
             "extent": F.xxhash64("low", "high", "nearest", "farthest", piece(F.col("farthest"), F.col("nearest")))}), "frequent-suffixes")
-        earliest = stored(level.groupBy("extent").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
-            "doc", "version", "place", "before", "size", "around", "low", "high", "core")).alias("first")), "earliest-suffixes")
+        groups = stored(level.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "suffix-groups")
+        met = looked_up(level, groups, "core")
+        left.append(met.where(F.col("n") <= FREQUENT).select("doc", "version", "place", "before", "size", "around", "core"))
+        if groups.where(F.col("n") > FREQUENT).isEmpty():
+            break
+        earliest = stored(met.where(F.col("n") > FREQUENT).groupBy("extent").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+            "doc", "version", "place", "before", "size", "around", "low", "high")).alias("first")), "earliest-suffixes")
         repeated = earliest.where("n > 1").select("extent", "n", F.struct("first.doc", "first.version", "first.place").alias("first"))
         gone.append(looked_up(level, repeated, "extent").where(F.struct("doc", "version", "place") != F.col("first")).select(
             "doc", "version", (F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + LENGTH).alias("end")))
-        rest = earliest.select("first.*")
-        groups = stored(rest.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "suffix-groups")
-        met = looked_up(rest, groups, "core")
-        left.append(met.where(F.col("n") <= FREQUENT).select("doc", "version", "place", "before", "size", "around", "core"))
-        level = None
-        if not groups.where(F.col("n") > FREQUENT).isEmpty():
-            middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-            halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
-            level = met.where(F.col("n") > FREQUENT).select("doc", "version", "place", "before", "size", "around", F.inline(halves))
-    return reduce(DataFrame.unionByName, gone), reduce(DataFrame.unionByName, left)
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        level = earliest.select("first.*").select("doc", "version", "place", "before", "size", "around", F.inline(halves))
+    return gone, reduce(DataFrame.unionByName, left)
 
 
 def merged_spans(suffixes: DataFrame, suffixes_of, n: int) -> DataFrame:
@@ -355,7 +366,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     if not counts.where(frequent).isEmpty():
         gone, left = thinned(texts_with("often").mapInPandas(contexts, CONTEXT_SCHEMA))
         left = stored(left, "thinned-suffixes")
-        spans = spans.unionByName(gone).unionByName(merged_spans(left, from_contexts, left.count()))
+        spans = reduce(DataFrame.unionByName, [spans, merged_spans(left, from_contexts, left.count()), *gone])
     spans = spans.unionByName(copies.select("doc", "version", F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end")))
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint>>")
