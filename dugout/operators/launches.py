@@ -286,4 +286,5 @@ def widgets_used_together(launches: DataFrame) -> DataFrame:
     return both.join(own.select(F.col("a").alias("widget_id"), F.col("common_users").alias("own_users")), "widget_id").join(
         sizes, "other_widget_id").join(F.broadcast(everyone)).select(
         "widget_id", "other_widget_id", "common_users", (F.col("common_users") / F.col("own_users")).alias("share"),
-        (F.col("common_users") * F.col("everyone") / (F.col("own_users") * F.col("other_users"))).alias("lift"))
+        # Products of two counts of users can exceed 64 bits.
+        (F.col("common_users").cast("double") * F.col("everyone") / (F.col("own_users").cast("double") * F.col("other_users"))).alias("lift"))

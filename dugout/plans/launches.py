@@ -44,6 +44,17 @@ SELECT *, max(users) OVER (PARTITION BY widget_id, cohort_month) AS cohort_users
 FROM counts
 """
 
+WIDGETS_USED_TOGETHER_SQL = """
+WITH used AS (SELECT DISTINCT widget_id, user_id FROM widget_launches WHERE user_id IS NOT NULL),
+sizes AS (SELECT widget_id, count(*) AS users FROM used GROUP BY widget_id),
+pairs AS (
+    SELECT a.widget_id, b.widget_id AS other_widget_id, count(*) AS common_users
+    FROM used a JOIN used b ON a.user_id = b.user_id AND a.widget_id <> b.widget_id GROUP BY ALL)
+SELECT pairs.*, common_users / own.users AS share,
+       common_users * (SELECT count(DISTINCT user_id) FROM used) / (own.users * other.users) AS lift
+FROM pairs JOIN sizes own USING (widget_id) JOIN sizes other ON other.widget_id = other_widget_id
+"""
+
 HISTORY_FIRST = "2024-01-01 00:00:00"
 HISTORY_LAST = "2025-10-01 00:00:00"
 

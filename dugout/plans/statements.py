@@ -162,6 +162,37 @@ SELECT game_id, date, home_team_name, visiting_team_name, home_team_score, visit
 FROM ranked WHERE r = 1
 """
 
+SEASON_STANDINGS_SQL = f"""
+WITH flat AS (SELECT *, row_number() OVER (ORDER BY last_updated, fetch_id, position) AS n FROM ({FLATTEN_SCORES_SQL})),
+finals AS (
+    SELECT game_id, home_team_score AS home, visiting_team_score AS visiting FROM flat
+    WHERE game_status = 'Final' AND home_team_score IS NOT NULL AND visiting_team_score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY n DESC) = 1),
+about AS (
+    SELECT game_id, year(arg_max(date, n) FILTER (WHERE date IS NOT NULL)) AS season,
+           arg_max(home_team_name, n) FILTER (WHERE home_team_name IS NOT NULL) AS home_name,
+           arg_max(visiting_team_name, n) FILTER (WHERE visiting_team_name IS NOT NULL) AS visiting_name
+    FROM flat GROUP BY game_id),
+games AS (
+    SELECT * FROM finals JOIN about USING (game_id)
+    WHERE season IS NOT NULL AND home_name IS NOT NULL AND visiting_name IS NOT NULL),
+sides AS (
+    SELECT season, home_name AS team_name, home AS own, visiting AS other FROM games
+    UNION ALL SELECT season, visiting_name, visiting, home FROM games),
+leagues AS (
+    SELECT team_name, lower(league) AS league FROM ({SEED_LEAGUE_SQL}) WHERE team_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY team_name ORDER BY team_code) = 1),
+counts AS (
+    SELECT CAST(season AS INTEGER) AS season, team_name, league, count(*) FILTER (WHERE own > other) AS wins,
+           count(*) FILTER (WHERE own < other) AS losses, count(*) FILTER (WHERE own = other) AS ties,
+           CAST(sum(own) AS BIGINT) AS runs_for, CAST(sum(other) AS BIGINT) AS runs_against
+    FROM sides LEFT JOIN leagues USING (team_name) GROUP BY season, team_name, league)
+SELECT season, team_name, league, wins, losses, ties,
+       CASE WHEN wins + losses > 0 THEN wins / (wins + losses) END AS win_pct,
+       (max(wins - losses) OVER (PARTITION BY season, league) - (wins - losses)) / 2 AS games_behind, runs_for, runs_against
+FROM counts
+"""
+
 MATCH_PITCH_FILE_SQL = f"""
 WITH c AS ({CLASSIFY_FILES_SQL}),
 pos AS (
