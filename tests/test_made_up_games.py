@@ -8,7 +8,7 @@ import pytest
 
 from dugout.operators import pitches as PT
 from dugout.operators import projection as P
-from dugout.plans import csv_load, ingest as I
+from dugout.plans import csv_load, ingest as I, versions
 from dugout.sources.tables import TableStore
 
 SEED = {"ballparks": [
@@ -130,10 +130,8 @@ def test_versions_and_daily_lines(two_days, spark):
     assert re.search(r"PartitionFilters: \[[^\]]*landing_day[^\]]*2024/06/01", plan)
 
 
-def test_a_better_sibling_that_lands_a_day_later(spark, tmp_path):
-    """Day by day, a positioning file waits for its best sibling as it does in one load."""
-    folder = str(tmp_path / "in")
-
+def made_up_folder(spark, folder):
+    """Inputs of three deliveries on two days: one pitch, its positioning and its verified file."""
     def lines(columns, *rows):
         schema = ", ".join(["file_key string", "line_no int", *(f"`{c}` string" for c in columns)])
         return spark.createDataFrame([(key, 1, *[cells.get(c) for c in columns]) for key, cells in rows], schema)
@@ -143,6 +141,31 @@ def test_a_better_sibling_that_lands_a_day_later(spark, tmp_path):
     lines(P.POSITIONING_LINE_COLUMNS, (POSITIONING, {"pitch_no": "1", "date": "2024-06-01"})).write.parquet(f"{folder}/positioning_rows.parquet")
     seed_docs(spark).write.parquet(f"{folder}/seed_docs.parquet")
     events(spark, (1, UNVERIFIED), (1, POSITIONING), (2, VERIFIED)).write.parquet(f"{folder}/object_events.parquet")
+    return folder
+
+
+def test_a_better_sibling_that_lands_a_day_later(spark, tmp_path):
+    """Day by day, a positioning file waits for its best sibling as it does in one load."""
+    folder = made_up_folder(spark, str(tmp_path / "in"))
     want = {1: ("create", None, 1), 2: ("attach", None, 3), 3: ("promote", None, 3)}
     assert log(I.run_batch(spark, folder, TableStore(spark, str(tmp_path / "batch")))) == want
     assert log(I.run_daily(spark, folder, TableStore(spark, str(tmp_path / "daily")))) == want
+
+
+def test_a_replay_reads_its_files_once(spark, tmp_path, monkeypatch):
+    """Days share what files say, and a table's versions are compared at once, so that a further day costs little."""
+    folder, calls = made_up_folder(spark, str(tmp_path / "in")), []
+
+    def counted(module, name):
+        whole = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: calls.append(name) or whole(*args))
+
+    for module, name in ((I.FL, "summarize_files"), (I.FL, "match_pitch_file"), (PT, "project_pitch_lines"), (I, "seed_tables")):
+        counted(module, name)
+    report = versions.publish_table_versions_job(spark, folder).collect()
+    assert sorted(calls) == ["match_pitch_file", "project_pitch_lines", "seed_tables", "summarize_files"]
+    first, second = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
+    assert {tuple(r) for r in report} == {
+        (first, "team", 2, 0, 0), (second, "team", 2, 0, 0), (first, "ballpark", 2, 0, 0), (second, "ballpark", 2, 0, 0),
+        (first, "player", 0, 0, 0), (second, "player", 0, 0, 0), (first, "game", 1, 1, 0), (second, "game", 1, 0, 1),
+        (first, "pitch", 1, 1, 0), (second, "pitch", 1, 0, 0)}
