@@ -169,3 +169,10 @@ def test_a_replay_reads_its_files_once(spark, tmp_path, monkeypatch):
         (first, "team", 2, 0, 0), (second, "team", 2, 0, 0), (first, "ballpark", 2, 0, 0), (second, "ballpark", 2, 0, 0),
         (first, "player", 0, 0, 0), (second, "player", 0, 0, 0), (first, "game", 1, 1, 0), (second, "game", 1, 0, 1),
         (first, "pitch", 1, 1, 0), (second, "pitch", 1, 0, 0)}
+
+
+def test_changes_between_written_states(spark):
+    """Each part is compared with its own last state; a null that becomes a value is a change."""
+    rows = spark.createDataFrame([(1, "a", 1, None), (1, "a", 2, "x"), (3, "a", 1, "y"), (3, "a", 2, "x"), (3, "a", 3, None), (2, "b", 9, "z"),
+                                  (4, "b", 9, "z")], "run int, part string, id int, value string")
+    assert {tuple(r) for r in versions.run_changes(rows, ["id"], "part").collect()} == {(1, 2, 2, 0), (2, 1, 1, 0), (3, 1, 1, 1), (4, 0, 0, 0)}
