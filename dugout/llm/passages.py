@@ -309,14 +309,17 @@ def thinned(suffixes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             "core": F.xxhash64("low", "high", piece(F.col("low"), F.col("high"))),
             "extent": F.xxhash64("low", "high", "nearest", "farthest", piece(F.col("farthest"), F.col("nearest")))}), "frequent-suffixes")
         groups = stored(level.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "suffix-groups")
-        met = looked_up(level, groups, "core")
-        left.append(met.where(F.col("n") <= FREQUENT).select("doc", "version", "place", "before", "size", "around", "core"))
-        if groups.where(F.col("n") > FREQUENT).isEmpty():
+        few = groups.where(F.col("n") <= FREQUENT)
+        left.append(looked_up(level, few, "core").select("doc", "version", "place", "before", "size", "around", "core"))
+        often = groups.where(F.col("n") > FREQUENT).select("core")
+        if often.isEmpty():
             break
-        earliest = stored(met.where(F.col("n") > FREQUENT).groupBy("extent").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
+        # Each of these cores has many suffixes, so the cores are few.
+        many = level.join(F.broadcast(often), "core", "left_semi")
+        earliest = stored(many.groupBy("extent").agg(F.min(F.struct(
             "doc", "version", "place", "before", "size", "around", "low", "high")).alias("first")), "earliest-suffixes")
-        repeated = earliest.where("n > 1").select("extent", "n", F.struct("first.doc", "first.version", "first.place").alias("first"))
-        gone.append(looked_up(level, repeated, "extent").where(F.struct("doc", "version", "place") != F.col("first")).select(
+        stays = earliest.select("extent", "first.doc", "first.version", "first.place")
+        gone.append(many.join(stays, ["extent", "doc", "version", "place"], "left_anti").select(
             "doc", "version", (F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + LENGTH).alias("end")))
         middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
@@ -352,7 +355,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     copies = stored(looked_up(digests, first, "same").where("doc > first").select("doc", "version", "size").distinct(), "text-copies")
     single = rows.join(copies, ["doc", "version"], "left_anti")
 
-    every = stored(single.select("doc", "version", F.inline(found("text"))).distinct(), "anchors")
+    every = stored(single.select("doc", "version", F.inline(found("text"))), "anchors")
+    repeated = stored(digests.groupBy("doc", "version").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc", "version"), "repeated-rows")
+    if not repeated.isEmpty():
+        # Only repeated rows have the same anchor more than once.
+        twice = every.join(repeated, ["doc", "version"], "left_semi").distinct()
+        every = stored(every.join(repeated, ["doc", "version"], "left_anti").unionByName(twice), "single-anchors")
     counts = stored(every.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor-counts")
     frequent = F.col("n") > FREQUENT
     again = stored(looked_up(every, counts, "h").groupBy("doc", "version").agg(

@@ -181,3 +181,16 @@ def test_license_headers_in_comments(name, kind, version):
         found = licenses.scan(text, licenses.Templates(licenses.TEMPLATES, licenses.LIKENESS))
         assert [m["license"] for m in found] == [name]
         assert text[found[0]["start"]:found[0]["end"]].startswith("This program") and found[0]["dice"] == 1
+
+
+def test_anchors_of_passages_are_not_shuffled_to_be_told_apart(documents, texts, monkeypatch):
+    """Only repeated rows repeat anchors; those of all other texts are stored where they are found."""
+    plans, stored = {}, passages.stored
+
+    def seen(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(passages, "stored", seen)
+    passages.repeated_spans(documents(texts))
+    assert "Aggregate" not in plans["anchors"]
