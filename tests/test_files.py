@@ -1,6 +1,9 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dugout.operators import files as FL
+from dugout.plans import ingest as I
 from dugout.sources.notifications import read_object_events
 
 
@@ -61,3 +64,23 @@ def test_summaries_first_line_and_first_usable_date(spark):
     assert (got["f"].home_team_code, got["f"].away_team_code, got["f"].game_date, got["f"].line_count) == \
         ("ABC", "XYZ", dt.date(2024, 6, 29), 3)
     assert got["g"].date_ok is False and got["g"].game_date is None
+
+
+def test_lines_of_one_file_are_converted_by_many_tasks(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/pitch_rows.parquet").coalesce(1).write.parquet(str(tmp_path / "pitch_rows"))
+    lines = spark.read.parquet(str(tmp_path / "pitch_rows"))
+    positions = spark.read.parquet(f"{sf001}/positioning_rows.parquet")
+    files = lines.select(F.col("file_key").alias("key")).distinct().select(
+        "key", *[F.lit(1).cast("bigint").alias(c) for c in ("arrival_seq", "effect_seq", "daily_game_number")], F.lit(0).alias("released"),
+        F.lit("create").alias("decision"), F.lit(FL.PITCH_DATA).alias("file_type"), F.lit("AAA").alias("home_team_code"),
+        F.lit("BBB").alias("visiting_team_code"), F.lit(dt.date(2024, 6, 29)).alias("game_date"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        typed = I.admitted_lines(I.TrackingInputs(None, lines, positions, None), files).pitches
+        by_task = [r["count"] for r in typed.groupBy(F.spark_partition_id()).count().collect()]
+        typed.unpersist()
+    finally:
+        spark.conf.unset(merging)
+    assert sum(by_task) == lines.count()
+    assert len(by_task) == 4 and max(by_task) < 0.5 * sum(by_task)
