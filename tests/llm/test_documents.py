@@ -2,11 +2,13 @@
 
 import array
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from dugout.llm import bpe, credentials, jaccard, licenses, lines, mixing, passages, quality
+from dugout.llm.common import stored
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -194,3 +196,20 @@ def test_anchors_of_passages_are_not_shuffled_to_be_told_apart(documents, texts,
     monkeypatch.setattr(passages, "stored", seen)
     passages.repeated_spans(documents(texts))
     assert "Aggregate" not in plans["anchors"]
+
+
+def test_stored_tables_leave_no_shuffled_rows(documents, texts):
+    spark = documents(texts).sparkSession
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    moved = stored(documents(texts).repartition(3, "doc_id"), "moved")
+    # Spark deletes the files in the background.
+    end = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert moved.count() == len(texts)
