@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dugout.operators import files as FL
+from dugout.operators import projection as P
 from dugout.plans import ingest as I
 from dugout.sources.notifications import read_object_events
 
@@ -66,14 +67,18 @@ def test_summaries_first_line_and_first_usable_date(spark):
     assert got["g"].date_ok is False and got["g"].game_date is None
 
 
-def test_lines_of_one_file_are_converted_by_many_tasks(spark, sf001, tmp_path):
-    spark.read.parquet(f"{sf001}/pitch_rows.parquet").coalesce(1).write.parquet(str(tmp_path / "pitch_rows"))
-    lines = spark.read.parquet(str(tmp_path / "pitch_rows"))
-    positions = spark.read.parquet(f"{sf001}/positioning_rows.parquet")
-    files = lines.select(F.col("file_key").alias("key")).distinct().select(
-        "key", *[F.lit(1).cast("bigint").alias(c) for c in ("arrival_seq", "effect_seq", "daily_game_number")], F.lit(0).alias("released"),
-        F.lit("create").alias("decision"), F.lit(FL.PITCH_DATA).alias("file_type"), F.lit("AAA").alias("home_team_code"),
-        F.lit("BBB").alias("visiting_team_code"), F.lit(dt.date(2024, 6, 29)).alias("game_date"))
+def test_lines_of_one_file_are_converted_by_many_tasks(spark, tmp_path):
+    def made_up(columns):
+        return spark.range(400).coalesce(1).select(F.lit("a.csv").alias("file_key"), F.col("id").cast("int").alias("line_no"),
+                                                   *[F.lit(None).cast("string").alias(c) for c in columns])
+
+    people = [f"{role}{part}" for role in ("pitcher", "batter", "catcher") for part in ("", "_team", "_throws", "_side")]
+    made_up(dict.fromkeys([*P.PITCH_LINE_COLUMNS, *people])).write.parquet(str(tmp_path / "pitch_rows"))
+    lines, positions = spark.read.parquet(str(tmp_path / "pitch_rows")), made_up(P.POSITIONING_LINE_COLUMNS)
+    files = spark.range(1).select(
+        F.lit("a.csv").alias("key"), *[F.lit(1).cast("bigint").alias(c) for c in ("arrival_seq", "effect_seq", "daily_game_number")],
+        F.lit(0).alias("released"), F.lit("create").alias("decision"), F.lit(FL.PITCH_DATA).alias("file_type"),
+        F.lit("AAA").alias("home_team_code"), F.lit("BBB").alias("visiting_team_code"), F.lit(dt.date(2024, 6, 29)).alias("game_date"))
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(merging, "false")
     try:
